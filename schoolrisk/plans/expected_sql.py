@@ -186,3 +186,231 @@ SELECT DISTINCT 'sigla_uf' AS column_name, sigla_uf AS value FROM prepared
 UNION ALL
 SELECT DISTINCT 'rede' AS column_name, rede AS value FROM prepared
 """
+
+_HAZEN = """
+  SELECT variable, alta_evasao, n,
+         sum(value * greatest(0, 1 - abs(i - least(greatest(n * 0.25 - 0.5, 0), n - 1)))) AS q1,
+         sum(value * greatest(0, 1 - abs(i - least(greatest(n * 0.5 - 0.5, 0), n - 1)))) AS median,
+         sum(value * greatest(0, 1 - abs(i - least(greatest(n * 0.75 - 0.5, 0), n - 1)))) AS q3
+  FROM ranked GROUP BY variable, alta_evasao, n
+"""
+
+BOX_STATS_SQL = PREPARED_CTES + """
+, vals AS (
+  SELECT 'ideb' AS variable, alta_evasao, ideb AS value FROM prepared WHERE ideb IS NOT NULL
+  UNION ALL
+  SELECT 'nivel_socioeconomico', alta_evasao, nivel_socioeconomico FROM prepared
+  WHERE nivel_socioeconomico IS NOT NULL),
+ranked AS (
+  SELECT variable, alta_evasao, value,
+         row_number() OVER (PARTITION BY variable, alta_evasao ORDER BY value) - 1 AS i,
+         count(*) OVER (PARTITION BY variable, alta_evasao) AS n
+  FROM vals),
+quart AS (""" + _HAZEN + """)
+SELECT q.variable, q.alta_evasao, q.n::BIGINT AS n, q.q1, q.median, q.q3,
+       (SELECT min(v.value) FROM vals v WHERE v.variable = q.variable
+          AND v.alta_evasao = q.alta_evasao AND v.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+       (SELECT max(v.value) FROM vals v WHERE v.variable = q.variable
+          AND v.alta_evasao = q.alta_evasao AND v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi
+FROM quart q
+"""
+
+BOX_OUTLIERS_SQL = f"""
+WITH box AS ({BOX_STATS_SQL}),
+{PREPARED_CTES.strip()[len('WITH'):]}
+, vals AS (
+  SELECT 'ideb' AS variable, alta_evasao, id_escola, ideb AS value FROM prepared
+  WHERE ideb IS NOT NULL
+  UNION ALL
+  SELECT 'nivel_socioeconomico', alta_evasao, id_escola, nivel_socioeconomico FROM prepared
+  WHERE nivel_socioeconomico IS NOT NULL)
+SELECT v.variable, v.alta_evasao, v.id_escola, v.value
+FROM vals v JOIN box b ON v.variable = b.variable AND v.alta_evasao = b.alta_evasao
+WHERE v.value < b.whisker_lo OR v.value > b.whisker_hi
+"""
+
+_DESCRIBE = """
+SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c}) AS mean,
+       stddev_samp({c}) AS std, min({c}) AS min,
+       quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
+       quantile_cont({c}, 0.75) AS p75, max({c}) AS max
+FROM prepared
+"""
+
+DESCRIBE_NUMERIC_SQL = PREPARED_CTES + "\nUNION ALL\n".join(
+    _DESCRIBE.format(c=c) for c in ["ideb", "nivel_socioeconomico", "taxa_evasao_historica"])
+
+CLASS_BALANCE_SQL = PREPARED_CTES + """
+, c AS (SELECT alta_evasao, count(*)::BIGINT AS n FROM prepared
+        WHERE alta_evasao IS NOT NULL GROUP BY alta_evasao)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, alta_evasao) AS INTEGER) AS posicao,
+       alta_evasao, n, n::DOUBLE / sum(n) OVER () * 100 AS percent
+FROM c
+"""
+
+LABEL_DISTRIBUTION_SQL = PREPARED_CTES + """
+, c AS (SELECT alta_evasao, count(*)::BIGINT AS n FROM prepared
+        WHERE alta_evasao IS NOT NULL GROUP BY alta_evasao)
+SELECT alta_evasao, n, (count(*) OVER ())::BIGINT AS n_distinct FROM c ORDER BY n DESC, alta_evasao
+"""
+
+DISTINCT_COUNT_SQL = PREPARED_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS n_distinct FROM prepared"
+    for c in ["id_escola", "ideb", "sigla_uf", "rede", "nivel_socioeconomico",
+              "taxa_evasao_historica", "alta_evasao"])
+
+_RAW_COLUMNS = {
+    "ideb_escola": (["ano", "sigla_uf", "id_municipio", "id_escola", "rede", "ensino",
+                     "anos_escolares"],
+                    ["taxa_aprovacao", "indicador_rendimento", "nota_saeb_matematica",
+                     "nota_saeb_lingua_portuguesa", "nota_saeb_media_padronizada", "ideb",
+                     "projecao"]),
+    "inse_escola": (["ano", "sigla_uf", "id_municipio", "id_escola", "rede", "tipo_localizacao",
+                     "quantidade_alunos", "grupo_inse"], ["valor_inse"]),
+    "transicao_uf": (["ano", "sigla_uf", "localizacao", "rede"],
+                     ["taxa_promocao_ef", "taxa_promocao_em", "taxa_repetencia_ef",
+                      "taxa_repetencia_em", "taxa_evasao_ef", "taxa_evasao_em",
+                      "taxa_migracao_eja_ef", "taxa_migracao_eja_em"]),
+    "cenarios": (["cenario_id", "solicitado_em", "recebido_em", "analista", "sigla_uf", "rede",
+                  "observacao"], ["ideb", "nivel_socioeconomico", "taxa_evasao_historica"]),
+}
+
+
+def _missing_sql() -> str:
+    parts = []
+    for table, (plain, floating) in _RAW_COLUMNS.items():
+        for c in plain:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS missing, "
+                         f"count(*) AS n FROM {table}")
+        for c in floating:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))::BIGINT AS missing, "
+                         f"count(*) AS n FROM {table}")
+    return ("SELECT table_name, column_name, missing, missing::DOUBLE / n * 100 AS percent FROM ("
+            + "\nUNION ALL\n".join(parts) + ") WHERE missing > 0")
+
+
+MISSING_REPORT_SQL = _missing_sql()
+
+TABLE_PROFILE_SQL = PREPARED_CTES + """
+, n AS (SELECT count(*)::BIGINT AS n_rows FROM prepared)
+SELECT column_name, data_type, non_null, n_rows, 7 AS n_cols FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c})::BIGINT AS non_null FROM prepared"
+    for c, t in [("id_escola", "bigint"), ("ideb", "double"), ("sigla_uf", "string"),
+                 ("rede", "string"), ("nivel_socioeconomico", "double"),
+                 ("taxa_evasao_historica", "double"), ("alta_evasao", "int")]) + ") t, n"
+
+PREVIEW_SQL = PREPARED_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY id_escola NULLS FIRST, ideb NULLS FIRST,
+         sigla_uf NULLS FIRST, rede NULLS FIRST, nivel_socioeconomico NULLS FIRST,
+         taxa_evasao_historica NULLS FIRST, alta_evasao NULLS FIRST) AS INTEGER) AS posicao, *
+FROM prepared
+ORDER BY posicao LIMIT 5
+"""
+
+
+def _dq_sql() -> str:
+    cols = ["id_escola", "ideb", "sigla_uf", "rede", "nivel_socioeconomico",
+            "taxa_evasao_historica", "alta_evasao"]
+    parts = ["SELECT 'shape', 'table', 'n_rows', count(*)::DOUBLE FROM prepared",
+             "SELECT 'shape', 'table', 'n_cols', 7.0"]
+    for c in cols:
+        parts.append(f"SELECT 'missing', '{c}', 'missing', count(*) FILTER (WHERE {c} IS NULL)::DOUBLE "
+                     f"FROM prepared HAVING count(*) FILTER (WHERE {c} IS NULL) > 0")
+        parts.append(f"SELECT 'missing', '{c}', 'percent', "
+                     f"count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) * 100 "
+                     f"FROM prepared HAVING count(*) FILTER (WHERE {c} IS NULL) > 0")
+    parts.append("SELECT 'label', alta_evasao::VARCHAR, 'n', count(*)::DOUBLE FROM prepared "
+                 "WHERE alta_evasao IS NOT NULL GROUP BY alta_evasao")
+    parts.append("SELECT 'label', 'all', 'percent_at_risk', "
+                 "count(*) FILTER (WHERE alta_evasao = 1)::DOUBLE / count(*) * 100 FROM prepared")
+    for c in ["ideb", "nivel_socioeconomico", "taxa_evasao_historica"]:
+        for stat, expr in [("count", f"count({c})::DOUBLE"), ("mean", f"avg({c})"),
+                           ("std", f"stddev_samp({c})"), ("min", f"min({c})"),
+                           ("p25", f"quantile_cont({c}, 0.25)"),
+                           ("p50", f"quantile_cont({c}, 0.5)"),
+                           ("p75", f"quantile_cont({c}, 0.75)"), ("max", f"max({c})")]:
+            parts.append(f"SELECT 'describe', '{c}', '{stat}', ({expr})::DOUBLE FROM prepared")
+    body = "\nUNION ALL\n".join(parts)
+    return (PREPARED_CTES + f", dq(section, item, statistic, value) AS ({body})\n"
+            "SELECT section, item, statistic, value FROM dq")
+
+
+DATA_QUALITY_REPORT_SQL = _dq_sql()
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS n_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS n_distinct, "
+    f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT "
+    f"AS n_extra"
+    for t in ["ideb_escola", "inse_escola", "transicao_uf", "cenarios", "exportacao_linhas"])
+
+NETWORK_RECODING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, rede, {_net('rede')} AS rede_normalizada, "
+    f"count(*)::BIGINT AS n_rows FROM {t} GROUP BY rede"
+    for t in ["ideb_escola", "inse_escola", "transicao_uf"])
+
+YEAR_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, ano, count(*)::BIGINT AS n_rows, "
+    f"count(DISTINCT sigla_uf)::BIGINT AS n_states FROM {t} GROUP BY ano"
+    for t in ["ideb_escola", "inse_escola", "transicao_uf"])
+
+CONFLICTING_SOCIOECONOMIC_VALUES_SQL = f"""
+SELECT id_escola, ano, count(*)::BIGINT AS n_rows, count(DISTINCT v)::BIGINT AS n_values,
+       min(v) AS min_value, max(v) AS max_value
+FROM (SELECT id_escola, ano, {_nan('valor_inse')} AS v FROM inse_escola)
+GROUP BY id_escola, ano HAVING count(DISTINCT v) >= 2
+"""
+
+RATE_RELEASE_CONFLICTS_SQL = """
+SELECT ano, sigla_uf, localizacao, rede, count(*)::BIGINT AS n_rows,
+       count(DISTINCT coalesce(CASE WHEN isnan(taxa_evasao_em) THEN 'nan'
+                                    ELSE taxa_evasao_em::VARCHAR END, 'null'))::BIGINT
+         AS n_evasao_em,
+       count(DISTINCT coalesce(CASE WHEN isnan(taxa_evasao_em) THEN 'nan'
+                                    ELSE taxa_evasao_em::VARCHAR END, 'null')) > 1 AS conflicting
+FROM transicao_uf GROUP BY ano, sigla_uf, localizacao, rede HAVING count(*) > 1
+"""
+
+JOIN_FANOUT_BY_SCHOOL_SQL = f"""
+WITH q AS (SELECT id_escola, count(*) AS quality_rows FROM ({QUALITY_INDEX_YEAR_SQL}) GROUP BY id_escola),
+     s AS (SELECT id_escola, count(*) AS socio_rows FROM ({SOCIOECONOMIC_YEAR_SQL}) GROUP BY id_escola)
+SELECT q.id_escola, q.quality_rows::BIGINT AS quality_rows,
+       coalesce(s.socio_rows, 0)::BIGINT AS socio_rows,
+       (q.quality_rows * greatest(coalesce(s.socio_rows, 0), 1))::BIGINT AS joined_rows
+FROM q LEFT JOIN s ON q.id_escola IS NOT DISTINCT FROM s.id_escola
+"""
+
+UNMATCHED_SCHOOLS_SQL = f"""
+WITH q AS ({QUALITY_INDEX_YEAR_SQL}),
+     s AS (SELECT DISTINCT id_escola FROM ({SOCIOECONOMIC_YEAR_SQL}))
+SELECT sigla_uf, count(*)::BIGINT AS quality_rows,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM s WHERE s.id_escola IS NOT DISTINCT FROM q.id_escola))::BIGINT
+         AS unmatched_rows,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM s WHERE s.id_escola IS NOT DISTINCT FROM q.id_escola))::DOUBLE
+         / count(*) * 100 AS percent
+FROM q GROUP BY sigla_uf
+"""
+
+UNMATCHED_RATE_GROUPS_SQL = f"""
+WITH j AS ({JOIN_SOCIOECONOMIC_SQL}),
+     r AS ({REGIONAL_RATE_MEAN_SQL}),
+     p AS (SELECT sigla_uf, rede, count(*)::BIGINT AS n_rows FROM j GROUP BY sigla_uf, rede)
+SELECT p.sigla_uf, p.rede, p.n_rows,
+       CASE WHEN p.sigla_uf IS NULL OR p.rede IS NULL THEN 'null_key'
+            WHEN r.sigla_uf IS NULL THEN 'no_group' ELSE 'no_value' END AS reason
+FROM p LEFT JOIN r ON p.sigla_uf = r.sigla_uf AND p.rede = r.rede
+WHERE r.taxa_evasao_historica IS NULL
+"""
+
+QUALITY_INDEX_BY_YEAR_STATE_SQL = f"""
+SELECT ano, sigla_uf, rede, count(*)::BIGINT AS n_rows, count(ideb)::BIGINT AS n_ideb,
+       avg(ideb) AS mean_ideb, count(DISTINCT id_escola)::BIGINT AS distinct_schools
+FROM (SELECT ano, sigla_uf, {_net('rede')} AS rede, id_escola, {_nan('ideb')} AS ideb
+      FROM ideb_escola)
+GROUP BY ano, sigla_uf, rede
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolrisk.operators import analytics
+from schoolrisk.operators import analytics, audits, profiling
 from schoolrisk.operators import prepare as prep
 from schoolrisk.plans.preparation import prepared_stats, prepared_table
 from schoolrisk.sources.tables import read_table
@@ -114,6 +114,98 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.distinct_values(_prepared(spark, base_dir))
 
 
+# --- profiling ----------------------------------------------------------------
+
+def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_prepared(spark, base_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_prepared(spark, base_dir), approx=True)
+
+
+def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.class_balance(_prepared(spark, base_dir))
+
+
+def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.label_distribution(_prepared(spark, base_dir))
+
+
+def distinct_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.distinct_count(_prepared(spark, base_dir))
+
+
+def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ["ideb_escola", "inse_escola", "transicao_uf", "cenarios"]
+    return profiling.missing_report({n: read_table(spark, base_dir, n) for n in names})
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.table_profile(_prepared(spark, base_dir))
+
+
+def preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.preview(_prepared(spark, base_dir))
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.data_quality_report(_prepared(spark, base_dir))
+
+
+# --- audits of the raw exports ---------------------------------------------------
+
+_SCHOOL_TABLES = ["ideb_escola", "inse_escola", "transicao_uf"]
+
+
+def duplicate_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = [*_SCHOOL_TABLES, "cenarios", "exportacao_linhas"]
+    return audits.duplicate_row_report({n: read_table(spark, base_dir, n) for n in names})
+
+
+def network_recoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.network_recoding({n: read_table(spark, base_dir, n) for n in _SCHOOL_TABLES})
+
+
+def year_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.year_coverage({n: read_table(spark, base_dir, n) for n in _SCHOOL_TABLES})
+
+
+def conflicting_socioeconomic_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.conflicting_socioeconomic_values(read_table(spark, base_dir, "inse_escola"))
+
+
+def rate_release_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.rate_release_conflicts(read_table(spark, base_dir, "transicao_uf"))
+
+
+def join_fanout_by_school(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.join_fanout_by_school(quality_index_year(spark, base_dir),
+                                        socioeconomic_year(spark, base_dir))
+
+
+def unmatched_schools(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.unmatched_schools(quality_index_year(spark, base_dir),
+                                    socioeconomic_year(spark, base_dir))
+
+
+def unmatched_rate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.unmatched_rate_groups(join_socioeconomic(spark, base_dir),
+                                        regional_rate_mean(spark, base_dir))
+
+
+def quality_index_by_year_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.quality_index_by_year_state(read_table(spark, base_dir, "ideb_escola"))
+
+
+def approx_quartiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.approx_quartiles_by_state(read_table(spark, base_dir, "ideb_escola"))
+
+
+def approx_distinct_schools_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.approx_distinct_schools_by_state(read_table(spark, base_dir, "ideb_escola"))
+
+
 def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     """Threshold, median flag and fill means recorded with the prepared table."""
     return prepared_stats(spark, base_dir)
