@@ -200,3 +200,54 @@ def prepare_schools(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
     filled = fill_missing(joined, fill)
     chosen = choose_threshold(filled, fixed_threshold)
     return Prepared(label_rows(filled, chosen.threshold), fill, chosen)
+
+
+BACKFILL_YEARS = tuple(range(2007, 2022, 2))
+
+
+def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
+                            years: tuple[int, ...] = BACKFILL_YEARS,
+                            socio_year: int = SOCIOECONOMIC_YEAR,
+                            fixed_threshold: float = FIXED_THRESHOLD,
+                            hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The labelled table for several quality years at once, each year on its own.
+
+    Rather than looping over years on the driver, the year is a key of one
+    plan: rates are averaged per year, state and network; fill means, the
+    maximum rate and its median are aggregated per year (one small row per
+    year, joined back); so one year's rows never influence another's.
+    The quality year and the rate year are the same year.
+    """
+    quality = (ideb.where(F.col("ano").isin(*years))
+                   .select("ano", "id_escola", nan_to_null("ideb").alias("ideb"), "sigla_uf",
+                           normalize_network("rede").alias("rede")))
+    socio = socioeconomic_year(inse, socio_year)
+    rate = nan_to_null("taxa_evasao_em")
+    rates = (transicao.where(F.col("ano").isin(*years))
+                      .select("ano", "sigla_uf", normalize_network("rede").alias("rede"),
+                              rate.alias("taxa"))
+                      .where(F.col("sigla_uf").isNotNull() & F.col("rede").isNotNull())
+                      .groupBy("ano", "sigla_uf", "rede")
+                      .agg(F.avg("taxa").alias("taxa_evasao_historica")))
+    joined = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"],
+                                 hot_key_rows=hot_key_rows)
+    joined = joined.join(broadcast_if_small(rates), ["ano", "sigla_uf", "rede"], "left")
+    means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),
+                                      F.avg("nivel_socioeconomico").alias("m_nse"),
+                                      F.avg("taxa_evasao_historica").alias("m_rate"))
+    filled = (joined.join(broadcast_if_small(means), "ano")
+                    .select("ano", "id_escola", F.coalesce("ideb", "m_ideb").alias("ideb"),
+                            "sigla_uf", "rede",
+                            F.coalesce("nivel_socioeconomico", "m_nse").alias("nivel_socioeconomico"),
+                            F.coalesce("taxa_evasao_historica", "m_rate")
+                            .alias("taxa_evasao_historica")))
+    fixed = F.lit(float(fixed_threshold))
+    thresholds = (filled.groupBy("ano")
+                        .agg(F.max("taxa_evasao_historica").alias("max_rate"),
+                             F.median("taxa_evasao_historica").alias("median_rate"))
+                        .select("ano", F.when(F.col("max_rate") <= fixed, F.col("median_rate"))
+                                .otherwise(fixed).alias("threshold")))
+    labelled = filled.join(broadcast_if_small(thresholds), "ano").withColumn(
+        "alta_evasao", F.when(F.col("taxa_evasao_historica") > F.col("threshold"), F.lit(1))
+        .otherwise(F.lit(0)).cast("int"))
+    return labelled.select("ano", *PREPARED_COLUMNS)

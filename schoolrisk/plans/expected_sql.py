@@ -414,3 +414,131 @@ FROM (SELECT ano, sigla_uf, {_net('rede')} AS rede, id_escola, {_nan('ideb')} AS
       FROM ideb_escola)
 GROUP BY ano, sigla_uf, rede
 """
+
+_STAND_IN = PREPARED_CTES + """
+, scored AS (SELECT *, ideb / 10 AS probability,
+                    CAST(CASE WHEN ideb > 5 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+             FROM prepared)
+"""
+
+CONFUSION_MATRIX_SQL = _STAND_IN + """
+, grid AS (SELECT a AS actual, p AS predicted FROM (VALUES (0), (1)) x(a), (VALUES (0), (1)) y(p))
+SELECT CAST(g.actual AS INTEGER) AS actual, CAST(g.predicted AS INTEGER) AS predicted,
+       (SELECT count(*) FROM scored s WHERE s.alta_evasao = g.actual
+          AND s.prediction = g.predicted)::BIGINT AS n
+FROM grid g
+"""
+
+_CELLS = """
+, c AS (SELECT count(*) FILTER (WHERE alta_evasao = 0 AND prediction = 0) AS tn,
+               count(*) FILTER (WHERE alta_evasao = 0 AND prediction = 1) AS fp,
+               count(*) FILTER (WHERE alta_evasao = 1 AND prediction = 0) AS fn,
+               count(*) FILTER (WHERE alta_evasao = 1 AND prediction = 1) AS tp,
+               count(*) AS n FROM scored)
+"""
+
+BINARY_METRICS_SQL = _STAND_IN + _CELLS + """
+, pr AS (SELECT CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS precision,
+                CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0 END AS recall FROM c)
+SELECT precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+            ELSE 0 END AS f1
+FROM pr
+"""
+
+ACCURACY_SQL = _STAND_IN + """
+SELECT count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE prediction = alta_evasao)::BIGINT AS correct,
+       CASE WHEN count(*) > 0
+            THEN (count(*) FILTER (WHERE prediction = alta_evasao))::DOUBLE / count(*) END AS accuracy
+FROM scored
+"""
+
+CLASSIFICATION_REPORT_SQL = _STAND_IN + _CELLS + """
+, k AS (SELECT CASE WHEN tn + fn > 0 THEN tn::DOUBLE / (tn + fn) ELSE 0 END AS p0,
+               CASE WHEN tn + fp > 0 THEN tn::DOUBLE / (tn + fp) ELSE 0 END AS r0,
+               CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS p1,
+               CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0 END AS r1,
+               tn + fp AS s0, tp + fn AS s1, tn, tp, n FROM c),
+f AS (SELECT *, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0,
+                CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1 FROM k)
+SELECT '0' AS name, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1::BIGINT FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tn + tp)::DOUBLE / n END, n::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n::BIGINT FROM f
+UNION ALL SELECT 'weighted avg',
+  CASE WHEN n > 0 THEN (p0 * s0 + p1 * s1) / n END, CASE WHEN n > 0 THEN (r0 * s0 + r1 * s1) / n END,
+  CASE WHEN n > 0 THEN (f0 * s0 + f1 * s1) / n END, n::BIGINT FROM f
+"""
+
+PROBABILITY_SUMMARY_SQL = _STAND_IN + """
+SELECT min(probability) AS prob_min, max(probability) AS prob_max,
+       avg(probability) AS prob_mean, median(probability) AS prob_median
+FROM scored
+"""
+
+RISK_BANDS_SQL = _STAND_IN + """
+SELECT id_escola, probability, prediction, probability * 100 AS percent,
+       CASE WHEN prediction = 1 THEN 'Alto Risco' ELSE 'Baixo Risco' END AS status,
+       CASE WHEN probability * 100 < 50 THEN 'low' WHEN probability * 100 < 80 THEN 'medium'
+            WHEN probability IS NOT NULL THEN 'high' END AS band,
+       probability * 100 >= 90 AS alert
+FROM scored
+"""
+
+
+LATEST_SCENARIO_REQUESTS_SQL = """
+WITH v AS (
+  SELECT *, count(*) OVER (PARTITION BY cenario_id) AS n_rows,
+         dense_rank() OVER (PARTITION BY cenario_id ORDER BY solicitado_em) AS version_no,
+         row_number() OVER (PARTITION BY cenario_id ORDER BY solicitado_em DESC) AS latest
+  FROM cenarios)
+SELECT cenario_id, solicitado_em, recebido_em, analista, sigla_uf, rede, ideb,
+       nivel_socioeconomico, taxa_evasao_historica, observacao,
+       (max(version_no) OVER (PARTITION BY cenario_id))::BIGINT AS n_versions, n_rows::BIGINT AS n_rows
+FROM v QUALIFY latest = 1
+"""
+
+SCENARIO_GRID_SQL = PREPARED_CTES + """
+, s AS (SELECT DISTINCT sigla_uf FROM prepared WHERE sigla_uf IS NOT NULL),
+  r AS (SELECT DISTINCT rede FROM prepared WHERE rede IS NOT NULL),
+  m AS (SELECT avg(taxa_evasao_historica) AS taxa_evasao_historica FROM prepared)
+SELECT k / 10.0 AS ideb, CAST(nse AS DOUBLE) AS nivel_socioeconomico, s.sigla_uf, r.rede,
+       m.taxa_evasao_historica
+FROM range(0, 101) t(k), range(30, 81) u(nse), s, r, m
+"""
+
+
+def _by_year_sql() -> str:
+    years = ", ".join(str(y) for y in range(2007, 2022, 2))
+    return f"""
+WITH q AS (SELECT ano, id_escola, {_nan('ideb')} AS ideb, sigla_uf, {_net('rede')} AS rede
+           FROM ideb_escola WHERE ano IN ({years})),
+n AS ({SOCIOECONOMIC_YEAR_SQL}),
+r AS (SELECT ano, sigla_uf, rede, avg(taxa) AS taxa_evasao_historica FROM (
+        SELECT ano, sigla_uf, {_net('rede')} AS rede, {_nan('taxa_evasao_em')} AS taxa
+        FROM transicao_uf WHERE ano IN ({years}))
+      WHERE sigla_uf IS NOT NULL AND rede IS NOT NULL GROUP BY ano, sigla_uf, rede),
+joined AS MATERIALIZED (
+  SELECT q.ano, q.id_escola, q.ideb, q.sigla_uf, q.rede, n.nivel_socioeconomico,
+         r.taxa_evasao_historica
+  FROM q LEFT JOIN n ON q.id_escola IS NOT DISTINCT FROM n.id_escola
+  LEFT JOIN r ON q.ano = r.ano AND q.sigla_uf = r.sigla_uf AND q.rede = r.rede),
+means AS MATERIALIZED (SELECT ano, avg(ideb) AS mi, avg(nivel_socioeconomico) AS mn,
+                              avg(taxa_evasao_historica) AS mr FROM joined GROUP BY ano),
+filled AS MATERIALIZED (
+  SELECT j.ano, id_escola, coalesce(ideb, mi) AS ideb, sigla_uf, rede,
+         coalesce(nivel_socioeconomico, mn) AS nivel_socioeconomico,
+         coalesce(taxa_evasao_historica, mr) AS taxa_evasao_historica
+  FROM joined j JOIN means m ON j.ano = m.ano),
+thr AS MATERIALIZED (
+  SELECT ano, CASE WHEN max(taxa_evasao_historica) <= 20 THEN median(taxa_evasao_historica)
+                   ELSE 20 END::DOUBLE AS threshold
+  FROM filled GROUP BY ano)
+SELECT f.ano, id_escola, ideb, sigla_uf, rede, nivel_socioeconomico, taxa_evasao_historica,
+       CAST(CASE WHEN taxa_evasao_historica > threshold THEN 1 ELSE 0 END AS INTEGER) AS alta_evasao
+FROM filled f JOIN thr t ON f.ano = t.ano
+"""
+
+
+PREPARE_SCHOOLS_BY_YEAR_SQL = _by_year_sql()

@@ -9,10 +9,16 @@ session's workspace (see ``schoolrisk.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolrisk.operators import analytics, audits, profiling
+from schoolrisk.operators import analytics, audits, features, metrics, profiling, scenarios
 from schoolrisk.operators import prepare as prep
+from schoolrisk.plans import scoring
+from schoolrisk.plans.model import trained_model
 from schoolrisk.plans.preparation import prepared_stats, prepared_table
+from schoolrisk.plans.publish import outputs_dir
+from schoolrisk.schemas import PREPARED_COLUMNS
+from schoolrisk.session import workspace
 from schoolrisk.sources.tables import read_table
 
 
@@ -206,6 +212,152 @@ def approx_distinct_schools_by_state(spark: SparkSession, base_dir: str) -> Data
     return audits.approx_distinct_schools_by_state(read_table(spark, base_dir, "ideb_escola"))
 
 
+# --- features and the split ---------------------------------------------------------
+
+def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.one_hot_encode(_prepared(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.train_test_split(_prepared(spark, base_dir))
+
+
+def align_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepared = _prepared(spark, base_dir)
+    requests = scenarios.latest_scenario_requests(read_table(spark, base_dir, "cenarios"))
+    return scoring.align_features(requests, features.learn_levels(prepared),
+                                  scenarios.mean_rate(prepared))
+
+
+# --- metrics on rule-based stand-in scores -----------------------------------------
+
+def _stand_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.stand_in_scores(_prepared(spark, base_dir))
+
+
+def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(_stand_in(spark, base_dir))
+
+
+def binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.binary_metrics(_stand_in(spark, base_dir))
+
+
+def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.accuracy(_stand_in(spark, base_dir))
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.classification_report(_stand_in(spark, base_dir))
+
+
+def probability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.probability_summary(_stand_in(spark, base_dir))
+
+
+def risk_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.risk_bands(_stand_in(spark, base_dir))
+
+
+# --- what-if requests ------------------------------------------------------------
+
+def latest_scenario_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scenarios.latest_scenario_requests(read_table(spark, base_dir, "cenarios"))
+
+
+def scenario_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scenarios.scenario_grid(_prepared(spark, base_dir))
+
+
+# --- model jobs --------------------------------------------------------------------
+
+def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit (once per prepared table), save with levels, report hold-out scores."""
+    _, meta, _ = trained_model(spark, base_dir)
+    return spark.createDataFrame(
+        [(meta["n_train"], meta["n_test"], meta["precision"], meta["recall"], meta["f1"])],
+        "n_train bigint, n_test bigint, precision double, recall double, f1 double")
+
+
+def gbt_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted ensemble: one row per tree with its weight, size and depth."""
+    model, _, _ = trained_model(spark, base_dir)
+    gbt = model.stages[-1]
+    rows = [(i, float(w), t.numNodes, t.depth) for i, (t, w) in enumerate(zip(gbt.trees, gbt.treeWeights))]
+    return spark.createDataFrame(rows, "tree int, weight double, num_nodes int, depth int")
+
+
+def predict_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.predict_class(model, prepared)
+
+
+def predict_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.predict_probability(model, prepared)
+
+
+def model_performance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.model_performance_report(model, prepared)
+
+
+def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.model_roundtrip(spark, model, prepared, f"{workspace(spark)}/roundtrip")
+
+
+def dashboard_smoke_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.dashboard_smoke_prediction(model, prepared)
+
+
+def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    target = f"{outputs_dir(spark)}/validation_report"
+    scoring.validation_report(model, prepared).coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def score_schools(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    target = f"{outputs_dir(spark)}/scored_schools"
+    scoring.score_schools(model, prepared).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    target = f"{outputs_dir(spark)}/scored_requests"
+    scored = scoring.score_scenarios(model, read_table(spark, base_dir, "cenarios"), prepared)
+    scored.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def score_scenario_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, _, prepared = trained_model(spark, base_dir)
+    return scoring.score_scenario_grid(model, prepared)
+
+
+def refresh_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from schoolrisk.plans.refresh import refresh_risk_model as run
+    return run(spark, base_dir)
+
+
+def prepare_schools_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill every quality year; rewrites only the year partitions rebuilt."""
+    table = prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
+                                         read_table(spark, base_dir, "inse_escola"),
+                                         read_table(spark, base_dir, "transicao_uf"))
+    target = f"{outputs_dir(spark)}/prepared_by_year"
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("ano").parquet(target))
+    years = [r[0] for r in read_table(spark, base_dir, "ideb_escola")
+             .where(F.col("ano").isin(*prep.BACKFILL_YEARS)).select("ano").distinct().collect()]
+    written = spark.read.parquet(target)
+    return written.where(written["ano"].isin(*years)).select("ano", *PREPARED_COLUMNS)
+
+
 def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     """Threshold, median flag and fill means recorded with the prepared table."""
     return prepared_stats(spark, base_dir)
