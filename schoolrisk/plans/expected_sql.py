@@ -493,7 +493,8 @@ WITH v AS (
          dense_rank() OVER (PARTITION BY cenario_id ORDER BY solicitado_em) AS version_no,
          row_number() OVER (PARTITION BY cenario_id ORDER BY solicitado_em DESC) AS latest
   FROM cenarios)
-SELECT cenario_id, solicitado_em, recebido_em, analista, sigla_uf, rede, ideb,
+SELECT cenario_id, timezone('UTC', solicitado_em) AS solicitado_em,
+       timezone('UTC', recebido_em) AS recebido_em, analista, sigla_uf, rede, ideb,
        nivel_socioeconomico, taxa_evasao_historica, observacao,
        (max(version_no) OVER (PARTITION BY cenario_id))::BIGINT AS n_versions, n_rows::BIGINT AS n_rows
 FROM v QUALIFY latest = 1
@@ -542,3 +543,63 @@ FROM filled f JOIN thr t ON f.ano = t.ano
 
 
 PREPARE_SCHOOLS_BY_YEAR_SQL = _by_year_sql()
+
+_CSV_FIELD = '(\"(?:[^\"]|\"\")*\"|[^,\"]*),'
+
+
+def _csv_value(name: str) -> str:
+    pos = f"coalesce(list_position(header, '{name}'), 0)"
+    raw = f"CASE WHEN {pos} > 0 AND {pos} <= len(fields) THEN fields[{pos}] END"
+    return f"CASE WHEN ({raw}) IN ('', 'NA', 'NaN', 'null', 'N/A') THEN NULL ELSE ({raw}) END"
+
+
+def _read_csv_sql() -> str:
+    ints = {"ano": "INTEGER", "id_municipio": "BIGINT", "id_escola": "BIGINT"}
+    decs = ["ideb", "projecao", "valor_inse"]
+    texts = ["sigla_uf", "rede", "ensino", "anos_escolares", "tipo_localizacao", "no_entidade"]
+    value_cols = ",\n         ".join(f"{_csv_value(c)} AS {c}" for c in [*ints, *decs, *texts])
+    bad = " ".join(
+        f"WHEN {c} IS NOT NULL AND NOT regexp_full_match({c}, '[+-]?[0-9]+(\\.0*)?') "
+        f"THEN 'bad_number:{c}'" for c in ints) + " " + " ".join(
+        f"WHEN {c} IS NOT NULL AND NOT regexp_full_match({c}, "
+        f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_number:{c}'"
+        for c in decs)
+    typed_of = {c: f"TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS {t}) AS {c}"
+                for c, t in ints.items()}
+    typed_of.update({c: f"TRY_CAST({c} AS DOUBLE) AS {c}" for c in decs})
+    return f"""
+WITH c AS (
+  SELECT arquivo, linha,
+         CASE WHEN ends_with(texto, chr(13)) THEN left(texto, length(texto) - 1) ELSE texto END AS t
+  FROM exportacao_linhas),
+tok AS (
+  SELECT arquivo, linha,
+         list_transform(regexp_extract_all(t || ',', '{_CSV_FIELD}', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS fields,
+         regexp_replace(t || ',', '{_CSV_FIELD}', '', 'g') = '' AS well_formed
+  FROM c WHERE t <> ''),
+h AS (SELECT arquivo, fields AS header FROM tok WHERE linha = 1),
+d AS (SELECT tok.arquivo, tok.linha, tok.fields, tok.well_formed, h.header
+      FROM tok LEFT JOIN h ON tok.arquivo = h.arquivo WHERE tok.linha <> 1),
+v AS (
+  SELECT arquivo, linha, fields, header, well_formed,
+         {value_cols}
+  FROM d),
+r AS (
+  SELECT *, CASE WHEN header IS NULL THEN 'no_header'
+                 WHEN NOT well_formed THEN 'unbalanced_quotes'
+                 WHEN len(fields) <> len(header) THEN 'field_count'
+                 {bad} END AS reason
+  FROM v)
+SELECT arquivo, linha, split_part(arquivo, '_', 1) AS tipo,
+       {typed_of['ano']}, sigla_uf, {typed_of['id_municipio']}, {typed_of['id_escola']},
+       rede, ensino, anos_escolares, {typed_of['ideb']}, {typed_of['projecao']},
+       tipo_localizacao, {typed_of['valor_inse']}, no_entidade
+FROM r WHERE reason IS NULL
+"""
+
+
+READ_CSV_EXPORTS_SQL = _read_csv_sql()
+
+EXPORT_PREPARED_CSV_SQL = PREPARE_SCHOOLS_SQL

@@ -358,6 +358,23 @@ def prepare_schools_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return written.where(written["ano"].isin(*years)).select("ano", *PREPARED_COLUMNS)
 
 
+# --- CSV exports and hand-off ---------------------------------------------------------
+
+def read_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse export lines; parsed rows go to a table per file kind, rejects to quarantine."""
+    from schoolrisk.plans.exports import ingest_exports
+    return ingest_exports(spark, read_table(spark, base_dir, "exportacao_linhas"),
+                          f"{outputs_dir(spark)}/exports")
+
+
+def export_prepared_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the prepared table as a headed CSV folder and read it back."""
+    from schoolrisk.sources.csv_io import read_prepared_csv, write_prepared_csv
+    target = f"{outputs_dir(spark)}/prepared_csv"
+    write_prepared_csv(_prepared(spark, base_dir), target)
+    return read_prepared_csv(spark, target)
+
+
 def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     """Threshold, median flag and fill means recorded with the prepared table."""
     return prepared_stats(spark, base_dir)

@@ -18,7 +18,7 @@ import hashlib
 import json
 import time
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,30 +34,34 @@ GBT_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "logis
               "seed": 42, "maxBins": 128, "subsamplingRate": 1.0}
 
 
-def build_pipeline(**overrides) -> Pipeline:
-    """Encoder plus boosted trees (100 trees, depth 3, rate 0.1, log loss, seed 42)."""
-    params = {**GBT_PARAMS, **overrides}
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", **params)
-    return Pipeline(stages=[IndicatorEncoder(outputCol="features"), gbt])
+def build_classifier(**overrides) -> GBTClassifier:
+    """Boosted trees: 100 trees, depth 3, rate 0.1, log loss, seed 42."""
+    return GBTClassifier(featuresCol="features", labelCol="label", **{**GBT_PARAMS, **overrides})
 
 
 def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(LABEL).cast("double"))
 
 
-def fit(train: DataFrame, **overrides) -> PipelineModel:
-    """Fit the pipeline; a table with a single label class is refused.
+def fit(train: DataFrame, levels_from: DataFrame | None = None, **overrides) -> PipelineModel:
+    """Fit encoder and trees; a training table with a single label class is refused.
 
-    The training rows are checkpointed first, cutting their lineage, so
-    the many passes of boosting read materialised rows and a lost executor
-    recomputes from the checkpoint, not from the raw exports.
+    The indicator levels are learned from ``levels_from`` (the whole
+    prepared table, so a level seen only in held-out rows still gets its
+    column) and the trees from ``train``.  The training rows are
+    checkpointed first, cutting their lineage, so the many passes of
+    boosting read materialised rows and a lost executor recomputes from the
+    checkpoint, not from the raw exports.
     """
     classes = [r[0] for r in train.select(LABEL).distinct().limit(3).collect()]
-    if len([c for c in classes if c is not None]) < 2:
-        raise ValueError(f"training needs both label classes, found {sorted(c for c in classes if c is not None)}")
+    present = sorted(c for c in classes if c is not None)
+    if len(present) < 2:
+        raise ValueError(f"training needs both label classes, found {present}")
+    encoder = IndicatorEncoder(outputCol="features").fit(levels_from if levels_from is not None else train)
     ensure_checkpoint_dir(train.sparkSession)
-    rows = with_label(train).checkpoint(eager=True)
-    return build_pipeline(**overrides).fit(rows)
+    rows = encoder.transform(with_label(train)).select("features", "label").checkpoint(eager=True)
+    trees = build_classifier(**overrides).fit(rows)
+    return PipelineModel(stages=[encoder, trees])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def train_and_save(spark: SparkSession, prepared: DataFrame, folder: str, **over
     """Split, fit on the training rows, evaluate on the test rows, save, commit."""
     train = prepared.where(split_column() == "train")
     started = time.time()
-    model = fit(train, **overrides)
+    model = fit(train, levels_from=prepared, **overrides)
     fit_seconds = time.time() - started
     metrics = evaluate_split(prepared, model).first().asDict()
     run = new_run_path(folder)

@@ -89,7 +89,7 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 
 def score_scenario_grid(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    grid = scenario_grid(prepared, model.stages[0].levels())
+    grid = scenario_grid(prepared)
     return (with_risk_labels(score(model, grid))
             .select("ideb", "nivel_socioeconomico", "sigla_uf", "rede", "taxa_evasao_historica",
                     "prediction", "probability", "band", "alert"))
