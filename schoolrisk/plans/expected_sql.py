@@ -603,3 +603,17 @@ FROM r WHERE reason IS NULL
 READ_CSV_EXPORTS_SQL = _read_csv_sql()
 
 EXPORT_PREPARED_CSV_SQL = PREPARE_SCHOOLS_SQL
+
+STREAM_INGEST_EXPORTS_SQL = READ_CSV_EXPORTS_SQL
+
+STREAM_SCENARIO_VOLUME_SQL = """
+WITH v AS (
+  SELECT cenario_id, timezone('UTC', solicitado_em) AS s, min(timezone('UTC', recebido_em)) AS r
+  FROM cenarios GROUP BY cenario_id, solicitado_em),
+c AS (SELECT *, r > s + INTERVAL 2 HOUR AS late FROM v)
+SELECT date_trunc('hour', s) AS window_start,
+       count(*) FILTER (WHERE NOT late)::BIGINT AS requests,
+       count(DISTINCT cenario_id) FILTER (WHERE NOT late)::BIGINT AS distinct_ids,
+       count(*) FILTER (WHERE late)::BIGINT AS late
+FROM c GROUP BY 1
+"""

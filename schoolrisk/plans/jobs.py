@@ -19,7 +19,7 @@ from schoolrisk.plans.preparation import prepared_stats, prepared_table
 from schoolrisk.plans.publish import outputs_dir
 from schoolrisk.schemas import PREPARED_COLUMNS
 from schoolrisk.session import workspace
-from schoolrisk.sources.tables import read_table
+from schoolrisk.sources.tables import read_table, table_path
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,6 +375,27 @@ def export_prepared_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_prepared_csv(spark, target)
 
 
+# --- streams --------------------------------------------------------------------------
+
+def stream_ingest_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest export lines as a file stream; resumes from its checkpoint."""
+    from schoolrisk.streaming.ingest import stream_ingest_exports as run
+    return run(spark, table_path(base_dir, "exportacao_linhas"))
+
+
+def stream_scenario_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly request volume as a stream, late versions counted apart."""
+    from schoolrisk.streaming.scenarios import stream_scenario_volume as run
+    return run(spark, table_path(base_dir, "cenarios"))
+
+
+def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score requests as they arrive with the model fixed at start; upsert by id."""
+    from schoolrisk.streaming.scenarios import stream_score_scenarios as run
+    model, _, prepared = trained_model(spark, base_dir)
+    return run(spark, table_path(base_dir, "cenarios"), model, scenarios.mean_rate(prepared))
+
+
 def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     """Threshold, median flag and fill means recorded with the prepared table."""
     return prepared_stats(spark, base_dir)
