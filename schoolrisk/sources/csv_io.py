@@ -28,8 +28,14 @@ def write_prepared_csv(prepared: DataFrame, path: str) -> None:
              .option("quoteAll", "false").csv(path))
 
 
+# On read, an unquoted empty field is null and a quoted one ("") the empty
+# string: the null marker is set to a character that never occurs in the data
+# so the parser's null for unquoted empties is the only thing mapped to null.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a prepared CSV folder back with the declared column types."""
-    raw = (spark.read.options(**_OPTIONS).option("inferSchema", "false")
+    raw = (spark.read.options(**_READ_OPTIONS).option("inferSchema", "false")
                 .option("enforceSchema", "false").csv(path))
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PREPARED.fields])

@@ -59,10 +59,21 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def read_batch(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows one batch wrote to ``folder``; none before the first batch.
+
+    Batch ids are consecutive and every batch writes its folder (possibly
+    with zero rows), so a missing folder for an earlier batch means lost
+    state, and that is an error rather than an empty result.
+    """
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id}")
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType,
-                 before: int | None = None, latest_only: bool = False) -> DataFrame:
-    """Committed batch partitions of ``folder``: all of them, only ids below
-    ``before``, and with ``latest_only`` just the newest of those."""
+                 before: int | None = None) -> DataFrame:
+    """Committed batch partitions of ``folder``: all of them, or only ids below ``before``."""
     with_id = StructType([*schema.fields, StructField("batch_id", LongType())])
     try:
         df = spark.read.schema(with_id).option("basePath", folder).parquet(f"{folder}/batch_id=*")
@@ -70,9 +81,6 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType,
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(before))
-    if latest_only:
-        newest = df.agg(F.max("batch_id")).first()[0]
-        df = df.where(F.col("batch_id") == F.lit(newest))
     return df.drop("batch_id")
 
 

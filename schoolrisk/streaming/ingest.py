@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from schoolrisk.operators.joins import broadcast_if_small
 from schoolrisk.schemas import EXPORTACAO_LINHAS
 from schoolrisk.sources.csv_exports import OUTPUT_COLUMNS, classify_lines
-from schoolrisk.streaming.common import file_stream, read_batches, run_available, stream_folder, write_batch
+from schoolrisk.streaming.common import (file_stream, read_batch, read_batches, run_available,
+                                         stream_folder, write_batch)
 
 _ROWS_SCHEMA = T.StructType([
     T.StructField("arquivo", T.StringType()), T.StructField("linha", T.LongType()),
@@ -60,9 +61,8 @@ class ExportIngest:
         known = (read_batches(spark, f"{self.root}/headers", EXPORTACAO_LINHAS)
                  .dropDuplicates(["arquivo", "linha"]))
         files = broadcast_if_small(known.select("arquivo").distinct().withColumn("known", F.lit(True)))
-        # the newest earlier snapshot holds every line still waiting for its header
-        waiting = read_batches(spark, f"{self.root}/pending", EXPORTACAO_LINHAS,
-                               before=batch_id, latest_only=True)
+        # the previous batch's snapshot holds every line still waiting for its header
+        waiting = read_batch(spark, f"{self.root}/pending", EXPORTACAO_LINHAS, batch_id - 1)
         candidates = lines.where(F.col("linha") != 1).unionByName(waiting).join(files, "arquivo", "left")
         ready = candidates.where(F.col("known")).drop("known")
         write_batch(candidates.where(F.col("known").isNull()).drop("known"),
