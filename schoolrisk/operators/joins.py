@@ -41,13 +41,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
+             max_keys: int = MAX_HOT_KEYS, source_rows: int | None = None) -> list:
     """Keys of ``df`` holding at least ``min_rows`` rows (null included).
 
     The count per key is partially aggregated before the shuffle, so only
     one row per key and partition moves; at most ``max_keys`` heaviest keys
-    return to the driver.
+    return to the driver.  When ``source_rows`` (an upper bound on the rows
+    of ``df``, such as the row count in a Parquet footer) is below
+    ``min_rows``, no key can be hot and the scan is skipped.
     """
+    if source_rows is not None and source_rows < min_rows:
+        return []
     rows = (df.groupBy(key).count().where(F.col("count") >= min_rows)
               .orderBy(F.desc("count")).limit(max_keys).collect())
     return [r[key] for r in rows]
@@ -55,11 +59,13 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols: list[str],
                         *, hot_key_rows: int = HOT_KEY_ROWS, salt_buckets: int = SALT_BUCKETS,
-                        max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                        max_hot_keys: int = MAX_HOT_KEYS,
+                        left_rows_bound: int | None = None) -> DataFrame:
     """Left outer join where a null key matches a null key, one row per match.
 
     Output: every ``left`` column plus ``right_cols``; a left row with no
-    match appears once with nulls in ``right_cols``.
+    match appears once with nulls in ``right_cols``.  ``left_rows_bound``
+    lets the caller skip hot-key detection for inputs too small to hold one.
     """
     mult = "__mult"
     salt = "__salt"
@@ -67,7 +73,7 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols:
     right_agg = (right.select(F.col(key).alias(rkey), *right_cols)
                       .groupBy(rkey, *right_cols).agg(F.count(F.lit(1)).alias(mult)))
 
-    heavy = hot_keys(left, key, hot_key_rows, max_hot_keys)
+    heavy = hot_keys(left, key, hot_key_rows, max_hot_keys, left_rows_bound)
     if heavy:
         non_null = [k for k in heavy if k is not None]
         heavy_null = any(k is None for k in heavy)

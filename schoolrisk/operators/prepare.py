@@ -68,12 +68,14 @@ def regional_rate_mean(transicao: DataFrame, year: int = RATE_YEAR) -> DataFrame
 
 
 def join_socioeconomic(quality: DataFrame, socio: DataFrame,
-                       hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       hot_key_rows: int = HOT_KEY_ROWS,
+                       quality_rows_bound: int | None = None) -> DataFrame:
     """Attach the socioeconomic index by school code, keeping every match."""
     joined = null_safe_left_join(quality.select("id_escola", "ideb", "sigla_uf", "rede"),
                                  socio.select("id_escola", "nivel_socioeconomico"),
                                  "id_escola", ["nivel_socioeconomico"],
-                                 hot_key_rows=hot_key_rows)
+                                 hot_key_rows=hot_key_rows,
+                                 left_rows_bound=quality_rows_bound)
     return joined.select("id_escola", "ideb", "sigla_uf", "rede", "nivel_socioeconomico")
 
 
@@ -182,7 +184,9 @@ def joined_schools(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
     quality = quality_index_year(ideb, quality_year)
     socio = socioeconomic_year(inse, socio_year)
     rates = regional_rate_mean(transicao, rate_year)
-    return join_regional_rate(join_socioeconomic(quality, socio, hot_key_rows), rates)
+    # a Parquet count is answered from file footers, without reading rows
+    bound = ideb.count()
+    return join_regional_rate(join_socioeconomic(quality, socio, hot_key_rows, bound), rates)
 
 
 def prepare_schools(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
@@ -230,7 +234,7 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
                       .groupBy("ano", "sigla_uf", "rede")
                       .agg(F.avg("taxa").alias("taxa_evasao_historica")))
     joined = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"],
-                                 hot_key_rows=hot_key_rows)
+                                 hot_key_rows=hot_key_rows, left_rows_bound=ideb.count())
     joined = joined.join(broadcast_if_small(rates), ["ano", "sigla_uf", "rede"], "left")
     means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),
                                       F.avg("nivel_socioeconomico").alias("m_nse"),

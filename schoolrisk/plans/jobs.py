@@ -41,8 +41,10 @@ def regional_rate_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_socioeconomic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prep.join_socioeconomic(prep.quality_index_year(read_table(spark, base_dir, "ideb_escola")),
-                                   prep.socioeconomic_year(read_table(spark, base_dir, "inse_escola")))
+    ideb = read_table(spark, base_dir, "ideb_escola")
+    return prep.join_socioeconomic(prep.quality_index_year(ideb),
+                                   prep.socioeconomic_year(read_table(spark, base_dir, "inse_escola")),
+                                   quality_rows_bound=ideb.count())
 
 
 def join_regional_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,8 +58,15 @@ def fit(train: DataFrame, levels_from: DataFrame | None = None, **overrides) ->
     if len(present) < 2:
         raise ValueError(f"training needs both label classes, found {present}")
     encoder = IndicatorEncoder(outputCol="features").fit(levels_from if levels_from is not None else train)
-    ensure_checkpoint_dir(train.sparkSession)
-    rows = encoder.transform(with_label(train)).select("features", "label").checkpoint(eager=True)
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = encoder.transform(with_label(train)).select("features", "label")
+    # Boosting parallelises over partitions: spread a table with fewer
+    # partitions than cores (a large input already has many more).
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    rows = rows.checkpoint(eager=True)
     trees = build_classifier(**overrides).fit(rows)
     return PipelineModel(stages=[encoder, trees])
 

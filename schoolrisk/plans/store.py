@@ -4,8 +4,8 @@ A stage writes its data to a fresh ``run-<uuid>`` folder and only then writes
 a small ``_committed`` marker naming that folder.  Readers trust nothing but
 the marker, so output left behind by a stopped run is never read as
 complete, and a rerun after a stop simply writes a new run folder.  Markers
-are written with ``mode("ignore")``: when two runs race, the first marker
-wins and both read the same data.
+are written only when absent: when two runs race, the first marker wins and
+both read the same data.
 """
 
 from __future__ import annotations
@@ -40,7 +40,15 @@ def read_marker(spark: SparkSession, folder: str) -> dict | None:
 
 
 def commit(spark: SparkSession, folder: str, path: str, meta: dict | None = None) -> dict:
-    """Publish ``path`` as the committed run of ``folder`` unless one exists."""
-    marker = spark.createDataFrame([(path, json.dumps(meta or {}, default=str))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("ignore").json(f"{folder.rstrip('/')}/_committed")
-    return read_marker(spark, folder)
+    """Publish ``path`` as the committed run of ``folder`` unless one exists.
+
+    The marker is written only if absent; when another run committed first,
+    its marker is returned instead, so every reader agrees on one run.
+    """
+    payload = json.dumps(meta or {}, default=str)
+    marker = spark.createDataFrame([(path, payload)], _MARKER_SCHEMA)
+    try:
+        marker.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/_committed")
+    except AnalysisException:
+        return read_marker(spark, folder)
+    return {"path": path, "meta": json.loads(payload)}

@@ -35,21 +35,21 @@ def read_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
     """A short digest of the files behind ``paths`` plus any parameters.
 
-    File names, sizes and modification times are summarised on the
-    executors (one row comes back), so a changed input yields a new digest
-    and a job keyed by it is redone, while an unchanged input is reused.
+    File names, sizes and modification times are listed and summarised on
+    the executors in one job (one row comes back; file contents are not
+    read), so a changed input yields a new digest and a job keyed by it is
+    redone, while an unchanged input is reused.
     """
-    parts = [repr(extra)]
-    for path in paths:
-        stats = (
-            spark.read.format("binaryFile").load(path)
-            .select("path", "modificationTime", "length")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("length").alias("bytes"),
-                 F.max("modificationTime").cast("string").alias("latest"),
-                 F.sum(F.xxhash64("path", "modificationTime", "length")
-                       .cast("decimal(38,0)")).cast("string").alias("digest"))
-            .first()
-        )
-        parts.append(f"{path}|{stats['n']}|{stats['bytes']}|{stats['latest']}|{stats['digest']}")
+    stats = (
+        spark.read.format("binaryFile").load(paths)
+        .select("path", "modificationTime", "length")
+        .agg(F.count(F.lit(1)).alias("n"),
+             F.sum("length").alias("bytes"),
+             F.max("modificationTime").cast("string").alias("latest"),
+             F.sum(F.xxhash64("path", "modificationTime", "length")
+                   .cast("decimal(38,0)")).cast("string").alias("digest"))
+        .first()
+    )
+    parts = [repr(extra), *sorted(paths),
+             f"{stats['n']}|{stats['bytes']}|{stats['latest']}|{stats['digest']}"]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
