@@ -239,7 +239,8 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
     means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),
                                       F.avg("nivel_socioeconomico").alias("m_nse"),
                                       F.avg("taxa_evasao_historica").alias("m_rate"))
-    filled = (joined.join(broadcast_if_small(means), "ano")
+    # one row per requested year: the year filter bounds both lookups
+    filled = (joined.join(F.broadcast(means), "ano")
                     .select("ano", "id_escola", F.coalesce("ideb", "m_ideb").alias("ideb"),
                             "sigla_uf", "rede",
                             F.coalesce("nivel_socioeconomico", "m_nse").alias("nivel_socioeconomico"),
@@ -251,7 +252,7 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
                              F.median("taxa_evasao_historica").alias("median_rate"))
                         .select("ano", F.when(F.col("max_rate") <= fixed, F.col("median_rate"))
                                 .otherwise(fixed).alias("threshold")))
-    labelled = filled.join(broadcast_if_small(thresholds), "ano").withColumn(
+    labelled = filled.join(F.broadcast(thresholds), "ano").withColumn(
         "alta_evasao", F.when(F.col("taxa_evasao_historica") > F.col("threshold"), F.lit(1))
         .otherwise(F.lit(0)).cast("int"))
     return labelled.select("ano", *PREPARED_COLUMNS)

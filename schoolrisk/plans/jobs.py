@@ -289,6 +289,20 @@ def gbt_train(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, weight double, num_nodes int, depth int")
 
 
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which inputs drive the fitted trees: impurity importance per feature, ranked.
+
+    The model-based counterpart of ``factor_ranking``; it covers the state and
+    network indicators too.  The table has one row per feature of the layout.
+    """
+    model, _, _ = trained_model(spark, base_dir)
+    names = features.feature_names(model.stages[0].levels())
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    ranked = sorted(zip(names, weights), key=lambda nw: (-nw[1], nw[0]))
+    rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "posicao int, feature string, importance double")
+
+
 def predict_class(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _, prepared = trained_model(spark, base_dir)
     return scoring.predict_class(model, prepared)

@@ -30,6 +30,8 @@ from schoolrisk.plans.store import commit, new_run_path, read_marker
 from schoolrisk.schemas import LABEL, PREPARED
 from schoolrisk.session import ensure_checkpoint_dir, workspace
 
+# Part of the model cache key: bump when training would produce a different model.
+MODEL_VERSION = 2
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "logistic",
               "seed": 42, "maxBins": 128, "subsamplingRate": 1.0}
 
@@ -104,7 +106,8 @@ def evaluate_split(prepared: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, prepared_path: str, params: dict) -> str:
-    digest = hashlib.sha256(json.dumps([prepared_path, sorted(params.items())]).encode()).hexdigest()[:16]
+    key = [prepared_path, sorted(params.items()), MODEL_VERSION]
+    digest = hashlib.sha256(json.dumps(key).encode()).hexdigest()[:16]
     return f"{workspace(spark)}/models/{digest}"
 
 

@@ -20,6 +20,8 @@ from schoolrisk.session import ensure_checkpoint_dir, workspace
 from schoolrisk.sources.tables import input_fingerprint, read_table, table_path
 
 SOURCES = ("ideb_escola", "inse_escola", "transicao_uf")
+# Part of every cache key: bump when the preparation's output would change.
+LAYOUT_VERSION = 2
 
 
 def build_prepared(spark: SparkSession, base_dir: str, *, quality_year: int = QUALITY_YEAR,
@@ -41,7 +43,7 @@ def build_prepared(spark: SparkSession, base_dir: str, *, quality_year: int = QU
 def prepared_entry(spark: SparkSession, base_dir: str, **params) -> dict:
     """Build (once) and return the committed prepared table's marker."""
     digest = input_fingerprint(spark, [table_path(base_dir, t) for t in SOURCES],
-                               sorted(params.items()))
+                               sorted(params.items()), LAYOUT_VERSION)
     folder = f"{workspace(spark)}/prepared/{digest}"
     marker = read_marker(spark, folder)
     if marker is None:

@@ -33,7 +33,7 @@ def read_marker(spark: SparkSession, folder: str) -> dict | None:
         rows = spark.read.schema(_MARKER_SCHEMA).json(f"{folder.rstrip('/')}/_committed").collect()
     except AnalysisException:
         return None
-    rows = [r for r in rows if r["path"]]
+    rows = sorted((r for r in rows if r["path"]), key=lambda r: r["path"])
     if not rows:
         return None
     return {"path": rows[0]["path"], "meta": json.loads(rows[0]["meta"] or "{}")}
@@ -47,8 +47,15 @@ def commit(spark: SparkSession, folder: str, path: str, meta: dict | None = None
     """
     payload = json.dumps(meta or {}, default=str)
     marker = spark.createDataFrame([(path, payload)], _MARKER_SCHEMA)
+    target = f"{folder.rstrip('/')}/_committed"
     try:
-        marker.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/_committed")
+        marker.coalesce(1).write.mode("errorifexists").json(target)
     except AnalysisException:
+        existing = read_marker(spark, folder)
+        if existing is not None:
+            return existing
+        # a marker folder without a marker row: left by a run stopped while
+        # committing; add ours (readers pick the smallest path if two land)
+        marker.coalesce(1).write.mode("append").json(target)
         return read_marker(spark, folder)
     return {"path": path, "meta": json.loads(payload)}

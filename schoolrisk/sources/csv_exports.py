@@ -9,8 +9,10 @@ set.  Parsing is done with built-in expressions on the executors:
   quotes (a quoted field may hold commas; a doubled quote is one quote);
   a line the pattern cannot consume entirely has unbalanced quotes;
 * each data line meets its file's header through a join on the file name
-  (broadcast when the header table is provably small), and fields bind to
-  header names by position lookup, so absent columns read as null;
+  (broadcast when the header table is provably small, otherwise salted by
+  line number so one very large file does not land in one task), and
+  fields bind to header names by position lookup, so absent columns read
+  as null;
 * the tokens empty, NA, NaN, null and N/A are null; integer columns accept
   a ``.0`` suffix, decimal columns need a dot decimal separator.
 
@@ -24,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolrisk.operators.joins import broadcast_if_small
+from schoolrisk.operators.joins import lookup_join
 
 NULL_TOKENS = ["", "NA", "NaN", "null", "N/A"]
 INTEGER_COLUMNS = {"ano": "int", "id_municipio": "bigint", "id_escola": "bigint"}
@@ -77,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = tokenised.where(F.col("linha") == 1).select(
         "arquivo", F.col("fields").alias("header"))
     data = tokenised.where(F.col("linha") != 1)
-    bound = data.join(broadcast_if_small(headers), "arquivo", "left")
+    bound = lookup_join(data, headers, "arquivo", spread=F.col("linha"))
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
