@@ -225,3 +225,28 @@ def box_outliers(prepared: DataFrame, variables: list[str] | None = None,
                      .where((F.col("value") < F.col("whisker_lo"))
                             | (F.col("value") > F.col("whisker_hi")))
                      .select("variable", F.col(by).cast("int").alias(by), "id_escola", "value"))
+
+
+def state_year_risk_trend(by_year: DataFrame) -> DataFrame:
+    """Per quality year and state: rows, rows at risk and percent at risk."""
+    return (by_year.where(F.col("sigla_uf").isNotNull())
+                   .groupBy("ano", "sigla_uf")
+                   .agg(F.count(F.lit(1)).alias("n_rows"),
+                        F.coalesce(F.sum(LABEL), F.lit(0)).cast("bigint").alias("at_risk"))
+                   .withColumn("percent", percent_of("at_risk", "n_rows")))
+
+
+def school_risk_history(by_year: DataFrame) -> DataFrame:
+    """Per school code: years present, years with a row at risk, first and last year.
+
+    Rows are first folded to one per school and year (partial aggregation
+    before the shuffle), so a code with many rows per year moves as a few
+    rows.
+    """
+    per_year = (by_year.where(F.col("id_escola").isNotNull())
+                       .groupBy("id_escola", "ano").agg(F.max(LABEL).alias("risk")))
+    return (per_year.groupBy("id_escola")
+                    .agg(F.count(F.lit(1)).alias("years_present"),
+                         F.count_if(F.col("risk") == 1).alias("years_at_risk"),
+                         F.min("ano").alias("first_year"), F.max("ano").alias("last_year"),
+                         F.max(F.when(F.col("risk") == 1, F.col("ano"))).alias("last_year_at_risk")))

@@ -617,3 +617,21 @@ SELECT date_trunc('hour', s) AS window_start,
        count(*) FILTER (WHERE late)::BIGINT AS late
 FROM c GROUP BY 1
 """
+
+STATE_YEAR_RISK_TREND_SQL = f"""
+WITH b AS ({PREPARE_SCHOOLS_BY_YEAR_SQL})
+SELECT ano, sigla_uf, count(*)::BIGINT AS n_rows, sum(alta_evasao)::BIGINT AS at_risk,
+       sum(alta_evasao)::DOUBLE / count(*) * 100 AS percent
+FROM b WHERE sigla_uf IS NOT NULL GROUP BY ano, sigla_uf
+"""
+
+SCHOOL_RISK_HISTORY_SQL = f"""
+WITH b AS ({PREPARE_SCHOOLS_BY_YEAR_SQL}),
+y AS (SELECT id_escola, ano, max(alta_evasao) AS risk FROM b
+      WHERE id_escola IS NOT NULL GROUP BY id_escola, ano)
+SELECT id_escola, count(*)::BIGINT AS years_present,
+       count(*) FILTER (WHERE risk = 1)::BIGINT AS years_at_risk,
+       min(ano) AS first_year, max(ano) AS last_year,
+       max(ano) FILTER (WHERE risk = 1) AS last_year_at_risk
+FROM y GROUP BY id_escola
+"""

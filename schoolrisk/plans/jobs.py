@@ -412,6 +412,22 @@ def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(spark, table_path(base_dir, "cenarios"), model, scenarios.mean_rate(prepared))
 
 
+def _by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
+                                        read_table(spark, base_dir, "inse_escola"),
+                                        read_table(spark, base_dir, "transicao_uf"))
+
+
+def state_year_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year and state, share of rows at risk: the risk map over time."""
+    return analytics.state_year_risk_trend(_by_year(spark, base_dir))
+
+
+def school_risk_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per school, in how many backfilled years it was present and at risk."""
+    return analytics.school_risk_history(_by_year(spark, base_dir))
+
+
 def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     """Threshold, median flag and fill means recorded with the prepared table."""
     return prepared_stats(spark, base_dir)

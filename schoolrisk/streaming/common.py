@@ -21,10 +21,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from schoolrisk.session import workspace
 
+# Part of every stream's folder name: bump when a job's state layout changes,
+# so a restart never resumes from state written in an older layout.
+STATE_VERSION = 3
+
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint and output root of one job over one source."""
-    digest = hashlib.sha256(f"{job}|{source}|v2".encode()).hexdigest()[:12]
+    digest = hashlib.sha256(f"{job}|{source}|{STATE_VERSION}".encode()).hexdigest()[:12]
     return f"{workspace(spark)}/streams/{job}/{digest}"
 
 
