@@ -53,7 +53,7 @@ def kept_levels(levels: dict[str, list[str]]) -> dict[str, list[str]]:
 
 def feature_names(levels: dict[str, list[str]], numeric: list[str] | None = None) -> list[str]:
     """Names of the feature entries in layout order."""
-    names = list(numeric or FEATURES)
+    names = list(FEATURES if numeric is None else numeric)
     for c, values in kept_levels(levels).items():
         names += [f"{c}_{v}" for v in values]
     return names
@@ -61,7 +61,7 @@ def feature_names(levels: dict[str, list[str]], numeric: list[str] | None = None
 
 def feature_array(levels: dict[str, list[str]], numeric: list[str] | None = None) -> Column:
     """array<double>: numeric features, then one indicator per kept level."""
-    entries = [F.col(c).cast("double") for c in (numeric or FEATURES)]
+    entries = [F.col(c).cast("double") for c in (FEATURES if numeric is None else numeric)]
     for c, values in kept_levels(levels).items():
         entries += [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in values]
     return F.array(*entries)

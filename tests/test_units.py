@@ -88,7 +88,7 @@ def test_exact_quartiles(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4)], "ideb double")
     row = profiling.describe_numeric(df, ["ideb"]).first()
     assert (row.p25, row.p50, row.p75) == (1.75, 2.5, 3.25)
-    assert row.count == 4 and math.isclose(row.std, 1.2909944487358056)
+    assert row["count"] == 4 and math.isclose(row.std, 1.2909944487358056)
 
 
 def test_box_stats_hazen_quartiles_and_whiskers(spark):
