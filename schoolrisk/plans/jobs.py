@@ -16,7 +16,8 @@ from schoolrisk.operators import prepare as prep
 from schoolrisk.plans import scoring
 from schoolrisk.plans.model import trained_model
 from schoolrisk.plans.preparation import prepared_stats, prepared_table
-from schoolrisk.plans.publish import outputs_dir
+from schoolrisk.plans.publish import outputs_dir, publish_table
+from schoolrisk.plans.store import publish
 from schoolrisk.schemas import PREPARED_COLUMNS
 from schoolrisk.session import workspace
 from schoolrisk.sources.tables import read_table, table_path
@@ -330,24 +331,20 @@ def dashboard_smoke_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _, prepared = trained_model(spark, base_dir)
-    target = f"{outputs_dir(spark)}/validation_report"
-    scoring.validation_report(model, prepared).coalesce(1).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    report = scoring.validation_report(model, prepared).coalesce(1)
+    return publish_table(spark, report, f"{outputs_dir(spark)}/validation_report")
 
 
 def score_schools(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _, prepared = trained_model(spark, base_dir)
-    target = f"{outputs_dir(spark)}/scored_schools"
-    scoring.score_schools(model, prepared).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish_table(spark, scoring.score_schools(model, prepared),
+                         f"{outputs_dir(spark)}/scored_schools")
 
 
 def score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _, prepared = trained_model(spark, base_dir)
-    target = f"{outputs_dir(spark)}/scored_requests"
     scored = scoring.score_scenarios(model, read_table(spark, base_dir, "cenarios"), prepared)
-    scored.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish_table(spark, scored, f"{outputs_dir(spark)}/scored_requests")
 
 
 def score_scenario_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,12 +363,16 @@ def prepare_schools_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
                                          read_table(spark, base_dir, "inse_escola"),
                                          read_table(spark, base_dir, "transicao_uf"))
     target = f"{outputs_dir(spark)}/prepared_by_year"
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("ano").parquet(target))
-    years = [r[0] for r in read_table(spark, base_dir, "ideb_escola")
-             .where(F.col("ano").isin(*prep.BACKFILL_YEARS)).select("ano").distinct().collect()]
-    written = spark.read.parquet(target)
-    return written.where(written["ano"].isin(*years)).select("ano", *PREPARED_COLUMNS)
+    years = sorted(r[0] for r in read_table(spark, base_dir, "ideb_escola")
+                   .where(F.col("ano").isin(*prep.BACKFILL_YEARS)).select("ano").distinct().collect())
+    # only the rebuilt years get new versions; other years keep theirs
+    run = publish(spark, target, lambda path: table.write.partitionBy("ano").parquet(path),
+                  parts={str(y): f"ano={y}" for y in years})
+    if not years:
+        return table.limit(0)
+    paths = [f"{run}/ano={y}" for y in years]
+    return (spark.read.option("basePath", run).parquet(*paths)
+                 .select(F.col("ano").cast("int").alias("ano"), *PREPARED_COLUMNS))
 
 
 # --- CSV exports and hand-off ---------------------------------------------------------
@@ -386,9 +387,10 @@ def read_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_prepared_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared table as a headed CSV folder and read it back."""
     from schoolrisk.sources.csv_io import read_prepared_csv, write_prepared_csv
-    target = f"{outputs_dir(spark)}/prepared_csv"
-    write_prepared_csv(_prepared(spark, base_dir), target)
-    return read_prepared_csv(spark, target)
+    prepared = _prepared(spark, base_dir)
+    run = publish(spark, f"{outputs_dir(spark)}/prepared_csv",
+                  lambda path: write_prepared_csv(prepared, path))
+    return read_prepared_csv(spark, run)
 
 
 # --- streams --------------------------------------------------------------------------

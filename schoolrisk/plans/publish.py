@@ -1,16 +1,20 @@
 """Published outputs of the preparation job.
 
 The prepared table is the hand-off to every later stage.  Publishing writes
-it to ``<workspace>/outputs/prepared_schools`` (replacing the previous
-output) together with a one-row record of the scalars that produced it: the
-threshold, whether the median was used, and the three fill means.
+a new version of ``<workspace>/outputs/prepared_schools`` (readers follow the
+newest version, see ``plans.store.publish``) holding the table and a record
+of the scalars that produced it: the threshold, whether the median was
+used, and the three fill means.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolrisk.plans.preparation import prepared_entry
+from schoolrisk.plans.store import publish
 from schoolrisk.schemas import PREPARED
 from schoolrisk.session import workspace
 
@@ -19,12 +23,22 @@ def outputs_dir(spark: SparkSession) -> str:
     return f"{workspace(spark)}/outputs"
 
 
+def publish_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Publish ``df`` as the new version of ``target`` and return the written rows."""
+    run = publish(spark, target, lambda path: df.write.parquet(path))
+    return spark.read.schema(df.schema).parquet(run)
+
+
 def publish_prepared(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Write the prepared table and its record; return the written rows."""
+    """Write the prepared table and its record as a new version; return the rows."""
     target = target or f"{outputs_dir(spark)}/prepared_schools"
     marker = prepared_entry(spark, base_dir)
     table = spark.read.schema(PREPARED).parquet(marker["path"])
-    table.write.mode("overwrite").parquet(f"{target}/table")
-    record = spark.createDataFrame([marker["meta"]])
-    record.coalesce(1).write.mode("overwrite").json(f"{target}/record")
-    return spark.read.schema(PREPARED).parquet(f"{target}/table")
+    record = spark.createDataFrame([(json.dumps(marker["meta"], default=str),)], "value string")
+
+    def write(run: str) -> None:
+        table.write.parquet(f"{run}/table")
+        record.coalesce(1).write.text(f"{run}/record")
+
+    run = publish(spark, target, write)
+    return spark.read.schema(PREPARED).parquet(f"{run}/table")

@@ -11,13 +11,14 @@ both read the same data.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-_MARKER_SCHEMA = T.StructType([
+MARKER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("meta", T.StringType()),
 ])
@@ -30,7 +31,7 @@ def new_run_path(folder: str) -> str:
 def read_marker(spark: SparkSession, folder: str) -> dict | None:
     """The committed run of ``folder`` (its path and metadata), or None."""
     try:
-        rows = spark.read.schema(_MARKER_SCHEMA).json(f"{folder.rstrip('/')}/_committed").collect()
+        rows = spark.read.schema(MARKER_SCHEMA).json(f"{folder.rstrip('/')}/_committed").collect()
     except AnalysisException:
         return None
     rows = sorted((r for r in rows if r["path"]), key=lambda r: r["path"])
@@ -46,7 +47,7 @@ def commit(spark: SparkSession, folder: str, path: str, meta: dict | None = None
     its marker is returned instead, so every reader agrees on one run.
     """
     payload = json.dumps(meta or {}, default=str)
-    marker = spark.createDataFrame([(path, payload)], _MARKER_SCHEMA)
+    marker = spark.createDataFrame([(path, payload)], MARKER_SCHEMA)
     target = f"{folder.rstrip('/')}/_committed"
     try:
         marker.coalesce(1).write.mode("errorifexists").json(target)
@@ -59,3 +60,45 @@ def commit(spark: SparkSession, folder: str, path: str, meta: dict | None = None
         marker.coalesce(1).write.mode("append").json(target)
         return read_marker(spark, folder)
     return {"path": path, "meta": json.loads(payload)}
+
+
+# --- published outputs ------------------------------------------------------
+#
+# A published output is replaced without deleting anything: each publish
+# writes a fresh run folder and appends a pointer row (path, part, sequence)
+# to ``<target>/_current``; readers follow the newest pointer of each part.
+# Earlier runs stay on storage until an operator's retention removes them.
+
+_POINTER_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def publish(spark: SparkSession, target: str, write, parts: dict[str, str] | None = None) -> str:
+    """Write a new version of ``target`` with ``write(run_path)``, then point to it.
+
+    ``parts`` maps part names (for example years) to sub-folders of the run
+    when only those parts are replaced; other parts keep their pointers.
+    """
+    run = new_run_path(target)
+    write(run)
+    seq = time.time_ns()
+    rows = [(run, "", seq)] if parts is None else [(f"{run}/{sub}", name, seq)
+                                                   for name, sub in parts.items()]
+    spark.createDataFrame(rows, _POINTER_SCHEMA).coalesce(1).write.mode("append") \
+         .json(f"{target.rstrip('/')}/_current")
+    return run
+
+
+def published(spark: SparkSession, target: str) -> dict[str, str]:
+    """Newest path per part of ``target`` (part "" for whole-table outputs)."""
+    try:
+        rows = spark.read.schema(_POINTER_SCHEMA).json(f"{target.rstrip('/')}/_current").collect()
+    except AnalysisException:
+        return {}
+    latest: dict[str, str] = {}
+    for r in sorted((r for r in rows if r["path"]), key=lambda r: (r["seq"], r["path"])):
+        latest[r["part"]] = r["path"]
+    return latest

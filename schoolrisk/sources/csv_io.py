@@ -21,10 +21,10 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emp
 
 
 def write_prepared_csv(prepared: DataFrame, path: str) -> None:
-    """Write the seven prepared columns, replacing earlier output."""
+    """Write the seven prepared columns as a headed CSV folder at a new ``path``."""
     # Spark renders a double with the digits needed to read back the same value.
     cols = [F.col(f.name).cast("string").alias(f.name) for f in PREPARED.fields]
-    (prepared.select(*cols).write.mode("overwrite").options(**_OPTIONS)
+    (prepared.select(*cols).write.options(**_OPTIONS)
              .option("quoteAll", "false").csv(path))
 
 

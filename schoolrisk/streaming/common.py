@@ -1,29 +1,31 @@
 """Shared pieces of the streaming jobs.
 
 Every job reads a folder of Parquet files as a file stream and handles each
-micro-batch in ``foreachBatch``.  A batch writes only to folders named after
-its batch id (``.../batch_id=N``) with overwrite, so when Spark replays a
-batch after a failure (same id, same input, from the offset log in the
-checkpoint) the rewrite replaces the earlier attempt instead of adding to
-it: the sinks are idempotent and the results exactly-once.  Readers list
-the ``batch_id`` partitions Spark has committed data files for; attempt
-folders without a commit are ignored by the Parquet reader.
+micro-batch in ``foreachBatch``.  A batch writes each output once, to a
+fresh folder under ``batch_id=N``, and then commits it with a write-once
+marker.  When Spark replays a batch after a failure (same id, same input,
+from the offset log in the checkpoint), outputs already committed are
+skipped and missing ones are written: the sinks are idempotent and the
+results exactly-once.  Readers follow the markers only, so an attempt that
+stopped before its commit is never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from schoolrisk.plans.store import MARKER_SCHEMA, commit, new_run_path, read_marker
 from schoolrisk.session import workspace
 
 # Part of every stream's folder name: bump when a job's state layout changes,
 # so a restart never resumes from state written in an older layout.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -58,34 +60,57 @@ def file_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def _marker_folder(folder: str, batch_id: int) -> str:
+    return f"{folder}/_batches/{batch_id}"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's rows to its own partition folder, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one batch's rows once: a replayed batch finds its commit and skips.
+
+    The rows go to a fresh run folder under ``batch_id=N``; a write-once
+    marker then names it.  Outputs are deterministic in the batch's input
+    and the earlier batches' state, so skipping a committed replay loses
+    nothing, and nothing is ever deleted.
+    """
+    spark = df.sparkSession
+    marker = _marker_folder(folder, batch_id)
+    if read_marker(spark, marker) is not None:
+        return
+    run = new_run_path(f"{folder}/batch_id={batch_id}")
+    df.write.parquet(run)
+    commit(spark, marker, run, {"batch_id": batch_id})
 
 
 def read_batch(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
     """The rows one batch wrote to ``folder``; none before the first batch.
 
-    Batch ids are consecutive and every batch writes its folder (possibly
-    with zero rows), so a missing folder for an earlier batch means lost
+    Batch ids are consecutive and every batch commits its output (possibly
+    with zero rows), so a missing commit for an earlier batch means lost
     state, and that is an error rather than an empty result.
     """
     if batch_id < 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id}")
+    marker = read_marker(spark, _marker_folder(folder, batch_id))
+    if marker is None:
+        raise RuntimeError(f"no committed output for batch {batch_id} in {folder}")
+    return spark.read.schema(schema).parquet(marker["path"])
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
-    """Committed batch partitions of ``folder``: all of them, or only ids below ``before``."""
-    with_id = StructType([*schema.fields, StructField("batch_id", LongType())])
+    """Committed batch outputs of ``folder``: all of them, or only ids below ``before``."""
     try:
-        df = spark.read.schema(with_id).option("basePath", folder).parquet(f"{folder}/batch_id=*")
+        markers = spark.read.schema(MARKER_SCHEMA).json(f"{folder}/_batches/*/_committed").collect()
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
-    return df.drop("batch_id")
+    chosen: dict[int, str] = {}
+    for m in sorted((m for m in markers if m["path"]), key=lambda m: m["path"]):
+        batch_id = json.loads(m["meta"])["batch_id"]
+        if (before is None or batch_id < before) and batch_id not in chosen:
+            chosen[batch_id] = m["path"]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen.values())
 
 
 def run_available(query_builder, checkpoint: str):

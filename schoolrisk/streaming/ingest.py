@@ -11,10 +11,10 @@ some of its data lines.  Each batch:
 3. parses the ready lines exactly like the batch parser and writes parsed
    rows (``rows/batch_id=N``) and rejected lines (``quarantine/batch_id=N``).
 
-Every write goes to the batch's own folder with overwrite, so a replayed
-batch (same id, same input from the checkpoint's offset log) replaces its
-earlier attempt: after any stop and restart the union of ``rows`` holds each
-line once.  Waiting lines are carried forward batch to batch, never
+Every output of a batch is written once and committed (see
+``streaming.common``), so a replayed batch (same id, same input from the
+checkpoint's offset log) never adds a second copy: after any stop and
+restart the union of ``rows`` holds each line once.  Waiting lines are carried forward batch to batch, never
 re-read from the whole history; only the header table (one row per file) is
 read in full.
 """

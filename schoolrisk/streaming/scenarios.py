@@ -15,8 +15,8 @@ de-duplication (state kept per version key within an arrival-time
 watermark); each batch appends its new versions to ``versions/batch_id=N``
 and the per-hour figures are aggregated from that table.
 
-Both sinks write each batch to its own folder with overwrite, so a batch
-replayed after a stop rewrites itself and restarts give the same result.
+Both sinks write each batch's output once under a commit marker, so a batch
+replayed after a stop adds nothing twice and restarts give the same result.
 """
 
 from __future__ import annotations

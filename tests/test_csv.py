@@ -50,5 +50,13 @@ def test_prepared_csv_round_trip_keeps_nulls_text_and_doubles(spark, tmp_path):
                                      "alta_evasao int")
     path = str(tmp_path / "prepared_csv")
     write_prepared_csv(df, path)
-    write_prepared_csv(df, path)  # replaces the earlier output
     assert_same_rows(read_prepared_csv(spark, path).collect(), rows, rel=0)
+
+
+def test_publish_replaces_without_deleting(spark, tmp_path):
+    from schoolrisk.plans.store import publish, published
+    target = str(tmp_path / "out")
+    first = publish(spark, target, lambda p: spark.range(3).write.parquet(p))
+    second = publish(spark, target, lambda p: spark.range(5).write.parquet(p))
+    assert published(spark, target)[""] == second
+    assert spark.read.parquet(second).count() == 5 and spark.read.parquet(first).count() == 3
