@@ -4,7 +4,8 @@ Lines arrive as files of (arquivo, linha, texto) rows; a file's lines may be
 spread over several micro-batches and its header (line 1) may arrive after
 some of its data lines.  Each batch:
 
-1. records the headers it brought (``headers/batch_id=N``);
+1. extends the snapshot of known headers with the ones it brought
+   (``headers/batch_id=N``: one row per file seen so far);
 2. takes its own lines plus the lines still waiting from the previous batch
    (``pending/batch_id=N-1``), and splits them into lines whose file header
    is now known and lines that must keep waiting (``pending/batch_id=N``);
@@ -14,9 +15,9 @@ some of its data lines.  Each batch:
 Every output of a batch is written once and committed (see
 ``streaming.common``), so a replayed batch (same id, same input from the
 checkpoint's offset log) never adds a second copy: after any stop and
-restart the union of ``rows`` holds each line once.  Waiting lines are carried forward batch to batch, never
-re-read from the whole history; only the header table (one row per file) is
-read in full.
+restart the union of ``rows`` holds each line once.  Waiting lines and known headers are carried forward as snapshots from
+batch to batch, so a batch reads one earlier snapshot of each, never the
+whole history of batches.
 """
 
 from __future__ import annotations
@@ -57,9 +58,11 @@ class ExportIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         lines = batch.select("arquivo", "linha", "texto").dropDuplicates(["arquivo", "linha"])
-        write_batch(lines.where(F.col("linha") == 1), f"{self.root}/headers", batch_id)
-        known = (read_batches(spark, f"{self.root}/headers", EXPORTACAO_LINHAS)
-                 .dropDuplicates(["arquivo", "linha"]))
+        # headers known so far: the previous snapshot plus this batch's header lines
+        previous = read_batch(spark, f"{self.root}/headers", EXPORTACAO_LINHAS, batch_id - 1)
+        write_batch(previous.unionByName(lines.where(F.col("linha") == 1))
+                    .dropDuplicates(["arquivo", "linha"]), f"{self.root}/headers", batch_id)
+        known = read_batch(spark, f"{self.root}/headers", EXPORTACAO_LINHAS, batch_id)
         files = broadcast_if_small(known.select("arquivo").distinct().withColumn("known", F.lit(True)))
         # the previous batch's snapshot holds every line still waiting for its header
         waiting = read_batch(spark, f"{self.root}/pending", EXPORTACAO_LINHAS, batch_id - 1)
