@@ -8,12 +8,12 @@ time per id (``max_by``), so a late arrival of an older version never
 replaces a newer one and copies change nothing.
 
 ``stream_scenario_volume`` counts request versions per UTC hour of request
-time.  A version is late when it arrived more than the allowed lateness
-after it was requested; lateness is a property of the row, so it is
-classified as it arrives.  Re-sent copies are dropped with Spark's streaming
-de-duplication (state kept per version key within an arrival-time
-watermark); each batch appends its new versions to ``versions/batch_id=N``
-and the per-hour figures are aggregated from that table.
+time.  A version is late when its first copy arrived more than the allowed
+lateness after it was requested.  Re-sent copies are dropped as they arrive
+with Spark's streaming de-duplication (state kept per version key within an
+arrival-time watermark); each batch appends its new versions to
+``versions/batch_id=N``, and the per-hour figures are aggregated from that
+table after folding any remaining copies to their first arrival.
 
 Both sinks write each batch's output once under a commit marker, so a batch
 replayed after a stop adds nothing twice and restarts give the same result.
@@ -46,7 +46,7 @@ SCORED_SCHEMA = T.StructType([
 ])
 VERSION_SCHEMA = T.StructType([
     T.StructField("cenario_id", T.LongType()), T.StructField("solicitado_em", T.TimestampType()),
-    T.StructField("late", T.BooleanType()),
+    T.StructField("recebido_em", T.TimestampType()),
 ])
 
 
@@ -93,17 +93,23 @@ def stream_scenario_volume(spark: SparkSession, source: str, root: str | None =
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
     versions = (requests.withWatermark("recebido_em", DEDUP_WATERMARK)
                         .dropDuplicatesWithinWatermark(["cenario_id", "solicitado_em"])
-                        .select("cenario_id", "solicitado_em",
-                                (F.col("recebido_em") > F.col("solicitado_em")
-                                 + F.expr(f"INTERVAL {lateness}")).alias("late")))
+                        .select("cenario_id", "solicitado_em", "recebido_em"))
     run_available(versions.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{root}/versions", batch_id)),
         f"{root}/checkpoint")
-    return hourly_volume(read_batches(spark, f"{root}/versions", VERSION_SCHEMA))
+    return hourly_volume(read_batches(spark, f"{root}/versions", VERSION_SCHEMA), lateness)
 
 
-def hourly_volume(versions: DataFrame) -> DataFrame:
-    """Per UTC hour of request time: on-time versions, their distinct ids, late versions."""
+def hourly_volume(arrivals: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Per UTC hour of request time: on-time versions, their distinct ids, late versions.
+
+    Arrivals are folded to one row per version with its first arrival, so a
+    copy that slipped past the streaming de-duplication is still counted once.
+    """
+    versions = (arrivals.groupBy("cenario_id", "solicitado_em")
+                        .agg(F.min("recebido_em").alias("first_arrival"))
+                        .withColumn("late", F.col("first_arrival") > F.col("solicitado_em")
+                                    + F.expr(f"INTERVAL {lateness}")))
     on_time = ~F.col("late")
     return (versions.groupBy(F.date_trunc("hour", "solicitado_em").alias("window_start"))
                     .agg(F.count_if(on_time).alias("requests"),

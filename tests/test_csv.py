@@ -42,6 +42,7 @@ def test_header_binding_tokens_and_rejections(spark):
 
 
 def test_prepared_csv_round_trip_keeps_nulls_text_and_doubles(spark, tmp_path):
+    # made-up rows for the test: quotes, commas, empty and spaced text, tiny doubles
     rows = [(1, 0.1 + 0.2, "SP", "pública", None, 5.208164190170984, 1),
             (None, None, 'a "quoted", value', "", 1e-300, 2.0, 0),
             (3, 4.0, None, " spaced ", 50.0, None, 0)]

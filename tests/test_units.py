@@ -168,6 +168,7 @@ def test_zero_denominators_give_zero(spark):
 
 def test_latest_request_version(spark):
     from datetime import datetime
+    # made-up request log for the test: two copies, one revision, one empty request
     rows = [(1, datetime(2026, 3, 2, 8), datetime(2026, 3, 2, 8), "a", "SP", "pública", 4.0),
             (1, datetime(2026, 3, 2, 8), datetime(2026, 3, 2, 8), "a", "SP", "pública", 4.0),
             (1, datetime(2026, 3, 2, 9), datetime(2026, 3, 2, 12), "a", "SP", "pública", 6.0),
