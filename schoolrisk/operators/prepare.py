@@ -213,14 +213,16 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
                             years: tuple[int, ...] = BACKFILL_YEARS,
                             socio_year: int = SOCIOECONOMIC_YEAR,
                             fixed_threshold: float = FIXED_THRESHOLD,
-                            hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                            hot_key_rows: int = HOT_KEY_ROWS, materialize=None) -> DataFrame:
     """The labelled table for several quality years at once, each year on its own.
 
     Rather than looping over years on the driver, the year is a key of one
     plan: rates are averaged per year, state and network; fill means, the
     maximum rate and its median are aggregated per year (one small row per
     year, joined back); so one year's rows never influence another's.
-    The quality year and the rate year are the same year.
+    The quality year and the rate year are the same year.  ``materialize``
+    may cut the joined rows' lineage (for example ``DataFrame.checkpoint``)
+    so the three passes over them do not repeat the joins.
     """
     quality = (ideb.where(F.col("ano").isin(*years))
                    .select("ano", "id_escola", nan_to_null("ideb").alias("ideb"), "sigla_uf",
@@ -236,6 +238,8 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
     joined = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"],
                                  hot_key_rows=hot_key_rows, left_rows_bound=ideb.count())
     joined = joined.join(broadcast_if_small(rates), ["ano", "sigla_uf", "rede"], "left")
+    if materialize is not None:
+        joined = materialize(joined)
     means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),
                                       F.avg("nivel_socioeconomico").alias("m_nse"),
                                       F.avg("taxa_evasao_historica").alias("m_rate"))

@@ -19,7 +19,7 @@ from schoolrisk.plans.preparation import prepared_stats, prepared_table
 from schoolrisk.plans.publish import outputs_dir, publish_table
 from schoolrisk.plans.store import publish
 from schoolrisk.schemas import PREPARED_COLUMNS
-from schoolrisk.session import workspace
+from schoolrisk.session import ensure_checkpoint_dir, workspace
 from schoolrisk.sources.tables import read_table, table_path
 
 
@@ -358,10 +358,8 @@ def refresh_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_schools_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill every quality year; rewrites only the year partitions rebuilt."""
-    table = prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
-                                         read_table(spark, base_dir, "inse_escola"),
-                                         read_table(spark, base_dir, "transicao_uf"))
+    """Backfill every quality year; publishes new versions of the rebuilt years only."""
+    table = _by_year(spark, base_dir)
     target = f"{outputs_dir(spark)}/prepared_by_year"
     years = sorted(r[0] for r in read_table(spark, base_dir, "ideb_escola")
                    .where(F.col("ano").isin(*prep.BACKFILL_YEARS)).select("ano").distinct().collect())
@@ -415,9 +413,11 @@ def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
                                         read_table(spark, base_dir, "inse_escola"),
-                                        read_table(spark, base_dir, "transicao_uf"))
+                                        read_table(spark, base_dir, "transicao_uf"),
+                                        materialize=lambda df: df.checkpoint(eager=True))
 
 
 def state_year_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
