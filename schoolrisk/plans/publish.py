@@ -1,10 +1,10 @@
 """Published outputs of the preparation job.
 
-The prepared table is the hand-off to every later stage.  Publishing writes
-a new version of ``<workspace>/outputs/prepared_schools`` (readers follow the
-newest version, see ``plans.store.publish``) holding the table and a record
-of the scalars that produced it: the threshold, whether the median was
-used, and the three fill means.
+The prepared table is the hand-off to every later stage.  Publishing makes
+the newest version of ``<workspace>/outputs/prepared_schools`` (readers
+follow the newest pointers, see ``plans.store``) the committed table and a
+record of the scalars that produced it: the threshold, whether the median
+was used, and the three fill means.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolrisk.plans.preparation import prepared_entry
-from schoolrisk.plans.store import publish
+from schoolrisk.plans.store import new_run_path, point, publish
 from schoolrisk.schemas import PREPARED
 from schoolrisk.session import workspace
 
@@ -30,15 +30,16 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 
 
 def publish_prepared(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Write the prepared table and its record as a new version; return the rows."""
+    """Publish the prepared table and its record as the newest version; return the rows.
+
+    The table itself is the committed copy written by the preparation (it is
+    not copied again): the ``table`` part points at it and the ``record``
+    part holds the threshold, the median flag and the fill means.
+    """
     target = target or f"{outputs_dir(spark)}/prepared_schools"
     marker = prepared_entry(spark, base_dir)
-    table = spark.read.schema(PREPARED).parquet(marker["path"])
     record = spark.createDataFrame([(json.dumps(marker["meta"], default=str),)], "value string")
-
-    def write(run: str) -> None:
-        table.write.parquet(f"{run}/table")
-        record.coalesce(1).write.text(f"{run}/record")
-
-    run = publish(spark, target, write)
-    return spark.read.schema(PREPARED).parquet(f"{run}/table")
+    run = new_run_path(target)
+    record.coalesce(1).write.text(f"{run}/record")
+    point(spark, target, {"table": marker["path"], "record": f"{run}/record"})
+    return spark.read.schema(PREPARED).parquet(marker["path"])

@@ -84,12 +84,17 @@ def publish(spark: SparkSession, target: str, write, parts: dict[str, str] | Non
     """
     run = new_run_path(target)
     write(run)
+    point(spark, target, {"": run} if parts is None
+          else {name: f"{run}/{sub}" for name, sub in parts.items()})
+    return run
+
+
+def point(spark: SparkSession, target: str, paths: dict[str, str]) -> None:
+    """Make ``paths`` (part name -> already written folder) the newest versions."""
     seq = time.time_ns()
-    rows = [(run, "", seq)] if parts is None else [(f"{run}/{sub}", name, seq)
-                                                   for name, sub in parts.items()]
+    rows = [(path, name, seq) for name, path in paths.items()]
     spark.createDataFrame(rows, _POINTER_SCHEMA).coalesce(1).write.mode("append") \
          .json(f"{target.rstrip('/')}/_current")
-    return run
 
 
 def published(spark: SparkSession, target: str) -> dict[str, str]:
