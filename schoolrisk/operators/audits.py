@@ -112,12 +112,14 @@ def unmatched_schools(quality: DataFrame, socio: DataFrame) -> DataFrame:
                    .withColumn("percent", F.col("unmatched_rows") / F.col("quality_rows") * 100.0))
 
 
-def unmatched_rate_groups(joined_socio: DataFrame, rates: DataFrame) -> DataFrame:
+def unmatched_rate_groups(joined_socio: DataFrame, rates: DataFrame,
+                          rates_bound: int | None = None) -> DataFrame:
     """State and network pairs of the joined rows whose rate ends up null, and why."""
     pairs = joined_socio.groupBy("sigla_uf", "rede").agg(F.count(F.lit(1)).alias("n_rows"))
     lookup = broadcast_if_small(rates.select(F.col("sigla_uf").alias("r_uf"),
                                              F.col("rede").alias("r_rede"),
-                                             "taxa_evasao_historica", F.lit(True).alias("found")))
+                                             "taxa_evasao_historica", F.lit(True).alias("found")),
+                                upper_bound=rates_bound)
     matched = pairs.join(lookup, (pairs["sigla_uf"] == lookup["r_uf"])
                          & (pairs["rede"] == lookup["r_rede"]), "left")
     reason = (F.when(F.col("sigla_uf").isNull() | F.col("rede").isNull(), F.lit("null_key"))

@@ -29,13 +29,19 @@ SALT_BUCKETS = 64
 BROADCAST_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       upper_bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
-    The count is taken with a ``limit`` so it stops early on a large input;
+    ``upper_bound`` is a known bound on the rows of ``df`` (an aggregate has
+    no more rows than its input, whose count a Parquet footer gives for
+    free); when it is within ``max_rows`` no job runs.  Otherwise the rows
+    are counted with a ``limit`` so the count stops early on a large input;
     above the bound the frame is returned unchanged and Spark picks a
     shuffle join.
     """
+    if upper_bound is not None and upper_bound <= max_rows:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -79,9 +79,14 @@ def join_socioeconomic(quality: DataFrame, socio: DataFrame,
     return joined.select("id_escola", "ideb", "sigla_uf", "rede", "nivel_socioeconomico")
 
 
-def join_regional_rate(schools: DataFrame, rates: DataFrame) -> DataFrame:
-    """Look up the regional rate by state and network; nulls never match."""
-    lookup = broadcast_if_small(rates.select("sigla_uf", "rede", "taxa_evasao_historica"))
+def join_regional_rate(schools: DataFrame, rates: DataFrame,
+                       rates_bound: int | None = None) -> DataFrame:
+    """Look up the regional rate by state and network; nulls never match.
+
+    ``rates_bound`` bounds the lookup's rows (for example the row count of
+    the transition export it is aggregated from)."""
+    lookup = broadcast_if_small(rates.select("sigla_uf", "rede", "taxa_evasao_historica"),
+                                upper_bound=rates_bound)
     return (schools.join(lookup, ["sigla_uf", "rede"], "left")
                    .select("id_escola", "ideb", "sigla_uf", "rede",
                            "nivel_socioeconomico", "taxa_evasao_historica"))
@@ -184,9 +189,10 @@ def joined_schools(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
     quality = quality_index_year(ideb, quality_year)
     socio = socioeconomic_year(inse, socio_year)
     rates = regional_rate_mean(transicao, rate_year)
-    # a Parquet count is answered from file footers, without reading rows
+    # Parquet counts are answered from file footers, without reading rows
     bound = ideb.count()
-    return join_regional_rate(join_socioeconomic(quality, socio, hot_key_rows, bound), rates)
+    return join_regional_rate(join_socioeconomic(quality, socio, hot_key_rows, bound), rates,
+                              rates_bound=transicao.count())
 
 
 def prepare_schools(ideb: DataFrame, inse: DataFrame, transicao: DataFrame, *,
@@ -237,7 +243,8 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
                       .agg(F.avg("taxa").alias("taxa_evasao_historica")))
     joined = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"],
                                  hot_key_rows=hot_key_rows, left_rows_bound=ideb.count())
-    joined = joined.join(broadcast_if_small(rates), ["ano", "sigla_uf", "rede"], "left")
+    joined = joined.join(broadcast_if_small(rates, upper_bound=transicao.count()),
+                         ["ano", "sigla_uf", "rede"], "left")
     if materialize is not None:
         joined = materialize(joined)
     means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),

@@ -200,7 +200,8 @@ def unmatched_schools(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_rate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.unmatched_rate_groups(join_socioeconomic(spark, base_dir),
-                                        regional_rate_mean(spark, base_dir))
+                                        regional_rate_mean(spark, base_dir),
+                                        rates_bound=read_table(spark, base_dir, "transicao_uf").count())
 
 
 def quality_index_by_year_state(spark: SparkSession, base_dir: str) -> DataFrame:
