@@ -27,18 +27,32 @@ from pyspark.sql import functions as F
 from schoolrisk.operators.features import IndicatorEncoder, split_column
 from schoolrisk.plans.preparation import prepared_entry
 from schoolrisk.plans.store import commit, new_run_path, read_marker
-from schoolrisk.schemas import LABEL, PREPARED
+from schoolrisk.schemas import CATEGORICALS, FEATURES, LABEL, PREPARED
 from schoolrisk.session import ensure_checkpoint_dir, workspace
 
 # Part of the model cache key: bump when training would produce a different model.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "logistic",
               "seed": 42, "maxBins": 128, "subsamplingRate": 1.0}
 
 
 def build_classifier(**overrides) -> GBTClassifier:
-    """Boosted trees: 100 trees, depth 3, rate 0.1, log loss, seed 42."""
-    return GBTClassifier(featuresCol="features", labelCol="label", **{**GBT_PARAMS, **overrides})
+    """Boosted trees: 100 trees, depth 3, rate 0.1, log loss, seed 42, row weights."""
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                         **{**GBT_PARAMS, **overrides})
+
+
+def distinct_inputs(df: DataFrame, *extra: str) -> DataFrame:
+    """One row per distinct model input (plus ``extra`` columns) with its row count.
+
+    The inputs live in small domains (an index with one decimal, a level
+    with two, one rate per state and network, a few dozen categories), so a
+    very large table folds into far fewer rows; each keeps its multiplicity
+    as ``weight``, so nothing is lost.  Partial aggregation runs before the
+    shuffle.
+    """
+    keys = [*FEATURES, *CATEGORICALS, *extra]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -50,10 +64,11 @@ def fit(train: DataFrame, levels_from: DataFrame | None = None, **overrides) ->
 
     The indicator levels are learned from ``levels_from`` (the whole
     prepared table, so a level seen only in held-out rows still gets its
-    column) and the trees from ``train``.  The training rows are
-    checkpointed first, cutting their lineage, so the many passes of
-    boosting read materialised rows and a lost executor recomputes from the
-    checkpoint, not from the raw exports.
+    column) and the trees from ``train``, folded to distinct inputs with
+    their counts as weights.  The training rows are checkpointed first,
+    cutting their lineage, so the many passes of boosting read materialised
+    rows and a lost executor recomputes from the checkpoint, not from the
+    raw exports.
     """
     classes = [r[0] for r in train.select(LABEL).distinct().limit(3).collect()]
     present = sorted(c for c in classes if c is not None)
@@ -62,7 +77,8 @@ def fit(train: DataFrame, levels_from: DataFrame | None = None, **overrides) ->
     encoder = IndicatorEncoder(outputCol="features").fit(levels_from if levels_from is not None else train)
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = encoder.transform(with_label(train)).select("features", "label")
+    rows = encoder.transform(with_label(distinct_inputs(train, LABEL))).select(
+        "features", "label", "weight")
     # Boosting parallelises over partitions: spread a table with fewer
     # partitions than cores (a large input already has many more).
     cores = spark.sparkContext.defaultParallelism
@@ -84,16 +100,21 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 def evaluate_split(prepared: DataFrame, model: PipelineModel) -> DataFrame:
     """Row counts of both sets and the test set's precision, recall and F1.
 
-    One scoring pass and one aggregate: the confusion cells are counted
-    over the test rows only.
+    Distinct inputs are scored once each and weighted by their row counts:
+    one scoring pass over folded rows and one aggregate.
     """
-    scored = score(model, prepared.withColumn("split", split_column()))
+    scored = score(model, distinct_inputs(prepared.withColumn("split", split_column()),
+                                          LABEL, "split"))
     is_test = F.col("split") == "test"
-    a, p = F.col(LABEL), F.col("prediction")
-    cells = scored.agg(F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"),
-                       F.count_if(is_test & (a == 1) & (p == 1)).alias("tp"),
-                       F.count_if(is_test & (a == 0) & (p == 1)).alias("fp"),
-                       F.count_if(is_test & (a == 1) & (p == 0)).alias("fn"))
+    a, p, w = F.col(LABEL), F.col("prediction"), F.col("weight")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0.0)).cast("bigint")
+
+    cells = scored.agg(rows_where(~is_test).alias("n_train"), rows_where(is_test).alias("n_test"),
+                       rows_where(is_test & (a == 1) & (p == 1)).alias("tp"),
+                       rows_where(is_test & (a == 0) & (p == 1)).alias("fp"),
+                       rows_where(is_test & (a == 1) & (p == 0)).alias("fn"))
 
     def ratio(num, den):
         return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

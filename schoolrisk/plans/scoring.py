@@ -14,7 +14,7 @@ from schoolrisk.functions.columns import with_risk_labels
 from schoolrisk.operators.features import split_column
 from schoolrisk.operators.scenarios import (DEFAULT_IDEB, DEFAULT_NSE, fill_request_defaults,
                                             latest_scenario_requests, mean_rate, scenario_grid)
-from schoolrisk.plans.model import score
+from schoolrisk.plans.model import distinct_inputs, score
 from schoolrisk.plans.store import new_run_path
 from schoolrisk.schemas import FEATURES, LABEL, PREPARED_COLUMNS
 
@@ -39,15 +39,25 @@ def score_schools(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 
 
 def model_performance_report(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    """Accuracy, confusion counts and probability spread over every prepared row."""
-    scored = score(model, prepared)
+    """Accuracy, confusion counts and probability spread over every prepared row.
+
+    Every distinct input is scored once and weighted by its row count; the
+    median is the exact weighted median (``percentile`` with frequencies).
+    """
+    scored = score(model, distinct_inputs(prepared, LABEL))
     a, p, prob = F.col(LABEL), F.col("prediction"), F.col("probability")
-    n = F.count(F.lit(1))
-    metrics = [("accuracy", F.try_divide(F.count_if(a == p).cast("double"), n.cast("double"))),
-               ("tn", F.count_if((a == 0) & (p == 0))), ("fp", F.count_if((a == 0) & (p == 1))),
-               ("fn", F.count_if((a == 1) & (p == 0))), ("tp", F.count_if((a == 1) & (p == 1))),
-               ("prob_min", F.min(prob)), ("prob_max", F.max(prob)), ("prob_mean", F.avg(prob)),
-               ("prob_median", F.median(prob))]
+    w = F.col("weight")
+    n = F.sum(w)
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0.0))
+
+    metrics = [("accuracy", F.try_divide(rows_where(a == p), n)),
+               ("tn", rows_where((a == 0) & (p == 0))), ("fp", rows_where((a == 0) & (p == 1))),
+               ("fn", rows_where((a == 1) & (p == 0))), ("tp", rows_where((a == 1) & (p == 1))),
+               ("prob_min", F.min(prob)), ("prob_max", F.max(prob)),
+               ("prob_mean", F.try_divide(F.sum(prob * w), n)),
+               ("prob_median", F.percentile(prob, F.lit(0.5), w.cast("long")))]
     cells = [F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in metrics]
     return scored.agg(F.array(*cells).alias("m")).select(F.inline("m"))
 
@@ -112,21 +122,27 @@ def validation_report(model: PipelineModel, prepared: DataFrame,
                       accuracy_floor: float = HOLDOUT_ACCURACY_FLOOR) -> DataFrame:
     """Data, model and sample-scoring checks with observed values and verdicts.
 
-    All checks over the prepared rows come from one scoring pass and one
-    aggregate; the sample-scoring check scores the dashboard's sample row
-    in a separate one-row job.
+    All checks over the prepared rows come from one scoring pass over the
+    distinct inputs (weighted by their row counts) and one aggregate; the
+    sample-scoring check scores the dashboard's sample row in a separate
+    one-row job.
     """
-    scored = score(model, prepared.withColumn("split", split_column()))
+    scored = score(model, distinct_inputs(prepared.withColumn("split", split_column()),
+                                          LABEL, "split"))
     test = F.col("split") == "test"
-    prob = F.col("probability")
+    prob, w = F.col("probability"), F.col("weight")
     feature_nulls = sum((F.col(c).isNull().cast("int") for c in FEATURES), F.lit(0))
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0.0))
+
     row = scored.agg(
-        F.count(F.lit(1)).alias("rows_exist"),
-        F.coalesce(F.sum(feature_nulls), F.lit(0)).alias("features_complete"),
+        F.coalesce(F.sum(w), F.lit(0.0)).alias("rows_exist"),
+        F.coalesce(F.sum(feature_nulls * w), F.lit(0.0)).alias("features_complete"),
         F.count_distinct(LABEL).alias("both_classes"),
-        F.try_divide(F.count_if(test & (F.col(LABEL) == F.col("prediction"))).cast("double"),
-                     F.count_if(test).cast("double")).alias("holdout_accuracy"),
-        F.count_if(prob.isNull() | (prob < 0) | (prob > 1)).alias("probabilities_in_range"),
+        F.try_divide(rows_where(test & (F.col(LABEL) == F.col("prediction"))),
+                     rows_where(test)).alias("holdout_accuracy"),
+        rows_where(prob.isNull() | (prob < 0) | (prob > 1)).alias("probabilities_in_range"),
     )
     sample_rows = dashboard_smoke_prediction(model, prepared).count()
     checks = row.withColumn("sample_scoring", F.lit(min(sample_rows, 1)))

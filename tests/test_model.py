@@ -61,3 +61,14 @@ def test_scenario_scores(spark, sf001):
     smoke = jobs.dashboard_smoke_prediction(spark, sf001).first()
     assert (smoke.ideb, smoke.nivel_socioeconomico, smoke.sigla_uf) == (5.0, 50.0, "SP")
     assert (smoke.probability > 0.5) == (smoke.prediction == 1)
+
+
+def test_weighted_report_equals_per_row_figures(spark, sf001):
+    report = {r.metric: r.value for r in jobs.model_performance_report(spark, sf001).collect()}
+    rows = jobs.score_schools(spark, sf001)
+    per_row = rows.agg(F.median("probability").alias("median"), F.avg("probability").alias("mean"),
+                       F.count_if(F.col("prediction") == F.col("alta_evasao")).alias("correct"),
+                       F.count(F.lit(1)).alias("n")).first()
+    assert report["prob_median"] == pytest.approx(per_row["median"], rel=1e-12)
+    assert report["prob_mean"] == pytest.approx(per_row["mean"], rel=1e-9)
+    assert report["accuracy"] == pytest.approx(per_row["correct"] / per_row["n"], rel=1e-12)
