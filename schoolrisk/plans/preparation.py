@@ -16,7 +16,7 @@ from schoolrisk.operators.prepare import (FIXED_THRESHOLD, QUALITY_YEAR, RATE_YE
                                           SOCIOECONOMIC_YEAR, Prepared, prepare_schools)
 from schoolrisk.plans.store import commit, new_run_path, read_marker
 from schoolrisk.schemas import PREPARED
-from schoolrisk.session import ensure_checkpoint_dir, workspace
+from schoolrisk.session import workspace
 from schoolrisk.sources.tables import input_fingerprint, read_table, table_path
 
 SOURCES = ("ideb_escola", "inse_escola", "transicao_uf")
@@ -24,20 +24,32 @@ SOURCES = ("ideb_escola", "inse_escola", "transicao_uf")
 LAYOUT_VERSION = 2
 
 
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under ``folder`` and read it back.
+
+    This cuts the lineage like a checkpoint, and because the copy is
+    columnar, later passes that need only a few columns read only those.
+    """
+    path = new_run_path(folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_prepared(spark: SparkSession, base_dir: str, *, quality_year: int = QUALITY_YEAR,
                    socio_year: int = SOCIOECONOMIC_YEAR, rate_year: int = RATE_YEAR,
                    fixed_threshold: float = FIXED_THRESHOLD,
                    hot_key_rows: int = HOT_KEY_ROWS) -> Prepared:
-    """Prepare from the exports under ``base_dir``; the joined rows are
-    checkpointed so the two scalar passes and the write reuse them."""
-    ensure_checkpoint_dir(spark)
+    """Prepare from the exports under ``base_dir``; the joined rows are staged
+    as Parquet so the fill-mean pass (three columns), the threshold pass (one
+    column) and the final write reuse them without repeating the joins."""
+    staging = f"{workspace(spark)}/staging/joined"
     return prepare_schools(
         read_table(spark, base_dir, "ideb_escola"),
         read_table(spark, base_dir, "inse_escola"),
         read_table(spark, base_dir, "transicao_uf"),
         quality_year=quality_year, socio_year=socio_year, rate_year=rate_year,
         fixed_threshold=fixed_threshold, hot_key_rows=hot_key_rows,
-        materialize=lambda df: df.checkpoint(eager=True))
+        materialize=lambda df: stage(df, staging))
 
 
 def prepared_entry(spark: SparkSession, base_dir: str, **params) -> dict:
