@@ -15,11 +15,11 @@ from schoolrisk.operators import analytics, audits, features, metrics, profiling
 from schoolrisk.operators import prepare as prep
 from schoolrisk.plans import scoring
 from schoolrisk.plans.model import trained_model
-from schoolrisk.plans.preparation import prepared_stats, prepared_table
+from schoolrisk.plans.preparation import prepared_stats, prepared_table, stage
 from schoolrisk.plans.publish import outputs_dir, publish_table
 from schoolrisk.plans.store import publish
 from schoolrisk.schemas import PREPARED_COLUMNS
-from schoolrisk.session import ensure_checkpoint_dir, workspace
+from schoolrisk.session import workspace
 from schoolrisk.sources.tables import read_table, table_path
 
 
@@ -414,11 +414,11 @@ def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    staging = f"{workspace(spark)}/staging/joined_by_year"
     return prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
                                         read_table(spark, base_dir, "inse_escola"),
                                         read_table(spark, base_dir, "transicao_uf"),
-                                        materialize=lambda df: df.checkpoint(eager=True))
+                                        materialize=lambda df: stage(df, staging))
 
 
 def state_year_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
