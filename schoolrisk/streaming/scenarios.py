@@ -17,6 +17,8 @@ table after folding any remaining copies to their first arrival.
 
 Both sinks write each batch's output once under a commit marker, so a batch
 replayed after a stop adds nothing twice and restarts give the same result.
+At the end of a run the log is compacted into a new published version of
+the results table (``results``, ``hourly``).
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolrisk.operators.scenarios import fill_request_defaults
+from schoolrisk.plans.publish import publish_table
 from schoolrisk.plans.scoring import score_requests
 from schoolrisk.schemas import CENARIOS
 from schoolrisk.streaming.common import file_stream, read_batches, run_available, stream_folder, write_batch
@@ -82,7 +85,8 @@ def stream_score_scenarios(spark: SparkSession, source: str, model: PipelineMode
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
     run_available(requests.writeStream.foreachBatch(ScoreBatch(model, default_rate, root)),
                   f"{root}/checkpoint")
-    return current_scores(spark, root)
+    # compact the log into a new version of the results table
+    return publish_table(spark, current_scores(spark, root), f"{root}/results")
 
 
 def stream_scenario_volume(spark: SparkSession, source: str, root: str | None = None,
@@ -97,7 +101,8 @@ def stream_scenario_volume(spark: SparkSession, source: str, root: str | None =
     run_available(versions.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{root}/versions", batch_id)),
         f"{root}/checkpoint")
-    return hourly_volume(read_batches(spark, f"{root}/versions", VERSION_SCHEMA), lateness)
+    hourly = hourly_volume(read_batches(spark, f"{root}/versions", VERSION_SCHEMA), lateness)
+    return publish_table(spark, hourly, f"{root}/hourly")
 
 
 def hourly_volume(arrivals: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
