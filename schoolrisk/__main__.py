@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m schoolrisk JOB BASE_DIR [--show N] [--output PATH] [--master URL]
-    spark-submit --py-files schoolrisk.zip -m schoolrisk refresh_risk_model /data/exports
+    spark-submit --py-files schoolrisk.zip schoolrisk/__main__.py refresh_risk_model /data/exports
 
 ``JOB`` is any function of ``schoolrisk.plans.jobs`` (``--list`` prints them).
 The result is shown (``--show``) or written as Parquet to a new ``--output``
