@@ -9,16 +9,14 @@ session's workspace (see ``schoolrisk.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from schoolrisk.operators import analytics, audits, features, metrics, profiling, scenarios
 from schoolrisk.operators import prepare as prep
 from schoolrisk.plans import scoring
 from schoolrisk.plans.model import trained_model
-from schoolrisk.plans.preparation import prepared_stats, prepared_table, stage
+from schoolrisk.plans.preparation import by_year_entry, by_year_table, prepared_stats, prepared_table
 from schoolrisk.plans.publish import outputs_dir, publish_table
-from schoolrisk.plans.store import publish
-from schoolrisk.schemas import PREPARED_COLUMNS
+from schoolrisk.plans.store import point, publish
 from schoolrisk.session import workspace
 from schoolrisk.sources.tables import read_table, table_path
 
@@ -360,18 +358,10 @@ def refresh_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_schools_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill every quality year; publishes new versions of the rebuilt years only."""
-    table = _by_year(spark, base_dir)
-    target = f"{outputs_dir(spark)}/prepared_by_year"
-    years = sorted(r[0] for r in read_table(spark, base_dir, "ideb_escola")
-                   .where(F.col("ano").isin(*prep.BACKFILL_YEARS)).select("ano").distinct().collect())
-    # only the rebuilt years get new versions; other years keep theirs
-    run = publish(spark, target, lambda path: table.write.partitionBy("ano").parquet(path),
-                  parts={str(y): f"ano={y}" for y in years})
-    if not years:
-        return table.limit(0)
-    paths = [f"{run}/ano={y}" for y in years]
-    return (spark.read.option("basePath", run).parquet(*paths)
-                 .select(F.col("ano").cast("int").alias("ano"), *PREPARED_COLUMNS))
+    marker = by_year_entry(spark, base_dir)
+    point(spark, f"{outputs_dir(spark)}/prepared_by_year",
+          {str(y): f"{marker['path']}/ano={y}" for y in marker["meta"]["years"]})
+    return by_year_table(spark, base_dir)
 
 
 # --- CSV exports and hand-off ---------------------------------------------------------
@@ -414,11 +404,7 @@ def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    staging = f"{workspace(spark)}/staging/joined_by_year"
-    return prep.prepare_schools_by_year(read_table(spark, base_dir, "ideb_escola"),
-                                        read_table(spark, base_dir, "inse_escola"),
-                                        read_table(spark, base_dir, "transicao_uf"),
-                                        materialize=lambda df: stage(df, staging))
+    return by_year_table(spark, base_dir)
 
 
 def state_year_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,6 +422,3 @@ def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     return prepared_stats(spark, base_dir)
 
 
-__all__ = [name for name, value in list(globals().items())
-           if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
-

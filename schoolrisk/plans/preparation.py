@@ -10,12 +10,15 @@ reused.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from schoolrisk.operators.joins import HOT_KEY_ROWS
-from schoolrisk.operators.prepare import (FIXED_THRESHOLD, QUALITY_YEAR, RATE_YEAR,
-                                          SOCIOECONOMIC_YEAR, Prepared, prepare_schools)
+from schoolrisk.operators.prepare import (BACKFILL_YEARS, FIXED_THRESHOLD, QUALITY_YEAR, RATE_YEAR,
+                                          SOCIOECONOMIC_YEAR, Prepared, prepare_schools,
+                                          prepare_schools_by_year)
 from schoolrisk.plans.store import commit, new_run_path, read_marker
-from schoolrisk.schemas import PREPARED
+from schoolrisk.schemas import PREPARED, PREPARED_COLUMNS
 from schoolrisk.session import workspace
 from schoolrisk.sources.tables import input_fingerprint, read_table, table_path
 
@@ -75,3 +78,40 @@ def prepared_table(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def prepared_stats(spark: SparkSession, base_dir: str, **params) -> dict:
     """Threshold, median flag and fill values recorded with the table."""
     return prepared_entry(spark, base_dir, **params)["meta"]
+
+
+def by_year_entry(spark: SparkSession, base_dir: str,
+                  years: tuple[int, ...] = BACKFILL_YEARS) -> dict:
+    """Build (once) and return the committed per-year table's marker.
+
+    The table is partitioned by ``ano``; the marker records the years it
+    holds (those of ``years`` with at least one quality row).
+    """
+    digest = input_fingerprint(spark, [table_path(base_dir, t) for t in SOURCES],
+                               "by_year", tuple(years), LAYOUT_VERSION)
+    folder = f"{workspace(spark)}/prepared_by_year/{digest}"
+    marker = read_marker(spark, folder)
+    if marker is None:
+        staging = f"{workspace(spark)}/staging/joined_by_year"
+        ideb = read_table(spark, base_dir, "ideb_escola")
+        table = prepare_schools_by_year(ideb, read_table(spark, base_dir, "inse_escola"),
+                                        read_table(spark, base_dir, "transicao_uf"), years=years,
+                                        materialize=lambda df: stage(df, staging))
+        present = sorted(r[0] for r in ideb.where(F.col("ano").isin(*years))
+                         .select("ano").distinct().collect())
+        run = new_run_path(folder)
+        table.write.partitionBy("ano").parquet(run)
+        marker = commit(spark, folder, run, {"years": present})
+    return marker
+
+
+def by_year_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled table of every backfilled year, with ``ano`` first."""
+    marker = by_year_entry(spark, base_dir)
+    years = marker["meta"]["years"]
+    if not years:
+        return spark.createDataFrame([], T.StructType([T.StructField("ano", T.IntegerType()),
+                                                       *PREPARED.fields]))
+    paths = [f"{marker['path']}/ano={y}" for y in years]
+    return (spark.read.option("basePath", marker["path"]).parquet(*paths)
+                 .select(F.col("ano").cast("int").alias("ano"), *PREPARED_COLUMNS))

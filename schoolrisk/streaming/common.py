@@ -17,8 +17,7 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from schoolrisk.plans.store import MARKER_SCHEMA, commit, new_run_path, read_marker
 from schoolrisk.session import workspace
