@@ -48,7 +48,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 def lookup_join(left: DataFrame, lookup: DataFrame, key: str, spread: F.Column,
                 how: str = "left", buckets: int = SALT_BUCKETS,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS, upper_bound: int | None = None) -> DataFrame:
     """Join ``left`` to a one-row-per-key ``lookup`` without a hot task.
 
     A lookup of checked small size is broadcast.  Otherwise the lookup rows

@@ -17,7 +17,7 @@ from schoolrisk.sources.csv_exports import OUTPUT_COLUMNS, classify_lines
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Classify, publish as a new version of ``target`` and return the parsed rows."""
-    classified = classify_lines(lines).withColumn(
+    classified = classify_lines(lines, lines_bound=lines.count()).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined")))
     run = publish(spark, target, lambda path: classified.write.partitionBy("status", "tipo").parquet(path))
     written = spark.read.parquet(run)

@@ -65,11 +65,12 @@ def _unquote(x: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(x)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, lines_bound: int | None = None) -> DataFrame:
     """Every non-empty line with its parse: typed columns and a ``reason``.
 
     Header lines (line 1) are not returned; data lines of a file without a
-    header get reason ``no_header``.
+    header get reason ``no_header``.  ``lines_bound`` (for example the
+    export's footer row count) bounds the number of header lines.
     """
     cleaned = (lines.select("arquivo", "linha", clean_text(F.col("texto")).alias("texto"))
                     .where(F.col("texto") != ""))
@@ -79,7 +80,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = tokenised.where(F.col("linha") == 1).select(
         "arquivo", F.col("fields").alias("header"))
     data = tokenised.where(F.col("linha") != 1)
-    bound = lookup_join(data, headers, "arquivo", spread=F.col("linha"))
+    bound = lookup_join(data, headers, "arquivo", spread=F.col("linha"), upper_bound=lines_bound)
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
