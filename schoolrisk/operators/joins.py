@@ -8,8 +8,9 @@ Two shapes occur in the preparation job:
 
 For the first, the right side is pre-aggregated to distinct (key, values)
 with a multiplicity, hot keys are found with a map-side-combined count, and
-left rows of a hot key are spread over salt buckets while the matching right
-rows are replicated to every bucket.  Each left row still meets each of its
+left rows of a hot key are spread over salt buckets (as many as the key's
+row count needs, about two million rows each) while the matching right rows
+are replicated to every bucket of their key.  Each left row still meets each of its
 right rows exactly once, so the result is the exact join, but no single task
 receives the whole hot key.  For the second, the lookup is broadcast only
 after its row count has been checked.
@@ -24,6 +25,11 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are salted; colder keys join unsalted (still exact).
 MAX_HOT_KEYS = 1_000
+# A hot key is spread over about (its rows / ROWS_PER_BUCKET) salt buckets,
+# at least MIN_SALT_BUCKETS and at most MAX_SALT_BUCKETS.
+ROWS_PER_BUCKET = 2_000_000
+MIN_SALT_BUCKETS = 8
+MAX_SALT_BUCKETS = 4_096
 SALT_BUCKETS = 64
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
@@ -67,8 +73,8 @@ def lookup_join(left: DataFrame, lookup: DataFrame, key: str, spread: F.Column,
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS, source_rows: int | None = None) -> list:
-    """Keys of ``df`` holding at least ``min_rows`` rows (null included).
+             max_keys: int = MAX_HOT_KEYS, source_rows: int | None = None) -> list[tuple]:
+    """(key, rows) of the keys of ``df`` holding at least ``min_rows`` rows (null included).
 
     The count per key is partially aggregated before the shuffle, so only
     one row per key and partition moves; at most ``max_keys`` heaviest keys
@@ -80,11 +86,16 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
         return []
     rows = (df.groupBy(key).count().where(F.col("count") >= min_rows)
               .orderBy(F.desc("count")).limit(max_keys).collect())
-    return [r[key] for r in rows]
+    return [(r[key], r["count"]) for r in rows]
+
+
+def salt_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Salt buckets for a hot key of ``rows`` rows."""
+    return int(min(MAX_SALT_BUCKETS, max(MIN_SALT_BUCKETS, -(-rows // rows_per_bucket))))
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols: list[str],
-                        *, hot_key_rows: int = HOT_KEY_ROWS, salt_buckets: int = SALT_BUCKETS,
+                        *, hot_key_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
                         max_hot_keys: int = MAX_HOT_KEYS,
                         left_rows_bound: int | None = None) -> DataFrame:
     """Left outer join where a null key matches a null key, one row per match.
@@ -101,23 +112,25 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols:
 
     heavy = hot_keys(left, key, hot_key_rows, max_hot_keys, left_rows_bound)
     if heavy:
-        non_null = [k for k in heavy if k is not None]
-        heavy_null = any(k is None for k in heavy)
+        # buckets per hot key, sized by the key's measured row count
         lk, rk = F.col(key), F.col(rkey)
-        left_hot = F.lit(False)
-        right_hot = F.lit(False)
-        if non_null:
-            left_hot = left_hot | F.coalesce(lk.isin(*non_null), F.lit(False))
-            right_hot = right_hot | F.coalesce(rk.isin(*non_null), F.lit(False))
-        if heavy_null:
-            left_hot = left_hot | lk.isNull()
-            right_hot = right_hot | rk.isNull()
+        sized = [(k, salt_buckets(n, rows_per_bucket)) for k, n in heavy]
+        by_key = {k: b for k, b in sized if k is not None}
+        null_buckets = next((b for k, b in sized if k is None), None)
+
+        def buckets_of(c: F.Column) -> F.Column:
+            found = F.lit(None).cast("int")
+            if by_key:
+                table = F.create_map(*[F.lit(x) for k, b in by_key.items() for x in (k, b)])
+                found = F.when(c.isNotNull(), F.element_at(table, c))
+            if null_buckets is not None:
+                found = F.when(c.isNull(), F.lit(null_buckets)).otherwise(found)
+            return F.coalesce(found, F.lit(1)).cast("int")
+
         left_s = left.withColumn(
-            salt, F.when(left_hot, F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets)))
-                   .otherwise(F.lit(0)).cast("int"))
+            salt, F.pmod(F.xxhash64(*left.columns), buckets_of(lk).cast("long")).cast("int"))
         right_s = right_agg.withColumn(
-            salt, F.explode(F.when(right_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                             .otherwise(F.array(F.lit(0)))))
+            salt, F.explode(F.sequence(F.lit(0), buckets_of(rk) - F.lit(1))))
         cond = (left_s[key].eqNullSafe(right_s[rkey])) & (left_s[salt] == right_s[salt])
         joined = left_s.join(right_s, cond, "left").drop(salt)
     else:

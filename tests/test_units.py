@@ -26,7 +26,7 @@ def test_null_safe_left_join_fans_out(spark, hot_key_rows):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id long, tag string")
     right = spark.createDataFrame([(1, 10.0), (1, 10.0), (None, 30.0)], "id long, v double")
     out = null_safe_left_join(left, right, "id", ["v"], hot_key_rows=hot_key_rows,
-                              salt_buckets=4).collect()
+                              rows_per_bucket=1).collect()
     assert len(out) == 6
     assert sorted((r.tag, r.v) for r in out if r.v is None) == [("c", None)]
     assert sum(1 for r in out if r.tag == "d" and r.v == 30.0) == 1
