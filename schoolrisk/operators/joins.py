@@ -30,6 +30,7 @@ MAX_HOT_KEYS = 1_000
 ROWS_PER_BUCKET = 2_000_000
 MIN_SALT_BUCKETS = 8
 MAX_SALT_BUCKETS = 4_096
+# Salt buckets of the lookup join when its lookup is too large to broadcast.
 SALT_BUCKETS = 64
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
