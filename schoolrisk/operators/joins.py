@@ -30,8 +30,6 @@ MAX_HOT_KEYS = 1_000
 ROWS_PER_BUCKET = 2_000_000
 MIN_SALT_BUCKETS = 8
 MAX_SALT_BUCKETS = 4_096
-# Salt buckets of the lookup join when its lookup is too large to broadcast.
-SALT_BUCKETS = 64
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -53,26 +51,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(left: DataFrame, lookup: DataFrame, key: str, spread: F.Column,
-                how: str = "left", buckets: int = SALT_BUCKETS,
-                max_rows: int = BROADCAST_MAX_ROWS, upper_bound: int | None = None) -> DataFrame:
-    """Join ``left`` to a one-row-per-key ``lookup`` without a hot task.
-
-    A lookup of checked small size is broadcast.  Otherwise the lookup rows
-    are replicated to ``buckets`` salt values and each left row takes the
-    salt ``pmod(spread, buckets)`` (``spread`` is any well-spread integer
-    column of the left side), so a key holding a large share of the left
-    rows is split over ``buckets`` tasks instead of one.
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    if small:
-        return left.join(F.broadcast(lookup), key, how)
-    salt = "__salt"
-    left_s = left.withColumn(salt, F.pmod(spread, F.lit(buckets)).cast("int"))
-    lookup_s = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return left_s.join(lookup_s, [key, salt], how).drop(salt)
-
-
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
              max_keys: int = MAX_HOT_KEYS, source_rows: int | None = None) -> list[tuple]:
     """(key, rows) of the keys of ``df`` holding at least ``min_rows`` rows (null included).

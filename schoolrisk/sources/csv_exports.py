@@ -9,10 +9,10 @@ set.  Parsing is done with built-in expressions on the executors:
   quotes (a quoted field may hold commas; a doubled quote is one quote);
   a line the pattern cannot consume entirely has unbalanced quotes;
 * each data line meets its file's header through a join on the file name
-  (broadcast when the header table is provably small, otherwise salted by
-  line number so one very large file does not land in one task), and
-  fields bind to header names by position lookup, so absent columns read
-  as null;
+  (broadcast when the header table is provably small, otherwise a shuffle
+  join in which files with very many lines are salted, so one very large
+  file does not land in one task), and fields bind to header names by
+  position lookup, so absent columns read as null;
 * the tokens empty, NA, NaN, null and N/A are null; integer columns accept
   a ``.0`` suffix, decimal columns need a dot decimal separator.
 
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolrisk.operators.joins import lookup_join
+from schoolrisk.operators.joins import BROADCAST_MAX_ROWS, null_safe_left_join
 
 NULL_TOKENS = ["", "NA", "NaN", "null", "N/A"]
 INTEGER_COLUMNS = {"ano": "int", "id_municipio": "bigint", "id_escola": "bigint"}
@@ -65,7 +65,8 @@ def _unquote(x: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(x)
 
 
-def classify_lines(lines: DataFrame, lines_bound: int | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, lines_bound: int | None = None,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every non-empty line with its parse: typed columns and a ``reason``.
 
     Header lines (line 1) are not returned; data lines of a file without a
@@ -77,10 +78,17 @@ def classify_lines(lines: DataFrame, lines_bound: int | None = None) -> DataFram
     fields, well_formed = split_fields(F.col("texto"))
     tokenised = cleaned.select("arquivo", "linha", fields.alias("fields"),
                                well_formed.alias("well_formed"))
-    headers = tokenised.where(F.col("linha") == 1).select(
-        "arquivo", F.col("fields").alias("header"))
+    # one header per file (the smallest, should a file repeat its line 1)
+    headers = (tokenised.where(F.col("linha") == 1).groupBy("arquivo")
+                        .agg(F.min("fields").alias("header")))
     data = tokenised.where(F.col("linha") != 1)
-    bound = lookup_join(data, headers, "arquivo", spread=F.col("linha"), upper_bound=lines_bound)
+    few = lines_bound is not None and lines_bound <= max_broadcast_rows
+    if few or headers.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        bound = data.join(F.broadcast(headers), "arquivo", "left")
+    else:
+        # too many files to broadcast: a shuffle join in which files with very
+        # many lines are salted over buckets sized by their line counts
+        bound = null_safe_left_join(data, headers, "arquivo", ["header"])
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from schoolrisk.operators.joins import lookup_join
 from schoolrisk.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -31,10 +30,9 @@ def test_preparation_scan_and_lookup(spark, sf0001):
     assert "PushedFilters: [IsNotNull(ano), EqualTo(ano,2021)]" in text
 
 
-def test_salted_lookup_join_equals_plain(spark):
-    left = spark.range(2000).selectExpr("id AS linha", "CAST(id % 3 AS STRING) AS arquivo")
-    lookup = spark.createDataFrame([("0", "a"), ("1", "b")], "arquivo string, header string")
-    plain = lookup_join(left, lookup, "arquivo", spread=left["linha"], max_rows=100)
-    salted = lookup_join(left, lookup, "arquivo", spread=left["linha"], max_rows=0, buckets=7)
-    assert sorted(plain.collect()) == sorted(salted.collect())
-    assert salted.where("header IS NULL").count() == 666
+def test_header_join_without_broadcast_equals_broadcast(spark, sf0001):
+    from schoolrisk.sources.csv_exports import classify_lines
+    lines = spark.read.parquet(f"{sf0001}/exportacao_linhas.parquet")
+    broadcast = classify_lines(lines).collect()
+    shuffled = classify_lines(lines, max_broadcast_rows=0)
+    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, broadcast), key=str)
