@@ -116,7 +116,9 @@ def hourly_volume(arrivals: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
                         .withColumn("late", F.col("first_arrival") > F.col("solicitado_em")
                                     + F.expr(f"INTERVAL {lateness}")))
     on_time = ~F.col("late")
-    return (versions.groupBy(F.date_trunc("hour", "solicitado_em").alias("window_start"))
+    # UTC hour from epoch seconds, whatever the session time zone
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("solicitado_em") / 3600) * 3600)
+    return (versions.groupBy(hour.alias("window_start"))
                     .agg(F.count_if(on_time).alias("requests"),
                          F.count_distinct(F.when(on_time, F.col("cenario_id"))).alias("distinct_ids"),
                          F.count_if(F.col("late")).alias("late")))
