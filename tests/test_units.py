@@ -193,3 +193,20 @@ def test_commit_marker_round_trip(spark, tmp_path):
     assert first["path"] == run and first["meta"]["threshold"] == 20.0
     second = commit(spark, folder, new_run_path(folder), {})
     assert second["path"] == run
+
+
+def test_broadcast_bound_helpers(spark):
+    from schoolrisk.operators.joins import broadcast_if_small, hot_keys
+    df = spark.range(10)
+    hinted = broadcast_if_small(df, max_rows=5, upper_bound=3)   # bound given: no counting
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    plain = broadcast_if_small(df, max_rows=5)                   # 10 rows > 5: left as is
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+    assert hot_keys(df, "id", min_rows=1, source_rows=0) == []   # footer bound below threshold
+
+
+def test_command_line_lists_jobs(capsys):
+    from schoolrisk.__main__ import job_names, main
+    assert "state_risk_ranking" in job_names() and "preparation_record" not in job_names()
+    assert main(["--list"]) == 0
+    assert "prepare_schools" in capsys.readouterr().out.split()
