@@ -61,8 +61,8 @@ def split_fields(line: Column) -> tuple[Column, Column]:
 def _unquote(x: Column) -> Column:
     """A field without its enclosing quotes, doubled quotes read as one."""
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.regexp_replace(F.substring(x, 2, 1 << 30), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(x)
+    inner = x.substr(F.lit(2), F.length(x) - F.lit(2))
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
 
 def classify_lines(lines: DataFrame, lines_bound: int | None = None,
@@ -73,6 +73,11 @@ def classify_lines(lines: DataFrame, lines_bound: int | None = None,
     header get reason ``no_header``.  ``lines_bound`` (for example the
     export's footer row count) bounds the number of header lines.
     """
+    # Parsing is per-line CPU work: spread an input that arrives in fewer
+    # partitions than cores (a large export already has many more).
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     cleaned = (lines.select("arquivo", "linha", clean_text(F.col("texto")).alias("texto"))
                     .where(F.col("texto") != ""))
     fields, well_formed = split_fields(F.col("texto"))
