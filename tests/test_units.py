@@ -210,3 +210,29 @@ def test_command_line_lists_jobs(capsys):
     assert "state_risk_ranking" in job_names() and "preparation_record" not in job_names()
     assert main(["--list"]) == 0
     assert "prepare_schools" in capsys.readouterr().out.split()
+
+
+def test_backfill_year_without_rates_keeps_rows_with_label_zero(spark):
+    from schoolrisk.schemas import IDEB_ESCOLA, INSE_ESCOLA, TRANSICAO_UF
+    # made-up exports for the test: two quality years, rates only for 2019
+    def row(schema, **values):
+        return tuple(values.get(f.name) for f in schema.fields)
+    ideb = spark.createDataFrame(
+        [row(IDEB_ESCOLA, ano=y, sigla_uf="SP", id_escola=i, rede="estadual", ensino="medio",
+             anos_escolares="todos (1-4)", ideb=5.0) for y in (2019, 2021) for i in (1, 2, 3)],
+        IDEB_ESCOLA)
+    inse = spark.createDataFrame([row(INSE_ESCOLA, ano=2015, id_escola=1, valor_inse=50.0,
+                                      id_municipio=1, tipo_localizacao="Urbana")], INSE_ESCOLA)
+    trans = spark.createDataFrame(
+        [row(TRANSICAO_UF, ano=2019, sigla_uf="SP", localizacao="total", rede="estadual",
+             taxa_evasao_em=v) for v in (4.0, 8.0)]
+        + [row(TRANSICAO_UF, ano=2021, sigla_uf="SP", localizacao="total", rede="estadual")],
+        TRANSICAO_UF)
+    out = prep.prepare_schools_by_year(ideb, inse, trans, years=(2019, 2021)).collect()
+    by_year = {}
+    for r in out:
+        by_year.setdefault(r.ano, []).append(r)
+    assert len(by_year[2019]) == 3 and len(by_year[2021]) == 3
+    assert all(r.alta_evasao == 0 and r.taxa_evasao_historica is None for r in by_year[2021])
+    assert all(r.taxa_evasao_historica == 6.0 for r in by_year[2019])
+    assert all(r.nivel_socioeconomico == 50.0 for r in out)
