@@ -236,3 +236,18 @@ def test_backfill_year_without_rates_keeps_rows_with_label_zero(spark):
     assert all(r.alta_evasao == 0 and r.taxa_evasao_historica is None for r in by_year[2021])
     assert all(r.taxa_evasao_historica == 6.0 for r in by_year[2019])
     assert all(r.nivel_socioeconomico == 50.0 for r in out)
+
+
+def test_unmatched_rate_group_reasons(spark):
+    from schoolrisk.operators import audits
+    # made-up joined rows and rate groups for the test
+    joined = spark.createDataFrame(
+        [(1, "SP", "pública"), (2, "SP", "privada"), (3, None, "pública"), (4, "AP", "pública"),
+         (5, "RR", "pública"), (6, "RR", "pública")],
+        "id_escola long, sigla_uf string, rede string")
+    rates = spark.createDataFrame([("SP", "pública", 5.0), ("SP", "privada", 2.0), ("RR", "pública", None)],
+                                  "sigla_uf string, rede string, taxa_evasao_historica double")
+    got = {(r.sigla_uf, r.rede): (r.n_rows, r.reason)
+           for r in audits.unmatched_rate_groups(joined, rates).collect()}
+    assert got == {(None, "pública"): (1, "null_key"), ("AP", "pública"): (1, "no_group"),
+                   ("RR", "pública"): (2, "no_value")}
