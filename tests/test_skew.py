@@ -31,3 +31,11 @@ def test_bucket_count_follows_key_size(spark, sf0001):
     many = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"],
                                hot_key_rows=5, rows_per_bucket=2)
     assert_same_rows(many.collect(), plain.collect())
+
+
+def test_fanout_law(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from schoolrisk.plans import jobs
+    total = jobs.join_fanout_by_school(spark, sf0001).agg(F.sum("joined_rows")).first()[0]
+    assert total == jobs.join_socioeconomic(spark, sf0001).count()
