@@ -45,3 +45,17 @@ def test_split_share_of_codes(spark, sf001):
     n = per_code.count()
     assert n >= 1000
     assert abs(per_code.where(F.col("split") == "test").count() / n - 0.3) <= 0.03
+
+
+def test_approx_describe_within_rank_error(spark, sf001):
+    exact = {r.column_name: r for r in jobs.describe_numeric(spark, sf001).collect()}
+    prepared = jobs.prepare_schools(spark, sf001)
+    for row in jobs.approx_describe_numeric(spark, sf001).collect():
+        e = exact[row.column_name]
+        assert (row["count"], row.min, row.max) == (e["count"], e.min, e.max)
+        assert abs(row.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
+        xs = sorted(r[0] for r in prepared.select(row.column_name).collect() if r[0] is not None)
+        n = len(xs)
+        for p, q in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == q]
+            assert ranks and any(abs(k - p * n) <= 0.01 * n + 1 for k in ranks)
