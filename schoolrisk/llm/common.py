@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from schoolrisk.session import ensure_checkpoint_dir
 from schoolrisk.sources.tables import table_path
@@ -36,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-                schema: str) -> DataFrame:
+                schema: StructType | str) -> DataFrame:
     """Apply ``function`` to small Arrow slices of every partition.
 
     Python workers on the driver's machine find this package where the driver

@@ -1 +1,256 @@
-"""Similarity join of documents on word shingles."""
+"""Similarity join of documents on word shingles, and the groups it forms.
+
+Two documents are linked when the Jaccard similarity of their sets of
+five-word shingles is at least 0.75. The join is exact:
+
+1. Equal sets are one group from the start.
+2. Linked sets must share one of the first shingles of each in any common
+   order, so each set is posted under about a quarter of its shingles. Known
+   frequent shingles come last in the order, which keeps shared passages from
+   bringing unrelated documents together. Sets posted under one shingle form a
+   cell; cells with the same members are looked at once.
+3. Each set is compared with one other of its cells. That already joins most
+   near copies, however many there are, without forming all pairs.
+4. Cells that still hold different groups are divided into tiles of similar
+   size. Sets of different groups meet there if their bitmaps allow it: a
+   bitmap holds the parity of the shingles hashed to each bit, so the number of
+   different bits bounds the overlap from above.
+5. Every pair that remains is decided by intersecting the sorted shingles.
+
+Words are runs of characters other than ASCII white space, with A-Z in lower
+case. A text of one to four words is a single shingle. Null texts and texts
+without words have no shingles and are linked with nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import lru_cache, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import Window
+from xxhash import xxh3_64_intdigest
+
+from schoolrisk.llm.common import map_batches, stored
+
+WIDTH = 5
+BITMAP_WORDS = 16
+#: Documents from which frequent shingles are learned, and how many of them must share one.
+#: This affects only how fast the join is, never its result.
+FREQUENCY_SAMPLE, FREQUENT = 8_000, 8
+#: Up to so many ids are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+CACHE_WORDS = 500_000
+
+
+class WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        value = xxh3_64_intdigest(word)
+        if len(self) < CACHE_WORDS:
+            self[word] = value
+        return value
+
+
+@lru_cache(maxsize=1)
+def _hashes() -> WordHashes:
+    return WordHashes()
+
+
+def shingles(text: bytes | None) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the five-word shingles of a UTF-8 text."""
+    words = text.lower().split() if text else []
+    if not words:
+        return np.empty(0, np.uint64)
+    hashed = np.fromiter(map(_hashes().__getitem__, words), np.uint64, len(words))
+    width = min(WIDTH, len(words))
+    windows = np.full(len(words) - width + 1, width, np.uint64)
+    for k in range(width):
+        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashed[k:k + len(windows)]
+    windows = (windows ^ (windows >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.unique(windows ^ (windows >> np.uint64(32)))
+
+
+def bitmap(found: np.ndarray) -> list[int]:
+    """Parity of the number of shingles that fall on each bit."""
+    bits = np.bincount((found % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
+    return batch["text"].cast(pa.binary()).to_pylist()
+
+
+def describe(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles, a 128-bit signature of the set, and its bitmap."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for text in _texts(batch):
+            found = shingles(text)
+            data = found.tobytes()
+            rows.append((len(found), xxh3_64_intdigest(data, 1) - (1 << 63), xxh3_64_intdigest(data, 2) - (1 << 63), bitmap(found)))
+        n, a, b, bits = zip(*rows)
+        return pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()), "signature": pa.array(a, pa.int64()),
+                                "signature2": pa.array(b, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64()))})
+
+    return map_batches(docs.select("doc_id", "text"), run,
+                       "doc_id bigint, n_shingles bigint, signature bigint, signature2 bigint, bits array<bigint>")
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """Sorted shingles that many documents of a bounded sample share."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [shingles(t) for t in _texts(batch)]
+        return pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64), pa.int64())})
+
+    share = FREQUENCY_SAMPLE / max(1, docs.count())
+    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    counts = map_batches(sample, run, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    return np.sort(counts.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Each set under its first shingles: columns shingle, doc_id. Copies within a task are posted once."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def first(found: np.ndarray) -> np.ndarray:
+        length = len(found) - (3 * len(found) + 3) // 4 + 1
+        common = shared.value
+        if len(common):
+            late = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+            return np.concatenate([found[~late], found[late]])[:length]
+        return found[:length]
+
+    def run(batch: pa.RecordBatch, seen: set[int]) -> pa.RecordBatch | None:
+        ids, rows = [], []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), _texts(batch)):
+            found = shingles(text)
+            if len(found) and (key := hash(found.tobytes())) not in seen:
+                seen.add(key)
+                rows.append(first(found))
+                ids.append(np.full(len(rows[-1]), doc_id))
+        return rows and pa.record_batch({"shingle": pa.array(np.concatenate(rows).view(np.int64)), "doc_id": pa.array(np.concatenate(ids))}) or None
+
+    def task(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                if (out := run(batch.slice(start, 256), seen)) is not None:
+                    yield out
+
+    return docs.select("doc_id", "text").mapInArrow(task, "shingle bigint, doc_id bigint")
+
+
+def cells(posted: DataFrame) -> DataFrame:
+    """Distinct groups of sets that share a posted shingle: columns cell, cell2, doc_id."""
+    same = Window.partitionBy("shingle")
+    return (posted.repartition("shingle")
+            .withColumn("members", F.count(F.lit(1)).over(same))
+            .withColumn("cell", F.bit_xor(F.xxhash64("doc_id")).over(same))
+            .withColumn("cell2", F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(same))
+            .where("members > 1").select("cell", "cell2", "doc_id").distinct())
+
+
+def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (columns a, b) whose sets are similar enough."""
+    pairs = stored(pairs, "candidate-pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": batch["doc_id"], "found": pa.array([shingles(t).tobytes() for t in _texts(batch)], pa.binary())})
+
+    def decide(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keep = []
+        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            keep.append(7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)))
+        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sets = stored(map_batches(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), run, "doc_id bigint, found binary"), "shingle-sets")
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y")), "b"))
+    return map_batches(both.select("a", "b", "x", "y"), decide, "a bigint, b bigint")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Smallest id that each linked id reaches: columns id, component, without ids that reach none smaller.
+
+    Every id joins its smallest neighbour, chains are shortened by doubling,
+    and the links between what remains are taken up again until there is none.
+    """
+    links = stored(links.where("a <> b"), "links")
+    labels = None
+    while not links.isEmpty():
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parents = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).where("component < id"), "parents")
+        while True:
+            up = parents.select(F.col("id").alias("component"), F.col("component").alias("next"))
+            jumped = stored(parents.join(up, "component", "left").select("id", F.coalesce("next", "component").alias("component"),
+                                                                         F.col("next").isNotNull().alias("moved")), "parents")
+            parents = jumped.select("id", "component")
+            if jumped.where("moved").isEmpty():
+                break
+        labels = parents if labels is None else stored(relabelled(labels, parents, "component").union(parents), "labels")
+        links = stored(relabelled(relabelled(links, parents, "a"), parents, "b").where("a <> b").distinct(), "links")
+    return labels if labels is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the ids in ``column`` replaced by their components."""
+    found = labels.select(F.col("id").alias(column), F.col("component").alias("_component"))
+    return (rows.join(found, column, "left")
+            .select(*[F.coalesce("_component", column).alias(c) if c == column else F.col(c) for c in rows.columns]))
+
+
+def similar_bits(x: Column, y: Column) -> Column:
+    """Whether the bitmaps leave room for the overlap that a link needs."""
+    different = reduce(lambda a, b: a + b, [F.bit_count(x["bits"][i].bitwiseXOR(y["bits"][i])) for i in range(BITMAP_WORDS)])
+    return 7 * different <= x["n_shingles"] + y["n_shingles"]
+
+
+def remaining_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of sets that share a cell but no group yet, as far as size and bitmap allow."""
+    grouped = relabelled(members.withColumn("group", F.col("doc_id")), labels, "group")
+    mixed = grouped.groupBy("cell", "cell2").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rows = stored(grouped.join(mixed.select("cell", "cell2"), ["cell", "cell2"]).join(sets, "doc_id")
+                  .withColumn("band", F.floor(F.log("n_shingles") / math.log(4 / 3) + 1e-9)), "tiles")
+    row = F.struct("doc_id", "group", "n_shingles", "bits")
+    left = rows.select("cell", "cell2", "band", row.alias("x"))
+    right = rows.select("cell", "cell2", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), row.alias("y"))
+    x, y = F.col("x"), F.col("y")
+    smaller = F.struct(y["n_shingles"], y["doc_id"]) < F.struct(x["n_shingles"], x["doc_id"])
+    return (left.join(right, (left["cell"] == right["cell"]) & (left["cell2"] == right["cell2"]) & (left["band"] == right["band"])
+                      & smaller & (x["group"] != y["group"]) & (4 * y["n_shingles"] >= 3 * x["n_shingles"]) & similar_bits(x, y))
+            .select(F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b")).distinct())
+
+
+def find_groups(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+    described = stored(describe(docs), "shingle-signatures")
+    filled = described.where("n_shingles > 0")
+    same = filled.groupBy("signature", "signature2").agg(F.min("doc_id").alias("set_id"))
+    sets = filled.select("doc_id", "n_shingles", "bits")
+    owner = stored(filled.select("doc_id", "signature", "signature2").join(same, ["signature", "signature2"]).select("doc_id", "set_id"), "set-owners")
+
+    posted = cells(postings(docs, frequent_shingles(docs)))
+    members = stored(posted.join(owner, "doc_id").select("cell", "cell2", F.col("set_id").alias("doc_id")).distinct(), "cells")
+    centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"))
+    first = (members.join(centres, ["cell", "cell2"]).where("a < doc_id")
+             .groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b"))
+    links = stored(verified(docs, first), "first-links")
+    labels = components(links)
+    more = stored(verified(docs, remaining_pairs(members, sets, labels)), "more-links")
+    labels = components(links.union(more))
+    return (relabelled(described.select("doc_id", "n_shingles").join(owner, "doc_id", "left")
+                       .withColumn("component_id", F.coalesce("set_id", "doc_id")), labels, "component_id")
+            .select("doc_id", "n_shingles", "component_id"))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents with one of each group, that with the smallest doc_id; all columns kept."""
+    dropped = find_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

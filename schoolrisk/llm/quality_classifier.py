@@ -129,3 +129,12 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
         return pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(model.score(rows), pa.float64())})
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, score double")
+
+
+def keep(docs: DataFrame, model: Classifier, least: float) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns, judged where they lie."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = np.array([describe(t) for t in batch["text"].cast(pa.binary()).to_pylist()])
+        return batch.filter(pa.array(model.score(rows) >= least))
+
+    return map_batches(docs, run, docs.schema)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolrisk.llm import (bpe, exact_dedup, language, mixing, personal_data, quality_classifier, quality_rules,
-                            toxicity)
+from schoolrisk.llm import (bpe, exact_dedup, language, mixing, near_dedup, personal_data, quality_classifier,
+                            quality_rules, toxicity)
 from schoolrisk.llm.common import fold, read
 
 #: Documents that score at least this are good enough to train on.
@@ -111,4 +111,4 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
-    raise NotImplementedError("the similarity join is not written yet")
+    return near_dedup.find_groups(read(spark, base_dir, "documents"))
