@@ -25,52 +25,69 @@ without words have no shingles and are linked with nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from xxhash import xxh3_64_intdigest
 
 from schoolrisk.llm.common import map_batches, stored
 
 WIDTH = 5
 BITMAP_WORDS = 16
+WIDE_BITS = 4096
 #: Documents from which frequent shingles are learned, and how many of them must share one.
 #: This affects only how fast the join is, never its result.
 FREQUENCY_SAMPLE, FREQUENT = 8_000, 8
 #: Up to so many ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-CACHE_WORDS = 500_000
 
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = xxh3_64_intdigest(word)
-        if len(self) < CACHE_WORDS:
-            self[word] = value
-        return value
+RANDOM = np.random.default_rng(2024)
+BYTE_VALUES = RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[list(b" \t\n\v\f\r")] = True
+BASE = 0x9E3779B97F4A7C15
 
 
 @lru_cache(maxsize=1)
-def _hashes() -> WordHashes:
-    return WordHashes()
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse modulo 2**64."""
+    up, down = np.full(size, BASE, np.uint64), np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit polynomial hash of each word, all words at once by running sums."""
+    data = np.frombuffer(text.lower(), np.uint8)
+    edges = np.diff(np.concatenate([[True], IS_SPACE[data], [True]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    up, down = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[:len(data)])])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the five-word shingles of a UTF-8 text."""
-    words = text.lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(_hashes().__getitem__, words), np.uint64, len(words))
+    words = word_hashes(text) if text else np.empty(0, np.uint64)
+    if not len(words):
+        return words
     width = min(WIDTH, len(words))
     windows = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
-        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashed[k:k + len(windows)]
-    windows = (windows ^ (windows >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.unique(windows ^ (windows >> np.uint64(32)))
+        windows = windows * np.uint64(BASE) + words[k:k + len(windows)]
+    windows = np.sort(mixed(windows))
+    return windows[np.append(True, windows[1:] != windows[:-1])]
 
 
 def bitmap(found: np.ndarray) -> list[int]:
@@ -153,29 +170,49 @@ def cells(posted: DataFrame) -> DataFrame:
             .where("members > 1").select("cell", "cell2", "doc_id").distinct())
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (columns a, b) whose sets are similar enough."""
+def sketch(found: np.ndarray) -> bytes:
+    """Size of a set and its wide bitmap."""
+    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) % WIDE_BITS, minlength=WIDE_BITS) & 1
+    return len(found).to_bytes(8, "little") + np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def may_link(x: bytes, y: bytes) -> bool:
+    """Whether two sketches leave room for the overlap that a link needs."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    return 7 * int(np.bitwise_count(x[1:] ^ y[1:]).sum()) <= int(x[0]) + int(y[0])
+
+
+def linked(x: bytes, y: bytes) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of at least 0.75."""
+    both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+    return 7 * int((both[1:] == both[:-1]).sum()) >= 3 * len(both)
+
+
+def decided(docs: DataFrame, pairs: DataFrame, encode: Callable[[np.ndarray], bytes], test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs (columns a, b) that pass ``test`` on what ``encode`` makes of their shingles."""
     pairs = stored(pairs, "candidate-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": batch["doc_id"], "found": pa.array([shingles(t).tobytes() for t in _texts(batch)], pa.binary())})
+        return pa.record_batch({"doc_id": batch["doc_id"], "code": pa.array([encode(shingles(t)) for t in _texts(batch)], pa.binary())})
 
     def decide(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keep = []
-        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            keep.append(7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)))
+        keep = [test(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(map_batches(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), run, "doc_id bigint, found binary"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y")), "b"))
+    codes = stored(map_batches(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), run, "doc_id bigint, code binary"), "shingle-codes")
+    both = (pairs.join(codes.select(F.col("doc_id").alias("a"), F.col("code").alias("x")), "a")
+            .join(codes.select(F.col("doc_id").alias("b"), F.col("code").alias("y")), "b"))
     return map_batches(both.select("a", "b", "x", "y"), decide, "a bigint, b bigint")
 
 
+def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar enough: wide bitmaps first, then the sets themselves."""
+    return decided(docs, decided(docs, pairs, sketch, may_link), np.ndarray.tobytes, linked)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches: columns id, component, without ids that reach none smaller.
 
@@ -239,8 +276,11 @@ def find_groups(docs: DataFrame) -> DataFrame:
     posted = cells(postings(docs, frequent_shingles(docs)))
     members = stored(posted.join(owner, "doc_id").select("cell", "cell2", F.col("set_id").alias("doc_id")).distinct(), "cells")
     centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"))
-    first = (members.join(centres, ["cell", "cell2"]).where("a < doc_id")
-             .groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b"))
+    stars = members.join(centres, ["cell", "cell2"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    row = F.struct("n_shingles", "bits")
+    stars = (stars.join(sets.select(F.col("doc_id").alias("a"), row.alias("x")), "a")
+             .join(sets.select(F.col("doc_id").alias("b"), row.alias("y")), "b").where(similar_bits(F.col("x"), F.col("y"))))
+    first = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(verified(docs, first), "first-links")
     labels = components(links)
     more = stored(verified(docs, remaining_pairs(members, sets, labels)), "more-links")
