@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolrisk.llm import (bpe, exact_dedup, language, mixing, near_dedup, personal_data, quality_classifier,
-                            quality_rules, toxicity)
+from schoolrisk.llm import (bpe, exact_dedup, language, mixing, near_dedup, page_text, personal_data,
+                            quality_classifier, quality_rules, toxicity)
 from schoolrisk.llm.common import fold, read
 
 #: Documents that score at least this are good enough to train on.
@@ -106,7 +106,8 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
-    raise NotImplementedError("page extraction is not written yet")
+    found = page_text.extract(read(spark, base_dir, "pages"), page_text.train(page_text.sample_pages()))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
