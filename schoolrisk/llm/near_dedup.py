@@ -39,9 +39,9 @@ from schoolrisk.llm.common import map_batches, stored
 WIDTH = 5
 BITMAP_WORDS = 16
 WIDE_BITS = 4096
-#: Documents from which frequent shingles are learned, and how many of them must share one.
-#: This affects only how fast the join is, never its result.
-FREQUENCY_SAMPLE, FREQUENT = 8_000, 8
+#: One document in so many tells which shingles are frequent; so many of these must share one; and so many
+#: of the most frequent are remembered. This affects only how fast the join is, never its result.
+SAMPLE_EVERY, FREQUENT, MOST_FREQUENT = 10, 4, 2_000_000
 #: Up to so many ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -117,14 +117,14 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted shingles that many documents of a bounded sample share."""
+    """Sorted shingles that many documents share, judged by a fixed share of all documents."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t) for t in _texts(batch)]
         return pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64), pa.int64())})
 
-    share = FREQUENCY_SAMPLE / max(1, docs.count())
-    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    counts = map_batches(sample, run, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
+    counts = (map_batches(sample, run, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+              .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT))
     return np.sort(counts.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
