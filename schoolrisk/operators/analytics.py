@@ -114,7 +114,8 @@ def correlation_matrix(prepared: DataFrame, columns: list[str] | None = None) ->
     cells = []
     for a in cols:
         for b in cols:
-            r = pearson(F.col(a).cast("double"), F.col(b).cast("double"))
+            first, second = sorted((a, b))  # one formula for both orders, so r(a, b) equals r(b, a)
+            r = pearson(F.col(first).cast("double"), F.col(second).cast("double"))
             if a == b:
                 r = F.when(r.isNotNull(), F.lit(1.0))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),

@@ -23,13 +23,10 @@ from pyspark.sql import functions as F
 
 # Rows per key above which a key is treated as hot and salted.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted; colder keys join unsalted (still exact).
-MAX_HOT_KEYS = 1_000
 # A hot key is spread over about (its rows / ROWS_PER_BUCKET) salt buckets,
-# at least MIN_SALT_BUCKETS and at most MAX_SALT_BUCKETS.
+# at least MIN_SALT_BUCKETS.
 ROWS_PER_BUCKET = 2_000_000
 MIN_SALT_BUCKETS = 8
-MAX_SALT_BUCKETS = 4_096
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -52,30 +49,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS, source_rows: int | None = None) -> list[tuple]:
+             source_rows: int | None = None) -> list[tuple]:
     """(key, rows) of the keys of ``df`` holding at least ``min_rows`` rows (null included).
 
     The count per key is partially aggregated before the shuffle, so only
-    one row per key and partition moves; at most ``max_keys`` heaviest keys
-    return to the driver.  When ``source_rows`` (an upper bound on the rows
+    one row per key and partition moves; there are at most
+    ``rows / min_rows`` hot keys, which return to the driver.  When ``source_rows`` (an upper bound on the rows
     of ``df``, such as the row count in a Parquet footer) is below
     ``min_rows``, no key can be hot and the scan is skipped.
     """
     if source_rows is not None and source_rows < min_rows:
         return []
-    rows = (df.groupBy(key).count().where(F.col("count") >= min_rows)
-              .orderBy(F.desc("count")).limit(max_keys).collect())
+    rows = (df.groupBy(key).count().where(F.col("count") >= min_rows).collect())
     return [(r[key], r["count"]) for r in rows]
 
 
 def salt_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Salt buckets for a hot key of ``rows`` rows."""
-    return int(min(MAX_SALT_BUCKETS, max(MIN_SALT_BUCKETS, -(-rows // rows_per_bucket))))
+    return int(max(MIN_SALT_BUCKETS, -(-rows // rows_per_bucket)))
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols: list[str],
                         *, hot_key_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
-                        max_hot_keys: int = MAX_HOT_KEYS,
                         left_rows_bound: int | None = None) -> DataFrame:
     """Left outer join where a null key matches a null key, one row per match.
 
@@ -89,7 +84,7 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols:
     right_agg = (right.select(F.col(key).alias(rkey), *right_cols)
                       .groupBy(rkey, *right_cols).agg(F.count(F.lit(1)).alias(mult)))
 
-    heavy = hot_keys(left, key, hot_key_rows, max_hot_keys, left_rows_bound)
+    heavy = hot_keys(left, key, hot_key_rows, left_rows_bound)
     if heavy:
         # buckets per hot key, sized by the key's measured row count
         lk, rk = F.col(key), F.col(rkey)
@@ -106,8 +101,9 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_cols:
                 found = F.when(c.isNull(), F.lit(null_buckets)).otherwise(found)
             return F.coalesce(found, F.lit(1)).cast("int")
 
+        # Salt by the row's place in the scan: equal rows, too, spread evenly.
         left_s = left.withColumn(
-            salt, F.pmod(F.xxhash64(*left.columns), buckets_of(lk).cast("long")).cast("int"))
+            salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), buckets_of(lk).cast("long")).cast("int"))
         right_s = right_agg.withColumn(
             salt, F.explode(F.sequence(F.lit(0), buckets_of(rk) - F.lit(1))))
         cond = (left_s[key].eqNullSafe(right_s[rkey])) & (left_s[salt] == right_s[salt])

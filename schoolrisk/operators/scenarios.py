@@ -86,3 +86,37 @@ def scenario_grid(prepared: DataFrame, levels: dict[str, list[str]] | None = Non
                  .withColumn("nivel_socioeconomico", F.col("level").cast("double"))
                  .withColumn("ideb", F.col("k").cast("double") / F.lit(IDEB_DIVISOR)))
     return grid.select("ideb", "nivel_socioeconomico", "sigla_uf", "rede", "taxa_evasao_historica")
+
+
+def scoring_latency(cenarios: DataFrame, pontuacoes: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: request versions and the delay until each was first scored, in seconds."""
+    version = ["cenario_id", "solicitado_em"]
+    arrived = cenarios.groupBy(*version).agg(F.min("recebido_em").alias("arrived"))
+    scored = pontuacoes.groupBy(*version).agg(F.min("pontuado_em").alias("scored"))
+    delay = (F.unix_micros("scored") - F.unix_micros("arrived")) / 1e6
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("arrived") / 3.6e9) * 3600)
+    return (arrived.join(scored, version, "left").withColumn("delay", delay)
+            .groupBy(hour.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("delay").isNull()).alias("unscored"),
+                 F.avg("delay").alias("mean_s"), F.percentile("delay", F.lit(0.5)).alias("median_s"),
+                 F.percentile("delay", F.lit(0.95)).alias("p95_s"), F.max("delay").alias("max_s")))
+
+
+def unsupported_requests(latest: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Current request versions that the simulator's controls don't allow, with what is wrong."""
+    def unknown(column: str) -> DataFrame:
+        known = prepared.select(F.col(column).alias("_known")).where("_known is not null").distinct()
+        asked = latest.select(column).where(F.col(column).isNotNull()).distinct()
+        return asked.join(known, asked[column] == known["_known"], "left_anti").withColumn(f"_bad_{column}", F.lit(True))
+
+    def outside(column: str, low: float, high: float) -> F.Column:
+        value = F.nanvl(F.col(column), F.lit(None))
+        return F.coalesce(~value.between(low, high), F.lit(False))
+
+    flags = {"bad_state": F.coalesce("_bad_sigla_uf", F.lit(False)), "bad_network": F.coalesce("_bad_rede", F.lit(False)),
+             "bad_ideb": outside("ideb", 0, 10), "bad_level": outside("nivel_socioeconomico", 30, 80)}
+    return (latest.join(unknown("sigla_uf"), "sigla_uf", "left").join(unknown("rede"), "rede", "left")
+            .select("cenario_id", "sigla_uf", "rede", F.nanvl("ideb", F.lit(None)).alias("ideb"),
+                    F.nanvl("nivel_socioeconomico", F.lit(None)).alias("nivel_socioeconomico"),
+                    *[flag.alias(name) for name, flag in flags.items()])
+            .where("bad_state or bad_network or bad_ideb or bad_level"))

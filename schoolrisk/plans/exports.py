@@ -20,7 +20,7 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, target: str) -> DataFr
     classified = classify_lines(lines, lines_bound=lines.count()).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined")))
     run = publish(spark, target, lambda path: classified.write.partitionBy("status", "tipo").parquet(path))
-    written = spark.read.parquet(run)
+    written = spark.read.schema(classified.schema).parquet(run)
     return written.where(F.col("status") == "parsed").select(*OUTPUT_COLUMNS)
 
 

@@ -271,6 +271,17 @@ def scenario_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.scenario_grid(_prepared(spark, base_dir))
 
 
+def request_scoring_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long requests wait for their score, per hour of arrival."""
+    log = spark.read.parquet(table_path(base_dir, "pontuacoes"))
+    return scenarios.scoring_latency(read_table(spark, base_dir, "cenarios"), log)
+
+
+def unsupported_scenario_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests with states, networks or values that the simulator does not offer."""
+    return scenarios.unsupported_requests(latest_scenario_requests(spark, base_dir), _prepared(spark, base_dir))
+
+
 # --- model jobs --------------------------------------------------------------------
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,12 +79,8 @@ def fit(train: DataFrame, levels_from: DataFrame | None = None, **overrides) ->
     ensure_checkpoint_dir(spark)
     rows = encoder.transform(with_label(distinct_inputs(train, LABEL))).select(
         "features", "label", "weight")
-    # Boosting parallelises over partitions: spread a table with fewer
-    # partitions than cores (a large input already has many more).
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    rows = rows.checkpoint(eager=True)
+    # Boosting parallelises over partitions: deal the distinct inputs to all cores.
+    rows = rows.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
     trees = build_classifier(**overrides).fit(rows)
     return PipelineModel(stages=[encoder, trees])
 

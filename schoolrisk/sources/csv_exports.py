@@ -37,7 +37,9 @@ OUTPUT_COLUMNS = ["arquivo", "linha", "tipo", "ano", "sigla_uf", "id_municipio",
                   "valor_inse", "no_entidade"]
 
 # One field followed by its terminating comma (a comma is appended to each line).
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+# Quotes are special only at the start of a field; possessive repeats keep very
+# long fields from exhausting the regex engine's stack.
+_FIELD = r'("(?:[^"]|"")*+"|(?!")[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -104,7 +106,9 @@ def classify_lines(lines: DataFrame, lines_bound: int | None = None,
     bad_number = F.lit(None).cast("string")
     for name in reversed([*INTEGER_COLUMNS, *DECIMAL_COLUMNS]):
         pattern = _INTEGER if name in INTEGER_COLUMNS else _DECIMAL
-        invalid = values[name].isNotNull() & ~values[name].rlike(pattern)
+        number = (F.regexp_extract(values[name], r"^([+-]?[0-9]+)", 1).try_cast(INTEGER_COLUMNS[name])
+                  if name in INTEGER_COLUMNS else values[name].try_cast("double"))
+        invalid = values[name].isNotNull() & (~values[name].rlike(pattern) | number.isNull())
         bad_number = F.when(invalid, F.lit(f"bad_number:{name}")).otherwise(bad_number)
     reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
                .when(~F.col("well_formed"), F.lit("unbalanced_quotes"))

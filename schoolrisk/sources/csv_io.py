@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from schoolrisk.schemas import PREPARED
 
+# A file whose fields may hold line breaks is read by one task, so files stay small.
+MAX_RECORDS_PER_FILE = 1_000_000
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "encoding": "UTF-8", "multiLine": "false"}
+            "encoding": "UTF-8", "multiLine": "true"}
 
 
 def write_prepared_csv(prepared: DataFrame, path: str) -> None:
@@ -25,7 +27,8 @@ def write_prepared_csv(prepared: DataFrame, path: str) -> None:
     # Spark renders a double with the digits needed to read back the same value.
     cols = [F.col(f.name).cast("string").alias(f.name) for f in PREPARED.fields]
     (prepared.select(*cols).write.options(**_OPTIONS)
-             .option("quoteAll", "false").csv(path))
+             .option("quoteAll", "false")
+             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path))
 
 
 # On read, an unquoted empty field is null and a quoted one ("") the empty

@@ -41,7 +41,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) ->
     redone, while an unchanged input is reused.
     """
     stats = (
-        spark.read.format("binaryFile").load(paths)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         .select("path", "modificationTime", "length")
         .agg(F.count(F.lit(1)).alias("n"),
              F.sum("length").alias("bytes"),

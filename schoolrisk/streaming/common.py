@@ -24,7 +24,7 @@ from schoolrisk.session import workspace
 
 # Part of every stream's folder name: bump when a job's state layout changes,
 # so a restart never resumes from state written in an older layout.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:

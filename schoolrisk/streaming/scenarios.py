@@ -35,9 +35,6 @@ from schoolrisk.schemas import CENARIOS
 from schoolrisk.streaming.common import file_stream, read_batches, run_available, stream_folder, write_batch
 
 ALLOWED_LATENESS = "2 hours"
-# Copies of a version share their arrival time, so a short watermark on
-# arrival time is enough to keep every copy of a version in the dedup state.
-DEDUP_WATERMARK = "1 day"
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("cenario_id", T.LongType()), T.StructField("solicitado_em", T.TimestampType()),
@@ -95,9 +92,7 @@ def stream_scenario_volume(spark: SparkSession, source: str, root: str | None =
     """Run (or resume) the hourly request count and return one row per hour."""
     root = root or stream_folder(spark, "scenario_volume", source)
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
-    versions = (requests.withWatermark("recebido_em", DEDUP_WATERMARK)
-                        .dropDuplicatesWithinWatermark(["cenario_id", "solicitado_em"])
-                        .select("cenario_id", "solicitado_em", "recebido_em"))
+    versions = requests.select("cenario_id", "solicitado_em", "recebido_em")
     run_available(versions.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{root}/versions", batch_id)),
         f"{root}/checkpoint")
@@ -108,8 +103,8 @@ def stream_scenario_volume(spark: SparkSession, source: str, root: str | None =
 def hourly_volume(arrivals: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Per UTC hour of request time: on-time versions, their distinct ids, late versions.
 
-    Arrivals are folded to one row per version with its first arrival, so a
-    copy that slipped past the streaming de-duplication is still counted once.
+    Arrivals are folded to one row per version with its first arrival, so
+    copies count once however far apart they arrive.
     """
     versions = (arrivals.groupBy("cenario_id", "solicitado_em")
                         .agg(F.min("recebido_em").alias("first_arrival"))

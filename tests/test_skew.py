@@ -24,7 +24,7 @@ def test_salted_preparation_equals_plain(spark, sf0001):
 
 def test_bucket_count_follows_key_size(spark, sf0001):
     from schoolrisk.operators.joins import null_safe_left_join, salt_buckets
-    assert salt_buckets(10) == 8 and salt_buckets(10 ** 9) == 500 and salt_buckets(10 ** 13) == 4096
+    assert salt_buckets(10) == 8 and salt_buckets(10 ** 9) == 500 and salt_buckets(10 ** 13) == 5_000_000
     quality = prep.quality_index_year(read_table(spark, sf0001, "ideb_escola"))
     socio = prep.socioeconomic_year(read_table(spark, sf0001, "inse_escola"))
     plain = null_safe_left_join(quality, socio, "id_escola", ["nivel_socioeconomico"])
