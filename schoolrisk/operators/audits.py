@@ -159,15 +159,15 @@ def approx_distinct_schools_by_state(ideb: DataFrame, rsd: float = APPROX_DISTIN
     States whose estimate is below ``exact_below`` are recounted exactly;
     their rows are few by construction, so the recount is cheap, and the
     large states never build an exact distinct set.  The list of small
-    states is left to adaptive execution, which broadcasts it only after
-    measuring it.
+    states is broadcast after a check of its size, so rows of large states are
+    dropped where they are read instead of being shuffled by state.
     """
     rows = ideb.select("sigla_uf", "id_escola").where(F.col("sigla_uf").isNotNull())
     approx = rows.groupBy("sigla_uf").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("id_escola", rsd).alias("estimate"))
     small = approx.where(F.col("estimate") < exact_below).select("sigla_uf")
-    exact = (rows.join(small, "sigla_uf", "left_semi")
+    exact = (rows.join(broadcast_if_small(small), "sigla_uf", "left_semi")
                  .groupBy("sigla_uf").agg(F.count_distinct("id_escola").alias("exact")))
     return (approx.join(exact, "sigla_uf", "left")
                   .select("sigla_uf", "n_rows",

@@ -5,8 +5,9 @@ state level and per network level, each column's alphabetically first level
 dropped.  Levels are learned once from the prepared table and stored inside
 the saved pipeline (``IndicatorEncoderModel``), so new rows, what-if
 requests included, are encoded with the training layout: an unseen, dropped
-or null value gives zeros.  Encoding is a single array expression evaluated
-on the executors; no Python runs per row.
+or null value gives zeros.  Encoding is one array expression per column,
+whatever its number of levels, evaluated on the executors; no Python runs
+per row.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from pyspark.sql import functions as F
 
 from schoolrisk.schemas import CATEGORICALS, FEATURES
 
-# A categorical column with more levels than this is a data problem, not a
-# feature: refuse to build such a layout instead of collecting it.
-MAX_LEVELS = 10_000
 TEST_SHARE = 0.3
 SPLIT_SEED = 42
 _SPLIT_BUCKETS = 1_000_000
@@ -32,18 +30,12 @@ _SPLIT_BUCKETS = 1_000_000
 def learn_levels(df: DataFrame, columns: list[str] | None = None) -> dict[str, list[str]]:
     """Distinct non-null values per column, sorted by code point.
 
-    Only the distinct values reach the driver, and their number is checked
-    against ``MAX_LEVELS`` before they are collected.
+    One pass over the table finds the levels of all columns.  Only they reach
+    the driver: every level is a feature of the model, which is held there too.
     """
-    levels = {}
-    for c in columns or CATEGORICALS:
-        distinct = df.where(F.col(c).isNotNull()).select(c).distinct()
-        rows = distinct.limit(MAX_LEVELS + 1).collect()
-        if len(rows) > MAX_LEVELS:
-            raise ValueError(f"column {c} has more than {MAX_LEVELS} distinct values")
-        # Spark orders strings by their UTF-8 bytes, which is code point order.
-        levels[c] = sorted((r[c] for r in rows), key=lambda s: s.encode("utf-8"))
-    return levels
+    columns = columns or CATEGORICALS
+    found = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
+    return {c: list(found[c]) for c in columns}
 
 
 def kept_levels(levels: dict[str, list[str]]) -> dict[str, list[str]]:
@@ -61,10 +53,18 @@ def feature_names(levels: dict[str, list[str]], numeric: list[str] | None = None
 
 def feature_array(levels: dict[str, list[str]], numeric: list[str] | None = None) -> Column:
     """array<double>: numeric features, then one indicator per kept level."""
-    entries = [F.col(c).cast("double") for c in (FEATURES if numeric is None else numeric)]
-    for c, values in kept_levels(levels).items():
-        entries += [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in values]
-    return F.array(*entries)
+    numbers = F.array(*[F.col(c).cast("double") for c in (FEATURES if numeric is None else numeric)])
+    return F.concat(numbers, *[indicators(c, values) for c, values in kept_levels(levels).items() if values])
+
+
+def indicators(column: str, values: list[str]) -> Column:
+    """array<double>: 1 at the place of the column's value in ``values``, 0 elsewhere."""
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), n.cast("int"))
+
+    n = F.lit(len(values))
+    place = F.array_position(F.lit(values), F.col(column))
+    return F.when(place > 0, F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(n - place))).otherwise(zeros(n))
 
 
 class _EncoderParams(Params):

@@ -225,7 +225,8 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
     Rather than looping over years on the driver, the year is a key of one
     plan: rates are averaged per year, state and network; fill means, the
     maximum rate and its median are aggregated per year (one small row per
-    year, joined back); so one year's rows never influence another's.
+    year, joined back); so one year's rows never influence another's.  The
+    means are computed once, so threshold and labels see the same values.
     The quality year and the rate year are the same year.  ``materialize``
     may cut the joined rows' lineage (for example ``DataFrame.checkpoint``)
     so the three passes over them do not repeat the joins.
@@ -250,6 +251,7 @@ def prepare_schools_by_year(ideb: DataFrame, inse: DataFrame, transicao: DataFra
     means = joined.groupBy("ano").agg(F.avg("ideb").alias("m_ideb"),
                                       F.avg("nivel_socioeconomico").alias("m_nse"),
                                       F.avg("taxa_evasao_historica").alias("m_rate"))
+    means = ideb.sparkSession.createDataFrame(means.collect(), means.schema)
     # one row per requested year: the year filter bounds both lookups
     filled = (joined.join(F.broadcast(means), "ano")
                     .select("ano", "id_escola", F.coalesce("ideb", "m_ideb").alias("ideb"),

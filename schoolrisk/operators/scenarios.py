@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolrisk.functions.columns import nan_to_null
-from schoolrisk.operators.features import learn_levels
 
 # Defaults of the simulator's controls, used for missing request inputs.
 DEFAULT_IDEB = 5.0
@@ -27,23 +26,28 @@ NSE_MIN, NSE_MAX = 30, 80
 
 REQUEST_COLUMNS = ["cenario_id", "solicitado_em", "recebido_em", "analista", "sigla_uf", "rede",
                    "ideb", "nivel_socioeconomico", "taxa_evasao_historica", "observacao"]
+# What encoding and scoring need of a request.
+MODEL_COLUMNS = ["cenario_id", "solicitado_em", "sigla_uf", "rede", "ideb", "nivel_socioeconomico",
+                 "taxa_evasao_historica"]
 
 
-def latest_scenario_requests(cenarios: DataFrame) -> DataFrame:
-    """One row per request id: its latest version, version and row counts.
+def latest_scenario_requests(cenarios: DataFrame, columns: list[str] = REQUEST_COLUMNS) -> DataFrame:
+    """One row per request id: ``columns`` of its latest version, version and row counts.
 
     Copies are first folded into one row per version (partial aggregation
     before the shuffle), then each id keeps the version with the greatest
-    request time via ``max_by``; no per-id group is ever collected.
+    request time via ``max_by``; no per-id group is ever collected, and an id
+    with very many versions is spread over tasks by its request times first.
+    Columns that are not asked for, such as long notes, are never read.
     """
     versions = (cenarios.groupBy("cenario_id", "solicitado_em")
                         .agg(F.count(F.lit(1)).alias("copies"),
-                             F.first(F.struct(*REQUEST_COLUMNS)).alias("v")))
+                             F.first(F.struct(*columns)).alias("v")))
     latest = (versions.groupBy("cenario_id")
                       .agg(F.max_by("v", "solicitado_em").alias("v"),
                            F.count(F.lit(1)).alias("n_versions"),
                            F.sum("copies").cast("bigint").alias("n_rows")))
-    return latest.select(*[F.col(f"v.{c}").alias(c) for c in REQUEST_COLUMNS],
+    return latest.select(*[F.col(f"v.{c}").alias(c) for c in columns],
                          "n_versions", "n_rows")
 
 
@@ -67,18 +71,17 @@ def mean_rate(prepared: DataFrame) -> float | None:
     return prepared.agg(F.avg("taxa_evasao_historica")).first()[0]
 
 
-def scenario_grid(prepared: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
+def scenario_grid(prepared: DataFrame) -> DataFrame:
     """Every control combination over the observed states and networks.
 
-    The states and networks are the category levels of the prepared table
-    (collected once, with their number checked) and the rate is its mean.
-    Pairs are spread over tasks before each pair's 5,151 control
+    One pass over the prepared table finds its states, networks and mean
+    rate.  Pairs are spread over tasks before each pair's 5,151 control
     combinations are generated, so no single task builds the whole grid.
     """
-    levels = levels or learn_levels(prepared, ["sigla_uf", "rede"])
-    rate = prepared.agg(F.avg("taxa_evasao_historica").alias("taxa_evasao_historica"))
-    pairs = (rate.withColumn("sigla_uf", F.explode(F.array(*[F.lit(v) for v in levels["sigla_uf"]])))
-                 .withColumn("rede", F.explode(F.array(*[F.lit(v) for v in levels["rede"]]))))
+    observed = prepared.agg(F.avg("taxa_evasao_historica").alias("taxa_evasao_historica"),
+                            F.collect_set("sigla_uf").alias("states"), F.collect_set("rede").alias("networks"))
+    pairs = (observed.select("taxa_evasao_historica", "networks", F.explode("states").alias("sigla_uf"))
+                     .select("taxa_evasao_historica", "sigla_uf", F.explode("networks").alias("rede")))
     n_tasks = max(1, prepared.sparkSession.sparkContext.defaultParallelism)
     grid = (pairs.repartition(n_tasks, "sigla_uf", "rede")
                  .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(IDEB_STEPS))))

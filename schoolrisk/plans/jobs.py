@@ -226,7 +226,7 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = _prepared(spark, base_dir)
-    requests = scenarios.latest_scenario_requests(read_table(spark, base_dir, "cenarios"))
+    requests = scenarios.latest_scenario_requests(read_table(spark, base_dir, "cenarios"), scenarios.MODEL_COLUMNS)
     return scoring.align_features(requests, features.learn_levels(prepared),
                                   scenarios.mean_rate(prepared))
 
@@ -279,7 +279,8 @@ def request_scoring_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unsupported_scenario_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests with states, networks or values that the simulator does not offer."""
-    return scenarios.unsupported_requests(latest_scenario_requests(spark, base_dir), _prepared(spark, base_dir))
+    requests = scenarios.latest_scenario_requests(read_table(spark, base_dir, "cenarios"), scenarios.MODEL_COLUMNS)
+    return scenarios.unsupported_requests(requests, _prepared(spark, base_dir))
 
 
 # --- model jobs --------------------------------------------------------------------
@@ -410,8 +411,9 @@ def stream_scenario_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_score_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score requests as they arrive with the model fixed at start; upsert by id."""
     from schoolrisk.streaming.scenarios import stream_score_scenarios as run
-    model, _, prepared = trained_model(spark, base_dir)
-    return run(spark, table_path(base_dir, "cenarios"), model, scenarios.mean_rate(prepared))
+    model, meta, prepared = trained_model(spark, base_dir)
+    return run(spark, table_path(base_dir, "cenarios"), model, scenarios.mean_rate(prepared),
+               model_path=meta["model_path"])
 
 
 def _by_year(spark: SparkSession, base_dir: str) -> DataFrame:

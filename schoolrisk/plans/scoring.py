@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from schoolrisk.functions.columns import with_risk_labels
 from schoolrisk.operators.features import split_column
-from schoolrisk.operators.scenarios import (DEFAULT_IDEB, DEFAULT_NSE, fill_request_defaults,
+from schoolrisk.operators.scenarios import (DEFAULT_IDEB, DEFAULT_NSE, MODEL_COLUMNS, fill_request_defaults,
                                             latest_scenario_requests, mean_rate, scenario_grid)
 from schoolrisk.plans.model import distinct_inputs, score
 from schoolrisk.plans.store import new_run_path
@@ -86,7 +86,7 @@ def align_features(requests: DataFrame, levels: dict[str, list[str]],
 
 def score_scenarios(model: PipelineModel, cenarios: DataFrame, prepared: DataFrame) -> DataFrame:
     """Current version of every request, defaults filled, scored and labelled."""
-    requests = fill_request_defaults(latest_scenario_requests(cenarios), mean_rate(prepared))
+    requests = fill_request_defaults(latest_scenario_requests(cenarios, MODEL_COLUMNS), mean_rate(prepared))
     return score_requests(model, requests)
 
 

@@ -21,28 +21,42 @@ from pyspark.sql.types import StructType
 
 from schoolrisk.plans.store import MARKER_SCHEMA, commit, new_run_path, read_marker
 from schoolrisk.session import workspace
+from schoolrisk.sources.tables import input_fingerprint
 
 # Part of every stream's folder name: bump when a job's state layout changes,
 # so a restart never resumes from state written in an older layout.
 STATE_VERSION = 6
 
 
-def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint and output root of one job over one source."""
-    digest = hashlib.sha256(f"{job}|{source}|{STATE_VERSION}".encode()).hexdigest()[:12]
+def stream_folder(spark: SparkSession, job: str, source: str, *extra: str) -> str:
+    """Checkpoint and output root of one job over one source.
+
+    ``extra`` names what else the results depend on, such as the model.  A
+    file stream reads a file name once, so a table stored as one file that is
+    rewritten in place is a new source: its size and time are part of the key.
+    """
+    key = [job, source, str(STATE_VERSION), *extra]
+    if _is_single_file(spark, source):
+        key.append(input_fingerprint(spark, [source]))
+    digest = hashlib.sha256("|".join(key).encode()).hexdigest()[:12]
     return f"{workspace(spark)}/streams/{job}/{digest}"
 
 
-def _stream_location(spark: SparkSession, source: str, schema: StructType) -> tuple[str, str | None]:
+def _is_single_file(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a file rather than a folder of files."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select("path").limit(1).collect()
+    return bool(found) and found[0]["path"].rstrip("/").endswith(source.rstrip("/").split("://")[-1])
+
+
+def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """(folder, file-name filter) to stream ``source`` from.
 
     A file stream watches a folder.  A table stored as a folder of part
     files is watched as is; a table stored as a single file is watched
     through its parent folder, filtered to that file's name.
     """
-    files = spark.read.schema(schema).parquet(source).inputFiles()
     path = source.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+    if _is_single_file(spark, source):
         parent, name = path.rsplit("/", 1)
         return parent, name
     return path, None
@@ -50,7 +64,7 @@ def _stream_location(spark: SparkSession, source: str, schema: StructType) -> tu
 
 def file_stream(spark: SparkSession, source: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, name = _stream_location(spark, source, schema)
+    folder, name = _stream_location(spark, source)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)

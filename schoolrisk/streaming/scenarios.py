@@ -9,11 +9,9 @@ replaces a newer one and copies change nothing.
 
 ``stream_scenario_volume`` counts request versions per UTC hour of request
 time.  A version is late when its first copy arrived more than the allowed
-lateness after it was requested.  Re-sent copies are dropped as they arrive
-with Spark's streaming de-duplication (state kept per version key within an
-arrival-time watermark); each batch appends its new versions to
+lateness after it was requested.  Each batch appends its arrivals to
 ``versions/batch_id=N``, and the per-hour figures are aggregated from that
-table after folding any remaining copies to their first arrival.
+table after folding copies to their first arrival.
 
 Both sinks write each batch's output once under a commit marker, so a batch
 replayed after a stop adds nothing twice and restarts give the same result.
@@ -76,9 +74,13 @@ def current_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_score_scenarios(spark: SparkSession, source: str, model: PipelineModel,
                            default_rate: float | None, root: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run (or resume) scoring over ``source`` and return the results table."""
-    root = root or stream_folder(spark, "score_scenarios", source)
+                           max_files_per_trigger: int | None = None, model_path: str = "") -> DataFrame:
+    """Run (or resume) scoring over ``source`` and return the results table.
+
+    A model from another ``model_path`` starts afresh, so that a retrained
+    model scores earlier requests too.
+    """
+    root = root or stream_folder(spark, "score_scenarios", source, model_path)
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
     run_available(requests.writeStream.foreachBatch(ScoreBatch(model, default_rate, root)),
                   f"{root}/checkpoint")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from schoolrisk.plans.preparation import prepared_table
 from schoolrisk.sources.csv_exports import classify_lines, parsed_rows
 from schoolrisk.sources.csv_io import read_prepared_csv, write_prepared_csv
+from schoolrisk.sources.csv_tables import import_csv_tables, read_csv_table
+from schoolrisk.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
 
@@ -61,3 +64,26 @@ def test_publish_replaces_without_deleting(spark, tmp_path):
     second = publish(spark, target, lambda p: spark.range(5).write.parquet(p))
     assert published(spark, target)[""] == second
     assert spark.read.parquet(second).count() == 5 and spark.read.parquet(first).count() == 3
+
+
+def test_schools_prepared_from_csv_files(spark, sf0001, tmp_path):
+    files = {}
+    for name in ["ideb_escola", "inse_escola", "transicao_uf"]:
+        files[name] = str(tmp_path / f"{name}.csv")
+        table = read_table(spark, sf0001, name)
+        table.select(*reversed(table.columns)).write.options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(files[name])
+    import_csv_tables(spark, files, str(tmp_path / "base"))
+    assert_same_rows(prepared_table(spark, str(tmp_path / "base")).collect(), prepared_table(spark, sf0001).collect())
+
+
+def test_csv_columns_bind_by_name(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('rede,extra,ano,valor_inse\n"a,""b""",x,2015.0,NA\n', encoding="utf-8")
+    row = read_csv_table(spark, str(tmp_path / "t.csv"), "inse_escola").first()
+    assert (row.rede, row.ano, row.valor_inse, row.id_escola) == ('a,"b"', 2015, None, None)
+
+
+def test_exports_partitioned_by_year(spark, sf0001, tmp_path):
+    for name in ["ideb_escola", "inse_escola", "transicao_uf"]:
+        read_table(spark, sf0001, name).write.partitionBy("ano").parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(prepared_table(spark, str(tmp_path)).collect(), prepared_table(spark, sf0001).collect())

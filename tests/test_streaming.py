@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from schoolrisk.plans import jobs
+from schoolrisk.streaming.common import stream_folder
 from schoolrisk.streaming.ingest import stream_ingest_exports
 from schoolrisk.streaming.scenarios import stream_scenario_volume
 from tests.conftest import assert_same_rows
@@ -56,3 +57,12 @@ def test_scenario_volume_counts_versions_once(spark, tmp_path):
     out = {r.window_start.hour: (r.requests, r.distinct_ids, r.late)
            for r in stream_scenario_volume(spark, src, str(tmp_path / "volume")).collect()}
     assert out == {8: (2, 1, 1), 9: (1, 1, 0)}
+
+
+def test_rewritten_file_and_new_model_start_afresh(spark, tmp_path):
+    source = tmp_path / "requests.parquet"
+    source.write_bytes(b"one")
+    first = stream_folder(spark, "job", str(source), "model 1")
+    assert first == stream_folder(spark, "job", str(source), "model 1") != stream_folder(spark, "job", str(source), "model 2")
+    source.write_bytes(b"another")
+    assert first != stream_folder(spark, "job", str(source), "model 1")
