@@ -33,9 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Bring sources to their target weights; no document is repeated."""
-    placed = queries.with_domain(docs)
+    row = F.struct(*docs.columns).alias("row")  # whatever the columns are called
+    placed = queries.with_domain(docs.select("doc_id", "text", "lang", "source", row))
     chosen = mixing.mix(placed, queries.MIXING_LEVELS, queries.MIXING_WEIGHTS, queries.mixing_budget(docs, 0.8), max_epochs=1)
-    return chosen.select(docs.columns)
+    return chosen.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ chain, told apart by comparing the texts themselves.
 
 Copies are combined before anything is shuffled, so a text that fills a third
 of the table costs no more than any other. Null texts count as empty texts.
+Rows with the same doc_id and text are one document and stay or go together;
+a row without a doc_id is a copy of any row that has one and the same text.
 """
 
 from __future__ import annotations
@@ -81,11 +83,11 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     keyed = (docs.select("doc_id", text.alias("text"))
              .select("doc_id", F.xxhash64("text").alias("key"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")))
     return (keyed.join(index, ["key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The documents without later copies of a text, all columns kept."""
+    """The documents without later copies of a text, all columns kept; rows without a doc_id stay."""
     repeated = build_index(docs, capacity).where("group_size > 1").select("key", "text_sha256", "keep_id")
     text = normalised(F.col("text"))
     keyed = docs.select("doc_id", text.alias("text")).select(

@@ -8,7 +8,8 @@ characters. The best total wins; the score is its posterior probability with
 equal priors, softened by the number of words.
 
 Texts that are null or have no letter are ``und`` with score 0. Ties go to the
-language that sorts first. Words are runs of letters in lower case.
+language that sorts first. Words are runs of letters in lower case. A model
+trained without any labelled text finds every text ``und``.
 """
 
 from __future__ import annotations
@@ -95,11 +96,11 @@ class Scorer(dict):
         super().__init__(model.words)
         self.model = model
         self.rows = np.zeros((len(model.words) + CACHE_WORDS, len(model.languages)), np.float32)
-        self.rows[:len(model.words)] = model.word_scores - model.word_scores.max(axis=1, keepdims=True)
+        self.rows[:len(model.words)] = model.word_scores - model.word_scores.max(axis=1, keepdims=True, initial=-np.inf)
 
     def __missing__(self, word: str) -> int:
-        word = word[:100]  # an endless "word" carries no more evidence than its start
-        row, padded, at, found = len(self), f"^{word}$", 0, []
+        # an endless "word" carries no more evidence than its start
+        row, padded, at, found = len(self), f"^{word[:100]}$", 0, []
         while at < len(padded):
             for size in range(NGRAM, 0, -1):
                 if (gram := self.model.grams.get(padded[at:at + size])) is not None:

@@ -12,7 +12,8 @@ at a position in that order, found from sums over slices of the order, so no
 task ever holds a whole leaf.
 
 Nulls in a level's column form a node of their own. Null or empty texts have
-no tokens; they go wherever their position puts them.
+no tokens; they go wherever their position puts them. Repeated rows share a
+position and are chosen together. The column ``copies`` is replaced if there is one.
 """
 
 from __future__ import annotations
@@ -103,6 +104,8 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], budget:
     """The chosen documents with all their columns and ``copies``, the number of epochs that each is in."""
     leaves = stored(plan(docs, levels, weights, budget, max_epochs, seed).select(
         F.col("leaf").alias("_leaf"), F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut")), "mixing-plan")
-    joined = docs.withColumn("_leaf", node(levels)).join(leaves, "_leaf")
+    kept = [c for c in docs.columns if c != "copies"]
+    row = F.struct(*kept).alias("_row")  # apart from the columns of the plan, whatever their names
+    joined = docs.select("doc_id", node(levels).alias("_leaf"), row).join(leaves, "_leaf")
     copies = F.col("_epochs") + (position(seed, F.col("_epochs")) <= F.col("_cut")).cast("int")
-    return joined.withColumn("copies", copies).where("copies > 0").select(*docs.columns, "copies")
+    return joined.withColumn("copies", copies).where("copies > 0").select("_row.*", "copies")

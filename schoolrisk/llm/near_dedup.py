@@ -19,7 +19,9 @@ five-word shingles is at least 0.75. The join is exact:
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text of one to four words is a single shingle. Null texts and texts
-without words have no shingles and are linked with nothing.
+without words have no shingles and are linked with nothing. Rows with the same
+doc_id are one document: they share a group and stay or go together. A row
+without a doc_id can only be an exact copy of others.
 """
 
 from __future__ import annotations
@@ -271,9 +273,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     filled = described.where("n_shingles > 0")
     same = filled.groupBy("signature", "signature2").agg(F.min("doc_id").alias("set_id"))
     sets = filled.select("doc_id", "n_shingles", "bits")
-    owner = stored(filled.select("doc_id", "signature", "signature2").join(same, ["signature", "signature2"]).select("doc_id", "set_id"), "set-owners")
+    owner = stored(described.select("doc_id", "n_shingles", "signature", "signature2").join(same, ["signature", "signature2"], "left")
+                   .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")), "set-owners")
 
-    posted = cells(postings(docs, frequent_shingles(docs)))
+    posted = cells(postings(docs.where("doc_id is not null"), frequent_shingles(docs)))
     members = stored(posted.join(owner, "doc_id").select("cell", "cell2", F.col("set_id").alias("doc_id")).distinct(), "cells")
     centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"))
     stars = members.join(centres, ["cell", "cell2"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
@@ -285,12 +288,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     labels = components(links)
     more = stored(verified(docs, remaining_pairs(members, sets, labels)), "more-links")
     labels = components(links.union(more))
-    return (relabelled(described.select("doc_id", "n_shingles").join(owner, "doc_id", "left")
-                       .withColumn("component_id", F.coalesce("set_id", "doc_id")), labels, "component_id")
-            .select("doc_id", "n_shingles", "component_id"))
+    return relabelled(owner.withColumnRenamed("set_id", "component_id"), labels, "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents with one of each group, that with the smallest doc_id; all columns kept."""
+    """The documents with one of each group, that with the smallest doc_id; all columns and rows without a doc_id kept."""
     dropped = find_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,8 @@ above the limit are boilerplate: their words do not count, and a document of whi
 is left then is rejected, as is one that fails the measures.
 
 Words are runs of characters other than ASCII white space. Null texts have no
-words and fail. A null host is a host of its own.
+words and fail. A null host is a host of its own. Repeated rows get equal results;
+rows without a doc_id are judged by their measures alone.
 """
 
 from __future__ import annotations
@@ -102,8 +103,9 @@ def judge(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, min
     lines = measured.select("doc_id", "host", "text_key", F.explode("lines").alias("line")).select("doc_id", "host", "text_key", "line.*")
     common = (lines.select("host", "key", "text_key").distinct().groupBy("host", "key").count()
               .where(F.col("count") > max_texts).select("host", "key"))
-    removed = lines.join(common, ["host", "key"]).groupBy("doc_id").agg(F.sum("words").alias("removed_words"))
+    removed = (lines.join(common, ["host", "key"]).distinct()
+               .groupBy("doc_id", "host", "text_key").agg(F.sum("words").alias("removed_words")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words") >= min_left * F.col("n_words")
-    return (measured.drop("lines", "text_key", "host").join(removed, "doc_id", "left").fillna(0, ["removed_words"])
+    return (measured.drop("lines").join(removed, ["doc_id", "host", "text_key"], "left").fillna(0, ["removed_words"])
             .select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & left).alias("kept"), "removed_words"))

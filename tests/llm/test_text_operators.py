@@ -10,8 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from schoolrisk.llm import (bpe, exact_dedup, language, mixing, near_dedup, page_text, personal_data,
                             quality_classifier, quality_rules, toxicity)
 
@@ -193,3 +195,43 @@ def test_bpe_equals_the_library(docs, rows):
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode_documents(docs.limit(0), definition).count() == 0
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Repeated rows, null ids and extra columns named like those that operators add."""
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, text + " end"), (None, text), (None, None), (3, None), (4, "a b"), (4, "a b"), (5, "fine words " * 40)]
+    extra = ["key", "score", "bucket", "copies", "count", "group_size", "keep_id", "chain", "domain", "component_id", "_leaf", "_epochs", "_cut",
+             "id", "a", "b", "ids", "host", "lines", "row", "tokens", "kept", "spans", "n_shingles", "decoded", "lang_pred"]
+    table = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    return table.select("*", *[F.lit("kept").alias(c) for c in extra])
+
+
+def test_odd_rows_and_columns(odd):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    labelled = odd.selectExpr("doc_id", "text", "doc_id % 2 as quality", "doc_id % 2 as toxic")
+    per_row = {
+        "language": language.predict(odd, language.train(odd)), "rules": quality_rules.judge(odd, max_texts=1),
+        "toxicity": toxicity.score(odd, toxicity.train(labelled)), "copies": exact_dedup.find_copies(odd),
+        "quality": quality_classifier.score(odd, quality_classifier.train(labelled, odd)),
+        "personal data": personal_data.find_personal_data(odd), "groups": near_dedup.find_groups(odd),
+        "tokens": bpe.encode_documents(odd, definition)}
+    ids = Counter(r["doc_id"] for r in odd.collect())
+    for name, found in per_row.items():
+        assert Counter(r["doc_id"] for r in found.collect()) == ids, name
+    groups = {(r["doc_id"], r["component_id"]) for r in per_row["groups"].collect()}
+    assert groups == {(1, 1), (2, 1), (None, 1), (None, None), (3, 3), (4, 4), (5, 5)}
+    assert {(r["doc_id"], r["kept"]) for r in per_row["copies"].collect()} == {(None, False)} | {(i, True) for i in range(1, 6)}
+    assert all(r["removed_words"] <= r["n_words"] for r in per_row["rules"].collect())
+    for kept in (exact_dedup.drop_copies(odd), near_dedup.drop_near_copies(odd), mixing.mix(odd, ["lang", "source"], {}, 10_000).select(odd.columns)):
+        assert kept.columns == odd.columns and kept.where("domain = 'kept'").count() == kept.count() > 0
+
+
+def test_pipeline_stages_keep_odd_columns(odd, tmp_path):
+    odd.selectExpr("doc_id", "1 as quality", "0 as toxic").where("doc_id is not null").distinct().write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for docs in (odd, odd.limit(0)):
+            kept = stage(docs.sparkSession, docs, str(tmp_path))
+            assert kept.columns == odd.columns and kept.count() <= docs.count(), name
