@@ -17,6 +17,9 @@ from schoolrisk.sources.tables import table_path
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 #: Rows handled at a time inside a Python task, to bound its memory.
 SLICE_ROWS = 256
+#: Rows sent to a Python task at a time; Spark's own default would be tens of megabytes of text or more.
+BATCH_ROWS = 1024
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,8 +44,11 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """Apply ``function`` to small Arrow slices of every partition.
 
     Python workers on the driver's machine find this package where the driver
-    found it; a cluster gets it with ``--py-files``.
+    found it; a cluster gets it with ``--py-files``. A session that does not
+    say how many rows an Arrow batch may have gets ``BATCH_ROWS``.
     """
+    if df.sparkSession.conf.get(BATCH_ROWS_CONF, None) is None:
+        df.sparkSession.conf.set(BATCH_ROWS_CONF, BATCH_ROWS)
     df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
