@@ -31,7 +31,7 @@ CACHE_PIECES = 500_000
 #: Remembered pieces are at most this long.
 CACHE_LENGTH = 64
 
-Tokens = list[tuple[int, int]]  #: (token id, length in model symbols)
+Tokens = list[tuple[int, int]]  #: (token id, length in UTF-8 bytes of the model's symbols)
 
 
 class BpeEncoder:
@@ -53,26 +53,30 @@ class BpeEncoder:
     def _tree(self, word: str) -> Tokens:
         """Tokens of one unsplit word given in the model's own symbols."""
         parts = [word[i:i + self.long_piece // 2] for i in range(0, len(word), self.long_piece // 2)]
-        level = [(part, self._symbols(part)) for part in parts]
+        level = [(part.encode(), self._symbols(part)) for part in parts]
+        if any(sum(n for _, n in tokens) != len(part) for part, tokens in level):
+            return self._symbols(word)  # the model leaves out symbols it does not know, so lengths tell no places
         while len(level) > 1:
             joined = [self._join(*level[i], *level[i + 1]) for i in range(0, len(level) - 1, 2)]
             level = joined + level[len(joined) * 2:]
         return level[0][1]
 
-    def _join(self, left: str, a: Tokens, right: str, b: Tokens) -> tuple[str, Tokens]:
+    def _join(self, left: bytes, a: Tokens, right: bytes, b: Tokens) -> tuple[bytes, Tokens]:
         """Tokens of ``left + right`` from the tokens of both."""
         whole, reach = left + right, 32
         while reach < max(len(left), len(right)):
             start, stop = max(0, len(left) - reach), min(len(whole), len(left) + reach)
             ends_a, ends_b = _ends(a, 0), _ends(b, len(left))
-            start = max((e for e in ends_a if e <= start), default=0)
-            window = self._symbols(whole[start:stop])
+            start = max((e for e in ends_a if e <= start and not _inside(whole, e)), default=0)
+            while _inside(whole, stop):
+                stop += 1
+            window = self._symbols(whole[start:stop].decode())
             head = _first_common(ends_a, a, _ends(window, start), window, limit=len(left))
             tail = _last_common(ends_b, b, _ends(window, start), window, stop, len(whole))
             if head and tail and head[1] <= tail[1]:
                 return whole, a[:head[0]] + window[head[1]:tail[1]] + b[tail[0]:]
             reach *= 2
-        return whole, self._symbols(whole)
+        return whole, self._symbols(whole.decode())
 
     def _long(self, piece: str) -> list[int]:
         ids: list[int] = []
@@ -127,6 +131,11 @@ def shared_encoder(tokenizer_json: str, long_piece: int) -> BpeEncoder:
     return BpeEncoder(tokenizer_json, long_piece)
 
 
+def _inside(text: bytes, at: int) -> bool:
+    """Whether a cut there would divide a character of a UTF-8 text."""
+    return at < len(text) and text[at] & 0xC0 == 0x80
+
+
 def _ends(tokens: Tokens, start: int) -> list[int]:
     """Where each token ends, from the start of the joined text."""
     out = []

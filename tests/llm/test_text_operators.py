@@ -3,6 +3,7 @@
 All texts, addresses and numbers here are made up for the tests.
 """
 
+import json
 import os
 import random
 import re
@@ -197,6 +198,27 @@ def test_bpe_equals_the_library(docs, rows):
     assert bpe.encode_documents(docs.limit(0), definition).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["é", "aàâeéèêëiîïoôuùûüÿcç", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "的一是不了人我在有他这中大来上国", "abcéüжя中文"])
+def test_bpe_of_long_runs_of_letters_equals_the_library(letters):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    text = "".join(random.Random(4).choices(letters, k=5000))
+    ids = library.encode(text, add_special_tokens=False).ids
+    for long_piece in (64, bpe.LONG_PIECE):
+        (found, decoded), = bpe.BpeEncoder(definition, long_piece)([text.encode()])
+        assert np.frombuffer(found, "<u4").tolist() == ids
+        assert decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_bpe_of_long_runs_with_unknown_letters():
+    model = {"type": "BPE", "vocab": {"a": 0, "b": 1, "ab": 2}, "merges": [["a", "b"]]}
+    definition = json.dumps({"version": "1.0", "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}, "model": model})
+    text = "".join(random.Random(5).choices("abé", k=2000))
+    (found, _), = bpe.BpeEncoder(definition, 64)([text.encode()])
+    assert np.frombuffer(found, "<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     """Repeated rows, null ids and extra columns named like those that operators add."""
