@@ -52,6 +52,13 @@ def test_language(docs, rows):
     assert language.predict(docs.limit(0), model).count() == 0
 
 
+def test_language_of_a_long_word_depends_on_all_of_it():
+    scores = np.log([[0.9, 0.1], [0.1, 0.9]])
+    scorer = language.Scorer(language.LanguageModel(["de", "en"], {}, np.zeros((0, 2)), {"a": 0, "b": 1}, scores))
+    assert scorer.predict("a" * 150 + "b" * 2000)[0] == "en"
+    assert scorer.predict("a" * 2000 + "b" * 150)[0] == "de"
+
+
 def test_quality_rules(docs, rows):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs, max_texts=1).collect()}
     assert len(found) == len(rows)
