@@ -4,12 +4,13 @@ Texts are equal when they agree byte for byte after every run of ASCII white
 space has become one space. Each distinct text has one index entry under its
 64-bit hash. The index is divided by the leading bits of the hash: a directory
 of ``2**depth`` pointers doubles until no bucket is overfull, and pointers
-whose buckets would stay small share one. One task owns each bucket and
-writes its entries in hash order; different texts with the same hash form a
-chain, told apart by comparing the texts themselves.
+whose buckets would stay small share one. Every text is sent to the one task
+that owns its bucket. There texts with the same hash are compared: equal ones
+share an entry, different ones form a chain. Documents find their entry
+through the directory, by bucket, hash and the SHA-256 of the text.
 
-Copies are combined before anything is shuffled, so a text that fills a third
-of the table costs no more than any other. Null texts count as empty texts.
+Copies within one input partition are combined before they are sent to their
+bucket, so a text that fills a third of the table does not overload its owner. Null texts count as empty texts.
 Rows with the same doc_id and text are one document and stay or go together;
 a row without a doc_id is a copy of any row that has one and the same text.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from schoolrisk.llm.common import stored
 
-#: Most entries of one bucket, and so of one owner task.
-BUCKET_ENTRIES = 200_000
+#: Most hashes of one bucket; its owner task compares their texts.
+BUCKET_ENTRIES = 10_000
 FIRST_DEPTH = 4
 
 
@@ -36,61 +37,69 @@ def pointer(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth)
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[int, DataFrame]:
-    """Depth of the directory, and the bucket of each pointer in use.
+def keyed(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, its normalised text and the hash of that."""
+    return docs.select("doc_id", normalised(F.col("text")).alias("text")).withColumn("key", F.xxhash64("text"))
 
-    A bucket is the shortest prefix whose entries fit, written as its bits
+
+def directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[int, DataFrame]:
+    """Depth of the directory, and the bucket of each pointer in use, for distinct hashes (column key).
+
+    A bucket is the shortest prefix whose hashes fit, written as its bits
     with a leading 1.
     """
     depth = FIRST_DEPTH
-    keys = entries.groupBy("key").count().select("key")  # a chain cannot be split
     while True:
         counts = keys.groupBy(pointer(F.col("key"), depth).alias("pointer")).agg(F.count(F.lit(1)).alias("n"))
-        if depth >= 48 or (counts.agg(F.max("n")).first()[0] or 0) <= capacity:
+        largest = counts.agg(F.max("n")).first()[0] or 0
+        if depth >= 48 or largest <= capacity:
             break
-        depth += 1
+        depth = min(48, depth + max(1, (largest // capacity).bit_length() - 1))
     counts = stored(counts, "directory")
     prefixes = counts.select("pointer", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("length"))
     prefixes = prefixes.select("pointer", "n", "length", F.expr(f"shiftright(pointer + {1 << depth}L, {depth} - length)").alias("bucket"))
     fitting = prefixes.groupBy("bucket", "length").agg(F.sum("n").alias("n")).where((F.col("n") <= capacity) | (F.col("length") == depth)).select("bucket")
-    return depth, prefixes.join(fitting, "bucket").groupBy("pointer").agg(F.min("bucket").alias("bucket"))
+    return depth, stored(prefixes.join(fitting, "bucket").groupBy("pointer").agg(F.min("bucket").alias("bucket")), "directory")
+
 
+def located(rows: DataFrame, depth: int, buckets: DataFrame) -> DataFrame:
+    """``rows`` with the bucket of their hash."""
+    return rows.withColumn("pointer", pointer(F.col("key"), depth)).join(F.broadcast(buckets), "pointer").drop("pointer")
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Index files with one row for each distinct text.
+
+def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, int, DataFrame]:
+    """Index files with one row for each distinct text, and their directory (depth and buckets).
 
     Columns: bucket, key, chain (place among texts with the same hash),
     text_sha256, keep_id (smallest doc_id), group_size.
     """
-    texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    entries = stored(
-        texts.groupBy(F.xxhash64("text").alias("key"), "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size"),
-        "index-entries")
-    depth, buckets = directory(entries, capacity)
+    texts = keyed(docs)
+    depth, buckets = directory(stored(texts.select("key").distinct(), "index-keys"), capacity)
+    combined = (texts.withColumn("part", F.spark_partition_id()).groupBy("part", "key", "text")
+                .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    owned = (entries.withColumn("pointer", pointer(F.col("key"), depth)).join(buckets, "pointer")
-             .repartition("bucket").withColumn("chain", F.row_number().over(chain))
+    owned = (located(combined, depth, buckets).repartition("bucket").groupBy("bucket", "key", "text")
+             .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+             .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
+             .withColumn("chain", F.row_number().over(chain))
              .select("bucket", "key", "chain", "text_sha256", "keep_id", "group_size"))
-    return stored(owned.sortWithinPartitions("bucket", "key", "chain"), "text-index")
+    return stored(owned, "text-index"), depth, buckets
+
+
+def looked_up(docs: DataFrame, index: DataFrame, depth: int, buckets: DataFrame) -> DataFrame:
+    """The documents whose text has an entry in ``index``, with the columns of that entry."""
+    rows = keyed(docs).select("doc_id", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+    return located(rows, depth, buckets).join(index, ["bucket", "key", "text_sha256"])
 
 
 def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Per document: doc_id, keep_id, group_size, kept and text_sha256."""
-    index = build_index(docs, capacity).select("key", "text_sha256", "keep_id", "group_size")
-    text = normalised(F.col("text"))
-    keyed = (docs.select("doc_id", text.alias("text"))
-             .select("doc_id", F.xxhash64("text").alias("key"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")))
-    return (keyed.join(index, ["key", "text_sha256"])
+    return (looked_up(docs, *build_index(docs, capacity))
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """The documents without later copies of a text, all columns kept; rows without a doc_id stay."""
-    repeated = build_index(docs, capacity).where("group_size > 1").select("key", "text_sha256", "keep_id")
-    text = normalised(F.col("text"))
-    keyed = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("key"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
-    dropped = keyed.join(repeated, ["key", "text_sha256"]).where("doc_id <> keep_id").select("doc_id")
+    index, depth, buckets = build_index(docs, capacity)
+    dropped = looked_up(docs, index.where("group_size > 1"), depth, buckets).where("doc_id <> keep_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -124,6 +124,17 @@ def test_exact_copies(docs, rows):
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_are_told_apart_in_their_bucket(docs, monkeypatch):
+    expected = {tuple(r) for r in exact_dedup.find_copies(docs).collect()}
+    monkeypatch.setattr(exact_dedup, "keyed", lambda table: table.select(
+        "doc_id", exact_dedup.normalised(F.col("text")).alias("text")).withColumn("key", F.length("text").cast("long") % 3 * (1 << 61)))
+    index, _, buckets = exact_dedup.build_index(docs, capacity=1)
+    entries = index.collect()
+    assert {r["bucket"] for r in entries} == {r["bucket"] for r in buckets.collect()} and len({r["bucket"] for r in entries}) > 1
+    assert max(r["chain"] for r in entries) > 1
+    assert {tuple(r) for r in exact_dedup.find_copies(docs, capacity=1).collect()} == expected
+
+
 def test_quality_classifier(spark):
     chance = random.Random(3)
     good = [(i, sentence(chance, "en") + ".", 1) for i in range(300)]
