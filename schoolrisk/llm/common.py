@@ -39,17 +39,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers on the driver's machine find this package; a cluster gets it with ``--py-files``."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
                 schema: StructType | str) -> DataFrame:
     """Apply ``function`` to small Arrow slices of every partition.
 
-    Python workers on the driver's machine find this package where the driver
-    found it; a cluster gets it with ``--py-files``. A session that does not
-    say how many rows an Arrow batch may have gets ``BATCH_ROWS``.
+    A session that does not say how many rows an Arrow batch may have gets ``BATCH_ROWS``.
     """
     if df.sparkSession.conf.get(BATCH_ROWS_CONF, None) is None:
         df.sparkSession.conf.set(BATCH_ROWS_CONF, BATCH_ROWS)
-    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolrisk.llm import (bpe, exact_dedup, language, mixing, near_dedup, page_text, personal_data,
-                            quality_classifier, quality_rules, toxicity)
+from schoolrisk.llm import (bpe, exact_dedup, language, line_dedup, mixing, near_dedup, page_text, personal_data,
+                            quality_classifier, quality_rules, resampling, toxicity)
 from schoolrisk.llm.common import fold, read
 
 #: Documents that score at least this are good enough to train on.
@@ -113,3 +113,14 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_dedup.find_groups(read(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines of each document go because other documents hold them too, and a digest of what stays."""
+    left = line_dedup.drop_repeated_lines(read(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
