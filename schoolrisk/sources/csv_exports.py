@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from schoolrisk.operators.joins import BROADCAST_MAX_ROWS, null_safe_left_join
 
+SMALL_INPUT_LINES = 1_000_000
 NULL_TOKENS = ["", "NA", "NaN", "null", "N/A"]
 INTEGER_COLUMNS = {"ano": "int", "id_municipio": "bigint", "id_escola": "bigint"}
 DECIMAL_COLUMNS = ["ideb", "projecao", "valor_inse"]
@@ -75,11 +76,10 @@ def classify_lines(lines: DataFrame, lines_bound: int | None = None,
     header get reason ``no_header``.  ``lines_bound`` (for example the
     export's footer row count) bounds the number of header lines.
     """
-    # Parsing is per-line CPU work: spread an input that arrives in fewer
-    # partitions than cores (a large export already has many more).
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
+    # Parsing is per-line CPU work: spread a small input, which may lie in one
+    # partition, over all cores. A large export has many partitions already.
+    if lines_bound is not None and lines_bound <= SMALL_INPUT_LINES:
+        lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
     cleaned = (lines.select("arquivo", "linha", clean_text(F.col("texto")).alias("texto"))
                     .where(F.col("texto") != ""))
     fields, well_formed = split_fields(F.col("texto"))

@@ -25,7 +25,7 @@ from schoolrisk.sources.tables import input_fingerprint
 
 # Part of every stream's folder name: bump when a job's state layout changes,
 # so a restart never resumes from state written in an older layout.
-STATE_VERSION = 6
+STATE_VERSION = 7
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, *extra: str) -> str:
@@ -64,8 +64,13 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
 
 def file_stream(spark: SparkSession, source: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of ``source``, each once, whatever their dates.
+
+    Copies often keep the date of the original, so a file may be much older than
+    files that were read before it; by default Spark would skip it.
+    """
     folder, name = _stream_location(spark, source)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:

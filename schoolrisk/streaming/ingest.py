@@ -4,8 +4,8 @@ Lines arrive as files of (arquivo, linha, texto) rows; a file's lines may be
 spread over several micro-batches and its header (line 1) may arrive after
 some of its data lines.  Each batch:
 
-1. extends the snapshot of known headers with the ones it brought
-   (``headers/batch_id=N``: one row per file seen so far);
+1. adds the headers it brought to the table of known headers, which is kept in
+   buckets of files, so that only those buckets are written and read;
 2. takes its own lines plus the lines still waiting from the previous batch
    (``pending/batch_id=N-1``), and splits them into lines whose file header
    is now known and lines that must keep waiting (``pending/batch_id=N``);
@@ -15,9 +15,9 @@ some of its data lines.  Each batch:
 Every output of a batch is written once and committed (see
 ``streaming.common``), so a replayed batch (same id, same input from the
 checkpoint's offset log) never adds a second copy: after any stop and
-restart the union of ``rows`` holds each line once.  Waiting lines and known headers are carried forward as snapshots from
-batch to batch, so a batch reads one earlier snapshot of each, never the
-whole history of batches.
+restart the union of ``rows`` holds each line once.  Waiting lines are carried
+forward as a snapshot from batch to batch, so a batch never reads the whole
+history of batches.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ from schoolrisk.schemas import EXPORTACAO_LINHAS
 from schoolrisk.sources.csv_exports import OUTPUT_COLUMNS, classify_lines
 from schoolrisk.streaming.common import (file_stream, read_batch, read_batches, run_available,
                                          stream_folder, write_batch)
+from schoolrisk.streaming.keyed import buckets_at, read_buckets, upsert
+
+#: Headers are kept in so many buckets of files.
+HEADER_BUCKETS = 256
 
 _ROWS_SCHEMA = T.StructType([
     T.StructField("arquivo", T.StringType()), T.StructField("linha", T.LongType()),
@@ -58,15 +62,17 @@ class ExportIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         lines = batch.select("arquivo", "linha", "texto").dropDuplicates(["arquivo", "linha"])
-        # headers known so far: the previous snapshot plus this batch's header lines
-        previous = read_batch(spark, f"{self.root}/headers", EXPORTACAO_LINHAS, batch_id - 1)
-        write_batch(previous.unionByName(lines.where(F.col("linha") == 1))
-                    .dropDuplicates(["arquivo", "linha"]), f"{self.root}/headers", batch_id)
-        known = read_batch(spark, f"{self.root}/headers", EXPORTACAO_LINHAS, batch_id)
-        files = broadcast_if_small(known.select("arquivo").distinct().withColumn("known", F.lit(True)))
+        bucket = F.pmod(F.xxhash64("arquivo"), F.lit(HEADER_BUCKETS))
+        headers = f"{self.root}/headers"
+        upsert(lines.where(F.col("linha") == 1), headers, batch_id, bucket, lambda rows: rows.dropDuplicates(["arquivo", "linha"]))
         # the previous batch's snapshot holds every line still waiting for its header
         waiting = read_batch(spark, f"{self.root}/pending", EXPORTACAO_LINHAS, batch_id - 1)
-        candidates = lines.where(F.col("linha") != 1).unionByName(waiting).join(files, "arquivo", "left")
+        candidates = lines.where(F.col("linha") != 1).unionByName(waiting)
+        kept = buckets_at(spark, headers, batch_id)
+        needed = [r[0] for r in candidates.select(bucket.cast("string")).distinct().collect()]
+        known = read_buckets(spark, EXPORTACAO_LINHAS, [kept[b] for b in needed if b in kept])
+        files = broadcast_if_small(known.select("arquivo").distinct().withColumn("known", F.lit(True)))
+        candidates = candidates.join(files, "arquivo", "left")
         ready = candidates.where(F.col("known")).drop("known")
         write_batch(candidates.where(F.col("known").isNull()).drop("known"),
                     f"{self.root}/pending", batch_id)

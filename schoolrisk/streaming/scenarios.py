@@ -1,22 +1,19 @@
 """Streams over the what-if request log.
 
 ``stream_score_scenarios`` scores each arriving request version with a model
-and default rate fixed when the job starts, and upserts it by request id:
-every batch appends its scored versions to a log (``log/batch_id=N``), and
-the results table is the log reduced to the version with the latest request
-time per id (``max_by``), so a late arrival of an older version never
-replaces a newer one and copies change nothing.
+and default rate fixed when the job starts, and upserts it by request id into
+the results table. The version with the latest request time stays, so a late
+arrival of an older version never replaces a newer one and copies change
+nothing.
 
 ``stream_scenario_volume`` counts request versions per UTC hour of request
 time.  A version is late when its first copy arrived more than the allowed
-lateness after it was requested.  Each batch appends its arrivals to
-``versions/batch_id=N``, and the per-hour figures are aggregated from that
-table after folding copies to their first arrival.
-
-Both sinks write each batch's output once under a commit marker, so a batch
-replayed after a stop adds nothing twice and restarts give the same result.
-At the end of a run the log is compacted into a new published version of
-the results table (``results``, ``hourly``).
+lateness after it was requested.  Versions are kept with their first arrival,
+and the figures of a day are counted again when a batch brings versions of it.
+
+Both tables are divided into buckets (see ``streaming.keyed``): requests by
+ranges of ids, versions by day. A batch reads and writes only the buckets it
+touches, and a batch replayed after a stop adds nothing twice.
 """
 
 from __future__ import annotations
@@ -27,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolrisk.operators.scenarios import fill_request_defaults
-from schoolrisk.plans.publish import publish_table
 from schoolrisk.plans.scoring import score_requests
 from schoolrisk.schemas import CENARIOS
-from schoolrisk.streaming.common import file_stream, read_batches, run_available, stream_folder, write_batch
+from schoolrisk.streaming.common import file_stream, run_available, stream_folder
+from schoolrisk.streaming.keyed import read_buckets, read_keyed, upsert
 
 ALLOWED_LATENESS = "2 hours"
+#: Request ids that share a bucket of the results table; new requests have new ids, so most batches touch few.
+BUCKET_IDS = 1_000_000
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("cenario_id", T.LongType()), T.StructField("solicitado_em", T.TimestampType()),
@@ -48,33 +47,38 @@ VERSION_SCHEMA = T.StructType([
 ])
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("requests", T.LongType()),
+    T.StructField("distinct_ids", T.LongType()), T.StructField("late", T.LongType()),
+])
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Per request id the row requested last, columns unchanged."""
+    return (rows.groupBy("cenario_id").agg(F.max_by(F.struct(*rows.columns), "solicitado_em").alias("v"))
+                .select("v.*"))
+
+
 class ScoreBatch:
-    """Per-batch step: newest version per id within the batch, scored, logged."""
+    """Per-batch step: newest version per id within the batch, scored and upserted."""
 
-    def __init__(self, model: PipelineModel, default_rate: float | None, root: str):
+    def __init__(self, model: PipelineModel, default_rate: float | None, root: str, bucket_ids: int = BUCKET_IDS):
         self.model = model
         self.default_rate = default_rate
         self.root = root
+        self.bucket_ids = bucket_ids
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        newest = (batch.groupBy("cenario_id")
-                       .agg(F.max_by(F.struct(*batch.columns), "solicitado_em").alias("v"))
-                       .select("v.*"))
-        scored = score_requests(self.model, fill_request_defaults(newest, self.default_rate))
-        write_batch(scored, f"{self.root}/log", batch_id)
-
-
-def current_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The results table: per request id, the scored version requested last."""
-    log = read_batches(spark, f"{root}/log", SCORED_SCHEMA)
-    return (log.groupBy("cenario_id")
-               .agg(F.max_by(F.struct(*SCORED_SCHEMA.fieldNames()), "solicitado_em").alias("v"))
-               .select("v.*"))
+        scored = score_requests(self.model, fill_request_defaults(newest_versions(batch), self.default_rate))
+        scored = scored.select(SCORED_SCHEMA.fieldNames()).persist()
+        upsert(scored, f"{self.root}/results", batch_id, F.floor(F.col("cenario_id") / self.bucket_ids), newest_versions)
+        scored.unpersist()
 
 
 def stream_score_scenarios(spark: SparkSession, source: str, model: PipelineModel,
                            default_rate: float | None, root: str | None = None,
-                           max_files_per_trigger: int | None = None, model_path: str = "") -> DataFrame:
+                           max_files_per_trigger: int | None = None, model_path: str = "",
+                           bucket_ids: int = BUCKET_IDS) -> DataFrame:
     """Run (or resume) scoring over ``source`` and return the results table.
 
     A model from another ``model_path`` starts afresh, so that a retrained
@@ -82,10 +86,30 @@ def stream_score_scenarios(spark: SparkSession, source: str, model: PipelineMode
     """
     root = root or stream_folder(spark, "score_scenarios", source, model_path)
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
-    run_available(requests.writeStream.foreachBatch(ScoreBatch(model, default_rate, root)),
+    run_available(requests.writeStream.foreachBatch(ScoreBatch(model, default_rate, root, bucket_ids)),
                   f"{root}/checkpoint")
-    # compact the log into a new version of the results table
-    return publish_table(spark, current_scores(spark, root), f"{root}/results")
+    return read_keyed(spark, f"{root}/results", SCORED_SCHEMA)
+
+
+def first_arrivals(versions: DataFrame) -> DataFrame:
+    """One row per request version, with the arrival of its first copy."""
+    return (versions.groupBy("cenario_id", "solicitado_em").agg(F.min("recebido_em").alias("recebido_em")))
+
+
+class CountBatch:
+    """Per-batch step: add the batch's versions to their days and count those days again."""
+
+    def __init__(self, root: str, lateness: str = ALLOWED_LATENESS):
+        self.root = root
+        self.lateness = lateness
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.floor(F.unix_timestamp("solicitado_em") / 86400)
+        days = upsert(batch, f"{self.root}/versions", batch_id, day, first_arrivals)
+        hourly = hourly_volume(read_buckets(spark, VERSION_SCHEMA, list(days.values())), self.lateness)
+        # all hours of these days are counted again, so they replace the earlier figures
+        upsert(hourly, f"{self.root}/hourly", batch_id, F.floor(F.unix_timestamp("window_start") / 86400))
 
 
 def stream_scenario_volume(spark: SparkSession, source: str, root: str | None = None,
@@ -95,11 +119,8 @@ def stream_scenario_volume(spark: SparkSession, source: str, root: str | None =
     root = root or stream_folder(spark, "scenario_volume", source)
     requests = file_stream(spark, source, CENARIOS, max_files_per_trigger)
     versions = requests.select("cenario_id", "solicitado_em", "recebido_em")
-    run_available(versions.writeStream.foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{root}/versions", batch_id)),
-        f"{root}/checkpoint")
-    hourly = hourly_volume(read_batches(spark, f"{root}/versions", VERSION_SCHEMA), lateness)
-    return publish_table(spark, hourly, f"{root}/hourly")
+    run_available(versions.writeStream.foreachBatch(CountBatch(root, lateness)), f"{root}/checkpoint")
+    return read_keyed(spark, f"{root}/hourly", HOURLY_SCHEMA)
 
 
 def hourly_volume(arrivals: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
