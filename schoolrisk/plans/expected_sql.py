@@ -635,3 +635,39 @@ SELECT id_escola, count(*)::BIGINT AS years_present,
        max(ano) FILTER (WHERE risk = 1) AS last_year_at_risk
 FROM y GROUP BY id_escola
 """
+
+
+def _dashboard_sql() -> str:
+    tables = {"overview_kpis": (OVERVIEW_KPIS_SQL, []), "risk_by_state": (RISK_BY_STATE_SQL, ["sigla_uf"]),
+              "risk_share_by_network": (RISK_SHARE_BY_NETWORK_SQL, ["rede"]), "state_risk_summary": (STATE_RISK_SUMMARY_SQL, ["Estado"]),
+              "factor_ranking": (FACTOR_RANKING_SQL, ["factor"]), "box_stats": (BOX_STATS_SQL, ["variable", "alta_evasao"]),
+              "network_comparison": (NETWORK_COMPARISON_SQL, ["rede"])}
+    parts = []
+    for name, (sql, keys) in tables.items():
+        item = f"concat_ws('=', {', '.join(keys)})" if keys else "'all'"
+        metrics = f"COLUMNS(* EXCLUDE ({', '.join(keys)}))" if keys else "COLUMNS(*)"
+        parts.append(f"""SELECT '{name}' AS table_name, item, metric, value
+FROM (SELECT {item} AS item, CAST({metrics} AS DOUBLE) FROM ({sql}))
+UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (item))))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_DASHBOARD_SQL = _dashboard_sql()
+
+
+def _release_sql() -> str:
+    """Stored tables with the released keys replaced, under the names that the preparation reads."""
+    keys = {"ideb": ["id_escola", "ano", "ensino", "anos_escolares"], "inse": ["id_escola", "ano"]}
+    updated = []
+    for kind, columns in keys.items():
+        same = " AND ".join(f"r.{c} = s.{c}" for c in columns)
+        full = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+        updated.append(f"""{kind}_escola AS (
+  SELECT s.* FROM main.{kind}_escola s WHERE NOT EXISTS (SELECT 1 FROM release r WHERE r.tipo = '{kind}' AND {same})
+  UNION ALL BY NAME
+  SELECT ano, sigla_uf, id_municipio, id_escola, rede, {'ensino, anos_escolares, ideb' if kind == 'ideb' else 'valor_inse'}
+  FROM release WHERE tipo = '{kind}' AND {full})""")
+    return f"WITH release AS MATERIALIZED ({READ_CSV_EXPORTS_SQL}), {', '.join(updated)} SELECT * FROM ({PREPARE_SCHOOLS_SQL})"
+
+
+APPLY_EXPORT_RELEASE_SQL = _release_sql()

@@ -435,3 +435,23 @@ def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     return prepared_stats(spark, base_dir)
 
 
+
+
+# --- refreshing and testing -----------------------------------------------------------
+
+def publish_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace all tables of the dashboard's analysis pages at once."""
+    from schoolrisk.plans.dashboard import publish_dashboard as run
+    return run(spark, base_dir)
+
+
+def apply_export_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge received export files into the stored tables and prepare the schools again."""
+    from schoolrisk.plans.releases import apply_export_release as run
+    return run(spark, base_dir)
+
+
+def backtest_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on past years, test on the newest, against a lookup by state and network."""
+    from schoolrisk.plans.backtest import backtest_risk_model as run
+    return run(spark, base_dir)

@@ -18,7 +18,7 @@ from schoolrisk.operators.prepare import (BACKFILL_YEARS, FIXED_THRESHOLD, QUALI
                                           SOCIOECONOMIC_YEAR, Prepared, prepare_schools,
                                           prepare_schools_by_year)
 from schoolrisk.plans.store import commit, new_run_path, read_marker
-from schoolrisk.schemas import PREPARED, PREPARED_COLUMNS
+from schoolrisk.schemas import PREPARED, PREPARED_COLUMNS, RAW_TABLES
 from schoolrisk.session import workspace
 from schoolrisk.sources.tables import input_fingerprint, read_table, table_path
 
@@ -27,6 +27,11 @@ SOURCES = ("ideb_escola", "inse_escola", "transicao_uf")
 LAYOUT_VERSION = 2
 
 
+def export_paths(source: str | dict[str, str]) -> dict[str, str]:
+    """Path of each export: ``source`` is a data folder or names the paths itself."""
+    return {name: table_path(source, name) if isinstance(source, str) else source[name] for name in SOURCES}
+
+
 def stage(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as a Parquet table under ``folder`` and read it back.
 
@@ -38,31 +43,30 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def build_prepared(spark: SparkSession, base_dir: str, *, quality_year: int = QUALITY_YEAR,
+def build_prepared(spark: SparkSession, source: str | dict[str, str], *, quality_year: int = QUALITY_YEAR,
                    socio_year: int = SOCIOECONOMIC_YEAR, rate_year: int = RATE_YEAR,
                    fixed_threshold: float = FIXED_THRESHOLD,
                    hot_key_rows: int = HOT_KEY_ROWS) -> Prepared:
-    """Prepare from the exports under ``base_dir``; the joined rows are staged
+    """Prepare from the exports of ``source``; the joined rows are staged
     as Parquet so the fill-mean pass (three columns), the threshold pass (one
     column) and the final write reuse them without repeating the joins."""
     staging = f"{workspace(spark)}/staging/joined"
+    exports = [spark.read.schema(RAW_TABLES[name]).parquet(path) for name, path in export_paths(source).items()]
     return prepare_schools(
-        read_table(spark, base_dir, "ideb_escola"),
-        read_table(spark, base_dir, "inse_escola"),
-        read_table(spark, base_dir, "transicao_uf"),
+        *exports,
         quality_year=quality_year, socio_year=socio_year, rate_year=rate_year,
         fixed_threshold=fixed_threshold, hot_key_rows=hot_key_rows,
         materialize=lambda df: stage(df, staging))
 
 
-def prepared_entry(spark: SparkSession, base_dir: str, **params) -> dict:
+def prepared_entry(spark: SparkSession, source: str | dict[str, str], **params) -> dict:
     """Build (once) and return the committed prepared table's marker."""
-    digest = input_fingerprint(spark, [table_path(base_dir, t) for t in SOURCES],
+    digest = input_fingerprint(spark, list(export_paths(source).values()),
                                sorted(params.items()), LAYOUT_VERSION)
     folder = f"{workspace(spark)}/prepared/{digest}"
     marker = read_marker(spark, folder)
     if marker is None:
-        prepared = build_prepared(spark, base_dir, **params)
+        prepared = build_prepared(spark, source, **params)
         run = new_run_path(folder)
         prepared.table.write.parquet(run)
         marker = commit(spark, folder, run, prepared.stats())

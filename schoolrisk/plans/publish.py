@@ -29,7 +29,7 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(run)
 
 
-def publish_prepared(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def publish_prepared(spark: SparkSession, source: str | dict[str, str], target: str | None = None) -> DataFrame:
     """Publish the prepared table and its record as the newest version; return the rows.
 
     The table itself is the committed copy written by the preparation (it is
@@ -37,7 +37,7 @@ def publish_prepared(spark: SparkSession, base_dir: str, target: str | None = No
     part holds the threshold, the median flag and the fill means.
     """
     target = target or f"{outputs_dir(spark)}/prepared_schools"
-    marker = prepared_entry(spark, base_dir)
+    marker = prepared_entry(spark, source)
     record = spark.createDataFrame([(json.dumps(marker["meta"], default=str),)], "value string")
     run = new_run_path(target)
     record.coalesce(1).write.text(f"{run}/record")
