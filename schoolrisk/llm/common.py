@@ -64,6 +64,27 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
+#: A key is hot with more partners than this, or than one in ``HOT_KEYS`` of all rows, whichever is more.
+SLICE_PARTNERS, HOT_KEYS = 2_000, 100_000
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: list[str], partners: str, by: str, n_rows: int) -> DataFrame:
+    """``rows`` joined to ``table``, which has each key once, with no task for a whole hot key.
+
+    ``partners`` is the column of ``table`` that tells how many of the
+    ``n_rows`` rows have the key. Rows of hot keys are dealt over slices by a
+    hash of ``by``, and the table's row is copied to each slice. There are at
+    most ``HOT_KEYS`` hot keys, so their list is broadcast at any size.
+    """
+    size = max(SLICE_PARTNERS, n_rows // HOT_KEYS)
+    slices = F.ceil(F.col(partners) / size)
+    hot = table.where(F.col(partners) > size).select(*keys, slices.alias("_slices"))
+    dealt = (rows.join(F.broadcast(hot), keys, "left")
+             .withColumn("_slice", F.pmod(F.xxhash64(by), F.coalesce("_slices", F.lit(1)))).drop("_slices"))
+    copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+    return dealt.join(copies, [*keys, "_slice"]).drop("_slice")
+
+
 def fold(key: Column, folds: int) -> Column:
     """Stable fold number of a row: crc32 of the key as text, modulo ``folds``."""
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(folds))

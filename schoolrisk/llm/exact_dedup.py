@@ -4,15 +4,20 @@ Texts are equal when they agree byte for byte after every run of ASCII white
 space has become one space. Each distinct text has one index entry under its
 64-bit hash. The index is divided by the leading bits of the hash: a directory
 of ``2**depth`` pointers doubles until no bucket is overfull, and pointers
-whose buckets would stay small share one. Every text is sent to the one task
-that owns its bucket. There texts with the same hash are compared: equal ones
-share an entry, different ones form a chain. Documents find their entry
-through the directory, by bucket, hash and the SHA-256 of the text.
-
-Copies within one input partition are combined before they are sent to their
-bucket, so a text that fills a third of the table does not overload its owner. Null texts count as empty texts.
-Rows with the same doc_id and text are one document and stay or go together;
-a row without a doc_id is a copy of any row that has one and the same text.
+whose buckets would stay small share one.
+
+A text whose hash occurs once has no copy; its entry is made from the hash alone.
+Only texts with a hash that occurs again are sent and compared byte for byte.
+The task that owns their bucket chains different texts with the same hash.
+Documents find their entry by hash and SHA-256.
+
+Equal texts within one task are combined before they are sent, and documents
+that look up one entry are spread over tasks, so a text that fills a third of
+the table overloads none. The directory is broadcast only if it is small.
+
+Null texts count as empty texts. Rows with the same doc_id and text are one
+document and stay or go together; a row without a doc_id is a copy of any row
+that has one and the same text.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolrisk.llm.common import stored
+from schoolrisk.llm.common import spread_join, stored
+from schoolrisk.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 #: Most hashes of one bucket; its owner task compares their texts.
 BUCKET_ENTRIES = 10_000
@@ -62,44 +68,47 @@ def directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[int, Dat
     return depth, stored(prefixes.join(fitting, "bucket").groupBy("pointer").agg(F.min("bucket").alias("bucket")), "directory")
 
 
-def located(rows: DataFrame, depth: int, buckets: DataFrame) -> DataFrame:
-    """``rows`` with the bucket of their hash."""
-    return rows.withColumn("pointer", pointer(F.col("key"), depth)).join(F.broadcast(buckets), "pointer").drop("pointer")
+def located(rows: DataFrame, depth: int, buckets: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``rows``, which have different hashes, with the bucket of each."""
+    return (rows.withColumn("pointer", pointer(F.col("key"), depth))
+            .join(broadcast_if_small(buckets, max_broadcast_rows), "pointer").drop("pointer"))
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, int, DataFrame]:
-    """Index files with one row for each distinct text, and their directory (depth and buckets).
+def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Index files with one row for each distinct text, and the documents with the hashes by which they look it up.
 
-    Columns: bucket, key, chain (place among texts with the same hash),
-    text_sha256, keep_id (smallest doc_id), group_size.
+    Columns of the index: bucket, key, chain (place among texts with the same
+    hash), text_sha256, keep_id (smallest doc_id), group_size.
     """
     texts = keyed(docs)
-    depth, buckets = directory(stored(texts.select("key").distinct(), "index-keys"), capacity)
-    combined = (texts.withColumn("part", F.spark_partition_id()).groupBy("part", "key", "text")
-                .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    hashed = stored(texts.select("doc_id", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")), "text-hashes")
+    keys = stored(hashed.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("keep_id"),
+                                            F.min("text_sha256").alias("text_sha256")), "index-keys")
+    depth, buckets = directory(keys, capacity)
+    placed = located(keys, depth, buckets, max_broadcast_rows)
+    single = placed.where("rows = 1").select("bucket", "key", F.lit(1).alias("chain"), "text_sha256", "keep_id", F.col("rows").alias("group_size"))
+    again = stored(placed.where("rows > 1").select("bucket", "key", "rows"), "repeated-keys")
+    if again.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        repeated = texts.join(F.broadcast(again), "key")
+    else:
+        repeated = spread_join(texts, again, ["key"], "rows", "doc_id", hashed.count())
     chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    owned = (located(combined, depth, buckets).repartition("bucket").groupBy("bucket", "key", "text")
-             .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-             .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
-             .withColumn("chain", F.row_number().over(chain))
-             .select("bucket", "key", "chain", "text_sha256", "keep_id", "group_size"))
-    return stored(owned, "text-index"), depth, buckets
-
-
-def looked_up(docs: DataFrame, index: DataFrame, depth: int, buckets: DataFrame) -> DataFrame:
-    """The documents whose text has an entry in ``index``, with the columns of that entry."""
-    rows = keyed(docs).select("doc_id", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
-    return located(rows, depth, buckets).join(index, ["bucket", "key", "text_sha256"])
+    compared = (repeated.groupBy("bucket", "key", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+                .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
+                .repartition("bucket").withColumn("chain", F.row_number().over(chain)).select(single.columns))
+    return stored(single.union(compared), "text-index"), hashed
 
 
-def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per document: doc_id, keep_id, group_size, kept and text_sha256."""
-    return (looked_up(docs, *build_index(docs, capacity))
+    index, hashed = build_index(docs, capacity, max_broadcast_rows)
+    return (spread_join(hashed, index, ["key", "text_sha256"], "group_size", "doc_id", hashed.count())
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """The documents without later copies of a text, all columns kept; rows without a doc_id stay."""
-    index, depth, buckets = build_index(docs, capacity)
-    dropped = looked_up(docs, index.where("group_size > 1"), depth, buckets).where("doc_id <> keep_id").select("doc_id")
+    index, hashed = build_index(docs, capacity)
+    found = spread_join(hashed, index.where("group_size > 1"), ["key", "text_sha256"], "group_size", "doc_id", hashed.count())
+    dropped = found.where("doc_id <> keep_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

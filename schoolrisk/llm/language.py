@@ -9,7 +9,8 @@ equal priors, softened by the number of words.
 
 Texts that are null or have no letter are ``und`` with score 0. Ties go to the
 language that sorts first. Words are runs of letters in lower case. A model
-trained without any labelled text finds every text ``und``.
+trained without any labelled text finds every text ``und``. Repeated rows get
+equal results.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolrisk.llm.common import bounded_sample, map_batches
@@ -47,12 +48,10 @@ class LanguageModel:
     gram_scores: np.ndarray
 
 
-def train(labelled: DataFrame, per_language: int = 3000, max_words: int = 40_000,
-          max_grams: int = 60_000) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 3000) -> LanguageModel:
     """Fit on at most about ``per_language`` documents of each language (columns doc_id, text, lang).
 
-    The model keeps the ``max_words`` most frequent words and ``max_grams``
-    most frequent n-grams of each language, which bounds its size.
+    That bounds the model, which keeps every n-gram of these documents and every word found twice.
     """
     sample = bounded_sample(labelled.where("text is not null and lang is not null"), per_language, "lang")
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))).alias("item"))
@@ -62,11 +61,7 @@ def train(labelled: DataFrame, per_language: int = 3000, max_words: int = 40_000
         F.sequence(F.lit(1), F.greatest(F.length(padded) - k + 1, F.lit(1))), lambda i: F.substring(padded, i, k))))
     grams = (words.select("lang", F.explode(grams).alias("item"), "n").groupBy("lang", "item").agg(F.sum("n").alias("n")))
 
-    def top(counts: DataFrame, most: int) -> list:
-        order = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-        return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank").collect()
-
-    word_rows, gram_rows = top(words.where("n > 1"), max_words), top(grams, max_grams)
+    word_rows, gram_rows = words.where("n > 1").collect(), grams.collect()
     languages = sorted({r["lang"] for r in gram_rows})
     return LanguageModel(languages, *_table(word_rows, languages, lambda item: 0), *_table(gram_rows, languages, len))
 
@@ -114,7 +109,7 @@ class Scorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = LETTERS.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
+        if not self.model.languages or not any(c.isalpha() for word in words for c in word):  # signs such as ½ pass for letters
             return UNDETERMINED, 0.0
         if len(self) + len(words) > len(self.rows):
             self.clear()

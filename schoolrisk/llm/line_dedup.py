@@ -8,8 +8,7 @@ stays in the document with the largest doc_id alone. What is left of a text is
 put together again by position.
 
 Only hashes and positions are shuffled for the counts. A line that very many
-documents hold is spread over tasks: such lines are few whatever the size of
-the table, as each needs at least one in ``HOT_LINES`` of all lines.
+documents hold is spread over tasks.
 
 Null and empty texts have one empty line. Rows with the same doc_id are one
 document. Rows without a doc_id are not counted and keep their lines. A null
@@ -23,11 +22,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolrisk.llm.common import stored
+from schoolrisk.llm.common import spread_join, stored
 
 WHITE = " \t\n\x0b\x0c\r"
-#: At most so many lines count as hot, and so few holders of a line never make it hot.
-HOT_LINES, SLICE_HOLDERS = 100_000, 2_000
 
 
 def line_keys(docs: DataFrame, host: str | None, min_length: int) -> DataFrame:
@@ -43,21 +40,15 @@ def line_keys(docs: DataFrame, host: str | None, min_length: int) -> DataFrame:
 
 
 def repeated(keys: DataFrame, min_documents: int) -> DataFrame:
-    """Keys that at least ``min_documents`` documents hold: their number and the largest doc_id."""
-    return (keys.groupBy("key", "key2").agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-            .where(F.col("documents") >= min_documents))
+    """Keys that at least ``min_documents`` documents hold: their number of lines and the largest doc_id."""
+    return (keys.groupBy("key", "key2").agg(F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("lines"), F.max("doc_id").alias("keeper"))
+            .where(F.col("documents") >= min_documents).drop("documents"))
 
 
 def dropped_lines(keys: DataFrame, shared: DataFrame) -> DataFrame:
-    """Positions of the lines that go, per document. The holders of a hot line are dealt over several tasks."""
-    holders = max(SLICE_HOLDERS, keys.count() // HOT_LINES)
-    slices = F.ceil(F.col("documents") / holders)
-    hot = shared.where(F.col("documents") > holders).select("key", "key2", slices.alias("slices"))
-    dealt = (keys.join(F.broadcast(hot), ["key", "key2"], "left")
-             .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.coalesce("slices", F.lit(1)))))
-    spread = shared.select("key", "key2", "keeper", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)).alias("slice"))
-    return (dealt.join(spread, ["key", "key2", "slice"]).where("doc_id < keeper")
-            .groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped")))
+    """Positions of the lines that go, per document."""
+    found = spread_join(keys, shared, ["key", "key2"], "lines", "doc_id", keys.count())
+    return found.where("doc_id < keeper").groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, host: str | None = None, min_length: int = 20, min_documents: int = 3) -> DataFrame:

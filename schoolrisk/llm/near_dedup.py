@@ -12,9 +12,10 @@ five-word shingles is at least 0.75. The join is exact:
 3. Each set is compared with one other of its cells. That already joins most
    near copies, however many there are, without forming all pairs.
 4. Cells that still hold different groups are divided into tiles of similar
-   size. Sets of different groups meet there if their bitmaps allow it: a
-   bitmap holds the parity of the shingles hashed to each bit, so the number of
-   different bits bounds the overlap from above.
+   size, and a large tile into blocks, whose pairs are dealt to tasks. Sets of
+   different groups meet there if their bitmaps allow it: a bitmap holds the
+   parity of the shingles hashed to each bit, so the number of different bits
+   bounds the overlap from above.
 5. Every pair that remains is decided by intersecting the sorted shingles.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
@@ -36,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from schoolrisk.llm.common import map_batches, stored
+from schoolrisk.llm.common import HOT_KEYS, SLICE_PARTNERS, map_batches, spread_join, stored
 
 WIDTH = 5
 BITMAP_WORDS = 16
@@ -46,6 +47,8 @@ WIDE_BITS = 4096
 SAMPLE_EVERY, FREQUENT, MOST_FREQUENT = 10, 4, 2_000_000
 #: Up to so many ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Tiles with more sets are divided into blocks of about this many.
+BLOCK_SETS = 1_000
 
 RANDOM = np.random.default_rng(2024)
 BYTE_VALUES = RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,8 +121,11 @@ def describe(docs: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, signature bigint, signature2 bigint, bits array<bigint>")
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted shingles that many documents share, judged by a fixed share of all documents."""
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """Sorted shingles that many documents share, judged by a fixed share of all documents.
+
+    Also the most frequent ones with the ``slices`` over which their sets are to be dealt.
+    """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t) for t in _texts(batch)]
         return pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64), pa.int64())})
@@ -127,7 +133,10 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
     counts = (map_batches(sample, run, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
               .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT))
-    return np.sort(counts.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    found = counts.toPandas()
+    hot = found[:HOT_KEYS].assign(slices=found["count"] * SAMPLE_EVERY // SLICE_PARTNERS + 1)
+    hot = docs.sparkSession.createDataFrame(hot[hot["slices"] > 1][["shingle", "slices"]], "shingle bigint, slices bigint")
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64)), hot
 
 
 def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -162,14 +171,25 @@ def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(task, "shingle bigint, doc_id bigint")
 
 
-def cells(posted: DataFrame) -> DataFrame:
-    """Distinct groups of sets that share a posted shingle: columns cell, cell2, doc_id."""
-    same = Window.partitionBy("shingle")
-    return (posted.repartition("shingle")
-            .withColumn("members", F.count(F.lit(1)).over(same))
-            .withColumn("cell", F.bit_xor(F.xxhash64("doc_id")).over(same))
-            .withColumn("cell2", F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(same))
-            .where("members > 1").select("cell", "cell2", "doc_id").distinct())
+def cells(posted: DataFrame, hot: DataFrame) -> DataFrame:
+    """Distinct groups of sets that share a posted shingle: columns cell, cell2, doc_id.
+
+    A cell is named by what its members' ids amount to. For shingles in
+    ``hot`` that is found slice by slice and then put together.
+    """
+    same = Window.partitionBy("shingle", "slice")
+    dealt = posted.join(F.broadcast(hot), "shingle", "left").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    found = stored(dealt.repartition("shingle", "slice")
+                   .withColumn("members", F.count(F.lit(1)).over(same))
+                   .withColumn("cell", F.bit_xor(F.xxhash64("doc_id")).over(same))
+                   .withColumn("cell2", F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(same))
+                   .where("members > 1 or slice is not null").drop("slices"), "shared-shingles")
+    parts = found.where("slice is not null")
+    whole = (parts.drop("doc_id").distinct().groupBy("shingle")
+             .agg(F.sum("members").alias("members"), F.bit_xor("cell").alias("cell"), F.bit_xor("cell2").alias("cell2")).where("members > 1"))
+    sliced = parts.select("shingle", "doc_id").join(F.broadcast(whole), "shingle")  # no more rows than ``hot``
+    columns = ["cell", "cell2", "doc_id"]
+    return found.where("slice is null").select(columns).union(sliced.select(columns)).distinct()
 
 
 def sketch(found: np.ndarray) -> bytes:
@@ -257,13 +277,24 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame) -> D
     mixed = grouped.groupBy("cell", "cell2").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rows = stored(grouped.join(mixed.select("cell", "cell2"), ["cell", "cell2"]).join(sets, "doc_id")
                   .withColumn("band", F.floor(F.log("n_shingles") / math.log(4 / 3) + 1e-9)), "tiles")
-    row = F.struct("doc_id", "group", "n_shingles", "bits")
-    left = rows.select("cell", "cell2", "band", row.alias("x"))
+    tile, row = ["cell", "cell2", "band"], F.struct("doc_id", "group", "n_shingles", "bits")
+    left = rows.select(*tile, row.alias("x"))
     right = rows.select("cell", "cell2", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), row.alias("y"))
+    # Block i of one side meets block j of the other in the task of (i, j). Few tiles can be this large, so their list is small.
+    size = max(BLOCK_SETS, rows.count() // HOT_KEYS)
+    large = stored(right.groupBy(tile).count().where(F.col("count") > size)
+                   .select(*tile, F.ceil(F.col("count") / size).cast("int").alias("blocks")), "large-tiles")
+
+    def dealt(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        blocks = F.coalesce("blocks", F.lit(1))
+        return (side.join(F.broadcast(large), tile, "left").withColumn(own, F.pmod(F.xxhash64(f"{name}.doc_id"), blocks).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"))
+
+    left, right = dealt(left, "i", "j", "x"), dealt(right, "j", "i", "y")
     x, y = F.col("x"), F.col("y")
     smaller = F.struct(y["n_shingles"], y["doc_id"]) < F.struct(x["n_shingles"], x["doc_id"])
-    return (left.join(right, (left["cell"] == right["cell"]) & (left["cell2"] == right["cell2"]) & (left["band"] == right["band"])
-                      & smaller & (x["group"] != y["group"]) & (4 * y["n_shingles"] >= 3 * x["n_shingles"]) & similar_bits(x, y))
+    same = reduce(lambda a, b: a & b, [left[c] == right[c] for c in [*tile, "i", "j"]])
+    return (left.join(right, same & smaller & (x["group"] != y["group"]) & (4 * y["n_shingles"] >= 3 * x["n_shingles"]) & similar_bits(x, y))
             .select(F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b")).distinct())
 
 
@@ -271,12 +302,15 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     described = stored(describe(docs), "shingle-signatures")
     filled = described.where("n_shingles > 0")
-    same = filled.groupBy("signature", "signature2").agg(F.min("doc_id").alias("set_id"))
+    signature = ["signature", "signature2"]
+    same = stored(filled.groupBy(signature).agg(F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     sets = filled.select("doc_id", "n_shingles", "bits")
-    owner = stored(described.select("doc_id", "n_shingles", "signature", "signature2").join(same, ["signature", "signature2"], "left")
-                   .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")), "set-owners")
+    rows = filled.select("doc_id", "n_shingles", *signature)
+    n_rows = rows.count()
+    owner = stored(spread_join(rows, same, signature, "copies", "doc_id", n_rows).select("doc_id", "set_id"), "set-owners")
 
-    posted = cells(postings(docs.where("doc_id is not null"), frequent_shingles(docs)))
+    frequent, hot = frequent_shingles(docs)
+    posted = cells(postings(docs.where("doc_id is not null"), frequent), hot)
     members = stored(posted.join(owner, "doc_id").select("cell", "cell2", F.col("set_id").alias("doc_id")).distinct(), "cells")
     centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"))
     stars = members.join(centres, ["cell", "cell2"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
@@ -288,7 +322,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     labels = components(links)
     more = stored(verified(docs, remaining_pairs(members, sets, labels)), "more-links")
     labels = components(links.union(more))
-    return relabelled(owner.withColumnRenamed("set_id", "component_id"), labels, "component_id")
+    named = relabelled(same.where("set_id is not null").withColumnRenamed("set_id", "component_id"), labels, "component_id")
+    named = stored(named.union(same.where("set_id is null")), "named-sets")
+    found = spread_join(rows, named, signature, "copies", "doc_id", n_rows).select("doc_id", "n_shingles", "component_id")
+    return found.union(described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

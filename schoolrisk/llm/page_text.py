@@ -9,7 +9,7 @@ form the result, in page order, one line each.
 
 Weights are learned from labelled pages, given as pairs of HTML and main text.
 :func:`sample_pages` builds some from common layouts. Null and empty pages, and
-pages without content, give an empty text.
+pages without content, give an empty text. Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from math import exp, log
@@ -31,8 +32,11 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 #: Elements whose text belongs to the block around them.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never text of the page.
-HIDDEN = set("script style title textarea noscript template iframe svg select button object".split())
+#: Elements that hold plain characters up to their end tag, never text of the page.
+RAW = set("script style title textarea".split())
+#: Elements with tags inside whose content is never text of the page.
+HIDDEN = set("noscript template iframe svg select button object".split())
+MAY_HIDE = re.compile(f"<(?:{'|'.join(sorted(HIDDEN))})", re.I)
 VOID = set("area base col embed hr img input link meta param source track".split())
 #: Open elements that the start of another one ends.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -53,8 +57,48 @@ class Page:
         return len(self.parents) - 1
 
 
+def tags(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of each tag; raw content is passed over."""
+    at = 0
+    while match := TOKEN.search(html, at):
+        start, at = match.span()
+        name = (match[2] or "").lower()
+        if name in RAW and not match[1]:
+            end = re.compile(f"</{name}", re.I).search(html, at)
+            at = end.start() if end else len(html)
+            yield start, at, name, False, ""
+        else:
+            yield start, at, name, bool(match[1]), match[3] or ""
+
+
+def hidden_parts(html: str) -> dict[int, int]:
+    """Where each closed hidden element begins and ends. One that its parent's end leaves open, or that never ends, hides nothing."""
+    found: dict[int, int] = {}
+    if not MAY_HIDE.search(html):
+        return found
+    stack: list[tuple[str, int]] = []
+    opened: defaultdict[str, int] = defaultdict(int)
+    for start, end, name, ending, attributes in tags(html):
+        if not name or name in INLINE or name in VOID or name in RAW:
+            continue
+        if not ending:
+            if name not in HIDDEN or not attributes.endswith("/"):
+                stack.append((name, start))
+                opened[name] += 1
+        elif opened[name]:
+            while True:
+                last, begin = stack.pop()
+                opened[last] -= 1
+                if last == name:
+                    break
+            if name in HIDDEN:
+                found[begin] = end
+    return found
+
+
 def parse(html: str) -> Page:
     """The tree of block elements and text blocks; unclosed and misplaced tags are tolerated."""
+    hidden = hidden_parts(html)
     page = Page()
     stack = [("root", page.add(-1, ["root"]))]
     opened: defaultdict[str, int] = defaultdict(int)
@@ -72,38 +116,38 @@ def parse(html: str) -> Page:
     def close() -> None:
         opened[stack.pop()[0]] -= 1
 
-    while at < len(html):
-        match = TOKEN.search(html, at)
-        piece = unescape(html[at:match.start() if match else len(html)])
+    for start, end, name, ending, attributes in tags(html):
+        if start < at:
+            continue  # inside a hidden element
+        piece = unescape(html[at:start])
         parts.append(piece)
         linked += len(piece) if links else 0
-        if not match:
-            break
-        at = match.end()
-        if not match[2]:
+        at = end
+        if not name:
             continue
-        name, ending = match[2].lower(), bool(match[1])
         if name == "a":
             links = 0 if ending else 1
         if name == "br":
             parts.append(" ")
-        if name in INLINE:
-            continue
+        if name in HIDDEN:
+            at = hidden.get(start, end)
+        if name in INLINE or name in HIDDEN or name in RAW:
+            continue  # what can't be seen does not divide a text either
         flush()
         if ending:
             if opened[name]:
                 while stack[-1][0] != name:
                     close()
                 close()
-        elif name in HIDDEN:
-            end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
-            at = end.start() if end else len(html)
         elif name not in VOID:
             while stack[-1][0] in ENDS.get(name, ("p",)):
                 close()
-            words = {w for m in NAMED.finditer(match[3]) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())}
+            words = {w for m in NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())}
             stack.append((name, page.add(stack[-1][1], ["<" + name, *sorted(words)])))
             opened[name] += 1
+    piece = unescape(html[at:])
+    parts.append(piece)
+    linked += len(piece) if links else 0
     flush()
     return page
 

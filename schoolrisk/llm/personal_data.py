@@ -8,7 +8,8 @@ network addresses, the number of digits for phones. A word such as "phone" or
 
 Patterns are possessive and start only where a run of their characters starts
 (or a previous match ended), so one very long run costs linear time. Offsets
-count code points, end exclusive. Null texts have no spans.
+count code points, end exclusive. Null texts have no spans; repeated rows get
+equal results.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ from pyspark.sql import functions as F
 CONTEXT = 40
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
+#: Length of an international bank account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNTS = [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()]
+#: Matches are placed by groups of this many, so that a text full of them costs little more than its length.
+GROUP = 256
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -40,7 +51,7 @@ KINDS = [
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, r"\bip\b|address|host|server|login", "."),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, "card|visa|master|credit|debit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|cell|fax", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3}+)?+(?![A-Za-z0-9])", 0.8,
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{'|'.join(ACCOUNTS)})(?![A-Za-z0-9])", 0.8,
          "iban|account|bank|konto|compte|cuenta"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -90,11 +101,16 @@ def confirmed(kind: str, match: Column) -> Column:
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
-def find(text: Column, kind: Kind) -> Column:
-    """Array of spans of one kind; the text between matches gives both offsets and context."""
-    pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+def pieces(text: Column, kind: Kind) -> Column:
+    """The text between matches of a kind and the matches; null if there can't be any."""
+    possible = text.contains(kind.hint) if kind.hint else text.rlike("[0-9][0-9 -]{8}" if kind.name == "card" else "[A-Z]{2}[0-9]{2}")
+    return F.when(possible, F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
+                                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match")))
+
+
+def spans(found: Column, kind: Kind) -> Column:
+    """Array of confirmed spans from :func:`pieces`, whose lengths add up to the offsets."""
+    none = F.array().cast(f"array<{SPAN}>")
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -102,19 +118,25 @@ def find(text: Column, kind: Kind) -> Column:
         near = F.lower(F.right(piece["gap"], F.lit(CONTEXT))).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, (1 - kind.score) / 2).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))
-        found = F.when(piece["match"].isNotNull() & confirmed(kind.name, piece["match"]),
-                       F.concat(state["spans"], F.array(span.cast(SPAN)))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+        kept = F.when(piece["match"].isNotNull() & confirmed(kind.name, piece["match"]),
+                      F.concat(state["spans"], F.array(span.cast(SPAN)))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), kept.alias("spans"))
+
+    def add_group(state: Column, group: Column) -> Column:
+        inner = F.aggregate(group, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(F.array(inner), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(state["groups"], F.array(new["spans"])).alias("groups")))[0]
 
-    spans = F.aggregate(pieces, start, add, lambda state: state["spans"])
-    possible = text.contains(kind.hint) if kind.hint else text.rlike("[0-9][0-9 -]{8}")
-    return F.when(possible, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / GROUP).cast("int")), lambda i: F.slice(found, i * GROUP + 1, GROUP))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("groups"))
+    return F.when(found.isNull(), none).otherwise(F.flatten(F.aggregate(groups, start, add_group, lambda state: state["groups"])))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id and one array of spans for each kind, named after it."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", *[find(text, kind).alias(kind.name) for kind in KINDS])
+    found = docs.select("doc_id", *[pieces(text, kind).alias(kind.name) for kind in KINDS])
+    return found.select("doc_id", *[spans(F.col(kind.name), kind).alias(kind.name) for kind in KINDS])
 
 
 def listed(spans: Column) -> Column:

@@ -92,7 +92,7 @@ def measure_documents(docs: DataFrame, host: str) -> DataFrame:
         found = pa.RecordBatch.from_pylist([measure(t) for t in batch["text"].to_pylist()], schema)
         return pa.RecordBatch.from_arrays([batch["doc_id"], batch["host"], *found.columns], ["doc_id", "host", *found.schema.names])
 
-    return map_batches(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text"), run,
+    return map_batches(docs.select("doc_id", F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).alias("host"), "text"), run,
                        "doc_id bigint, host string, " + ", ".join(f"{c} bigint" for c in [*COUNTS, "text_key"])
                        + ", lines array<struct<key:bigint,words:bigint>>")
 

@@ -13,7 +13,9 @@ update until none changes. Words above one half form the reported spans (code
 points, end exclusive). A document's score is a logistic function of its
 highest marginal, their sum, and their sum for its length.
 
-Null, empty and wordless texts have score 0 and no spans.
+All weights follow the gradient of the likelihood of the labelled tokens.
+
+Null, empty and wordless texts have score 0 and no spans. Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -50,12 +52,16 @@ class Field:
 
 def features(word: str) -> list[str]:
     """The word itself, its beginnings and its ending."""
-    word = word[:40]
     return ["=" + word, "$" + word[-3:], *("^" + word[:k] for k in PREFIXES if k <= len(word))]
 
 
-def marginals(emissions: np.ndarray, starts: np.ndarray, field: Field) -> np.ndarray:
-    """Probability of ``toxic`` for each word of the documents that begin at ``starts``."""
+def find_words(text: str | None) -> list[str]:
+    """The words of a text in lower case. Only then is each lowered, so that places in the text stay right."""
+    return [w.lower() for w in WORD.findall(text)] if text else []
+
+
+def messages(emissions: np.ndarray, starts: np.ndarray, field: Field) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of ``toxic`` that reach each word from before and from after it, for the documents that begin at ``starts``."""
     step = np.exp(field.transitions)
     first = np.zeros(len(emissions), bool)
     first[starts] = True
@@ -74,10 +80,36 @@ def marginals(emissions: np.ndarray, starts: np.ndarray, field: Field) -> np.nda
         return incoming
 
     forward = settle(emissions, first, field.start, 1, step)
-    backward = settle(emissions, last, 0.0, -1, step.T)
+    return forward, settle(emissions, last, 0.0, -1, step.T)
+
+
+def marginals(emissions: np.ndarray, starts: np.ndarray, field: Field) -> np.ndarray:
+    """Probability of ``toxic`` for each word."""
+    forward, backward = messages(emissions, starts, field)
     return 1 / (1 + np.exp(-np.clip(emissions + forward + backward, -60, 60)))
 
 
+def gradient(truth: np.ndarray, emissions: np.ndarray, starts: np.ndarray, field: Field) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+    """Gradient of the log likelihood of the labels by emissions, transitions and start, and the marginals.
+
+    A transition's expected number is the sum of the joint probabilities of
+    neighbours: what reaches the left one from before, the potential between them, and what
+    reaches the right one from after.
+    """
+    forward, backward = messages(emissions, starts, field)
+    found = 1 / (1 + np.exp(-np.clip(emissions + forward + backward, -60, 60)))
+    inside = np.ones(len(truth), bool)
+    inside[starts] = False
+    right = np.flatnonzero(inside)
+    left = right - 1
+    before, after = np.clip((emissions + forward)[left], -60, 60), np.clip((emissions + backward)[right], -60, 60)
+    joint = np.exp(np.array([[field.transitions[s, t] + s * before + t * after for t in (0, 1)] for s in (0, 1)]))
+    expected = (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+    toxic = truth > 0.5
+    observed = np.array([[np.sum((toxic[left] == s) & (toxic[right] == t)) for t in (0, 1)] for s in (0, 1)])
+    return truth - found, observed - expected, float((truth - found)[starts].sum()), found
+
+
 def summaries(found: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """What each document's marginals amount to: a constant, the highest, their sum, and their sum for its length."""
     total, length = np.add.reduceat(found, starts), np.diff(np.append(starts, len(found)))
@@ -136,7 +168,7 @@ def train(labelled: DataFrame, per_class: int = 1500, rounds: int = 40) -> Field
     """Fit on about ``per_class`` documents of each label (columns doc_id, text, toxic)."""
     rows = (bounded_sample(labelled.where("text is not null and toxic is not null"), per_class, "toxic")
             .select("doc_id", "text", "toxic").toPandas().sort_values("doc_id"))
-    words = [WORD.findall(t.lower()) for t in rows["text"]]
+    words = [find_words(t) for t in rows["text"]]
     filled = distinct(words)
     words, toxic = [words[i] for i in filled], rows["toxic"].to_numpy(int)[filled] == 1
     if not words or toxic.all() or not toxic.any():
@@ -153,22 +185,21 @@ def train(labelled: DataFrame, per_class: int = 1500, rounds: int = 40) -> Field
 
     weights, bias = np.zeros(len(names)), -4.0
     field = Field({}, bias, -1.0, np.array([[0.5, -0.5], [-0.5, 0.5]]), np.zeros(4))
-    inside = np.ones(len(truth), bool)
-    inside[starts] = False
-    before, now = truth[:-1][inside[1:]], truth[1:][inside[1:]]
+    moves, move_memory = np.zeros(5), np.zeros(5)  # four transitions and the start
     memory = np.zeros(len(names))
     for _ in range(rounds):
         emissions = np.bincount(of_word, weights[of_feature], len(vocabulary))[tokens] + bias
-        found = marginals(emissions, starts, field)
-        error = np.bincount(tokens, truth - found, len(vocabulary))
-        gradient = np.bincount(of_feature, error[of_word], len(names)) / np.sqrt(frequency) - 0.02 * weights
-        memory += gradient ** 2
-        weights += 0.5 * gradient / np.sqrt(memory + 1e-3)
-        bias += 2.0 * (truth - found).mean() / max(truth.mean(), 1e-6) * 0.1
-        # transitions: observed against expected share of toxic words that follow a toxic word
-        p, q = found[:-1][inside[1:]], found[1:][inside[1:]]
-        field.transitions[1, 1] += 0.2 * ((before * now).sum() - (p * q).sum()) / max(1.0, before.sum())
-        field.transitions[1, 1] = np.clip(field.transitions[1, 1], -2, 2)
+        errors, by_transition, by_start, found = gradient(truth, emissions, starts, field)
+        error = np.bincount(tokens, errors, len(vocabulary))
+        slope = np.bincount(of_feature, error[of_word], len(names)) / np.sqrt(frequency) - 0.02 * weights
+        memory += slope ** 2
+        weights += 0.5 * slope / np.sqrt(memory + 1e-3)
+        bias += 0.2 * errors.mean() / max(truth.mean(), 1e-6)
+        moves[:] = [*by_transition.ravel(), by_start]
+        move_memory += moves ** 2
+        moves *= 0.1 / np.sqrt(move_memory + 1e-3)
+        field.transitions += moves[:4].reshape(2, 2)
+        field.start += moves[4]
     keep = np.abs(weights) > 0.01
     return Field({f: float(weights[i]) for f, i in names.items() if keep[i]}, float(bias), field.start, field.transitions,
                  fit_documents(summaries(found, starts), toxic))
@@ -194,7 +225,7 @@ def _emissions(field: Broadcast) -> Emissions:
 
 def tag(texts: list[str | None], emissions: Emissions) -> tuple[list[float], list[list[dict]]]:
     """Score and toxic spans of each text."""
-    words = [WORD.findall(t.lower()) if t else [] for t in texts]
+    words = [find_words(t) for t in texts]
     lengths = np.array([len(w) for w in words])
     scores, spans = np.zeros(len(texts)), [[] for _ in texts]
     filled = np.flatnonzero(lengths)

@@ -10,7 +10,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from schoolrisk.llm import line_dedup, prefix_trie, radix_tree, resampling
+from schoolrisk.llm import common, line_dedup, prefix_trie, radix_tree, resampling
 
 LONG = "a line that is long enough to count"
 
@@ -30,8 +30,8 @@ def lined(spark):
 @pytest.mark.parametrize("host", [None, "source"])
 @pytest.mark.parametrize("hot", [2_000, 2])
 def test_repeated_lines(lined, host, hot, monkeypatch):
-    monkeypatch.setattr(line_dedup, "SLICE_HOLDERS", hot)  # the second deals every shared line over several tasks
-    monkeypatch.setattr(line_dedup, "HOT_LINES", 10**9)
+    monkeypatch.setattr(common, "SLICE_PARTNERS", hot)  # the second deals every shared line over several tasks
+    monkeypatch.setattr(common, "HOT_KEYS", 10**9)
     rows, table = lined
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

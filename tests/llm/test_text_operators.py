@@ -114,8 +114,8 @@ def test_exact_copies(docs, rows):
     groups = {}
     for i in sorted(rows):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", rows[i]["text"] or ""), []).append(i)
-    for capacity in (200_000, 2):  # the second makes the directory double
-        found = {r["doc_id"]: r for r in exact_dedup.find_copies(docs, capacity).collect()}
+    for capacity, broadcast in ((200_000, 100_000), (2, 100_000), (2, 0)):  # a small capacity makes the directory double
+        found = {r["doc_id"]: r for r in exact_dedup.find_copies(docs, capacity, broadcast).collect()}
         assert len(found) == len(rows)
         for ids in groups.values():
             assert all((found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (ids[0], len(ids), i == ids[0]) for i in ids)
@@ -128,9 +128,8 @@ def test_exact_copies_are_told_apart_in_their_bucket(docs, monkeypatch):
     expected = {tuple(r) for r in exact_dedup.find_copies(docs).collect()}
     monkeypatch.setattr(exact_dedup, "keyed", lambda table: table.select(
         "doc_id", exact_dedup.normalised(F.col("text")).alias("text")).withColumn("key", F.length("text").cast("long") % 3 * (1 << 61)))
-    index, _, buckets = exact_dedup.build_index(docs, capacity=1)
-    entries = index.collect()
-    assert {r["bucket"] for r in entries} == {r["bucket"] for r in buckets.collect()} and len({r["bucket"] for r in entries}) > 1
+    entries = exact_dedup.build_index(docs, capacity=1)[0].collect()
+    assert len({r["bucket"] for r in entries}) > 1
     assert max(r["chain"] for r in entries) > 1
     assert {tuple(r) for r in exact_dedup.find_copies(docs, capacity=1).collect()} == expected
 
