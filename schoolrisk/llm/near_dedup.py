@@ -274,8 +274,9 @@ def similar_bits(x: Column, y: Column) -> Column:
 def remaining_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of sets that share a cell but no group yet, as far as size and bitmap allow."""
     grouped = relabelled(members.withColumn("group", F.col("doc_id")), labels, "group")
-    mixed = grouped.groupBy("cell", "cell2").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = stored(grouped.join(mixed.select("cell", "cell2"), ["cell", "cell2"]).join(sets, "doc_id")
+    mixed = (grouped.groupBy("cell", "cell2").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("members"))
+             .where("low < high").select("cell", "cell2", "members"))
+    rows = stored(spread_join(grouped, mixed, ["cell", "cell2"], "members", "doc_id", members.count()).drop("members").join(sets, "doc_id")
                   .withColumn("band", F.floor(F.log("n_shingles") / math.log(4 / 3) + 1e-9)), "tiles")
     tile, row = ["cell", "cell2", "band"], F.struct("doc_id", "group", "n_shingles", "bits")
     left = rows.select(*tile, row.alias("x"))
@@ -312,8 +313,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     frequent, hot = frequent_shingles(docs)
     posted = cells(postings(docs.where("doc_id is not null"), frequent), hot)
     members = stored(posted.join(owner, "doc_id").select("cell", "cell2", F.col("set_id").alias("doc_id")).distinct(), "cells")
-    centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"))
-    stars = members.join(centres, ["cell", "cell2"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    centres = members.groupBy("cell", "cell2").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("members"))
+    stars = spread_join(members, centres, ["cell", "cell2"], "members", "doc_id", members.count()).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     row = F.struct("n_shingles", "bits")
     stars = (stars.join(sets.select(F.col("doc_id").alias("a"), row.alias("x")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), row.alias("y")), "b").where(similar_bits(F.col("x"), F.col("y"))))
