@@ -671,3 +671,80 @@ def _release_sql() -> str:
 
 
 APPLY_EXPORT_RELEASE_SQL = _release_sql()
+
+
+def _registry_sql() -> str:
+    clean = f"""SELECT id_escola, ano, nullif(upper(trim(sigla_uf, ' ')), '') AS sigla_uf, id_municipio,
+       nullif({_net("trim(rede, ' ')")}, '') AS rede FROM"""
+    names = ["sigla_uf", "id_municipio", "rede"]
+    agreed = ",\n".join(f"""agreed_{c} AS (
+  SELECT id_escola, {c} FROM a WHERE {c} IS NOT NULL GROUP BY id_escola, {c}
+  QUALIFY row_number() OVER (PARTITION BY id_escola ORDER BY count(*) DESC, max(ano) DESC, {c}) = 1)""" for c in names)
+    joins = " ".join(f"LEFT JOIN agreed_{c} USING (id_escola)" for c in names)
+    return f"""
+WITH a AS (SELECT * FROM ({clean} ideb_escola UNION ALL {clean} inse_escola) WHERE id_escola IS NOT NULL),
+{agreed}
+SELECT a.id_escola, any_value(agreed_sigla_uf.sigla_uf), any_value(agreed_id_municipio.id_municipio), any_value(agreed_rede.rede),
+       count(*), min(ano), max(ano), count(DISTINCT a.sigla_uf), count(DISTINCT a.id_municipio), count(DISTINCT a.rede),
+       count(*) FILTER (WHERE a.sigla_uf IS DISTINCT FROM agreed_sigla_uf.sigla_uf OR a.rede IS DISTINCT FROM agreed_rede.rede)
+FROM a {joins} GROUP BY a.id_escola
+"""
+
+
+SCHOOL_REGISTRY_SQL = _registry_sql()
+
+
+def _drift_sql(training_year: int = 2021) -> str:
+    """Numbers by the greatest gap between cumulative shares, categories by half the summed gaps."""
+    numbers = " UNION ALL ".join(f"SELECT ano, '{c}' AS input_name, round({c}, 6) AS v FROM b WHERE {c} IS NOT NULL"
+                                 for c in ["ideb", "nivel_socioeconomico", "taxa_evasao_historica"])
+    texts = " UNION ALL ".join(f"SELECT ano, '{c}' AS input_name, {c} AS v FROM b" for c in ["sigla_uf", "rede"])
+    return f"""
+WITH b AS MATERIALIZED ({PREPARE_SCHOOLS_BY_YEAR_SQL}),
+numbers AS (SELECT ano, input_name, v, count(*) AS n FROM ({numbers}) GROUP BY ALL),
+reached AS (
+  SELECT x.input_name, x.v, c.ano, coalesce(sum(c.n) FILTER (c.v <= x.v), 0) / sum(c.n) AS share
+  FROM (SELECT DISTINCT input_name, v FROM numbers) x JOIN numbers c USING (input_name) GROUP BY ALL),
+texts AS (SELECT ano, input_name, v, count(*) AS n FROM ({texts}) GROUP BY ALL),
+held AS (
+  SELECT x.input_name, x.v, y.ano, coalesce(any_value(t.n), 0) / any_value(y.n) AS share
+  FROM (SELECT DISTINCT input_name, v FROM texts) x CROSS JOIN (SELECT ano, count(*) AS n FROM b GROUP BY ano) y
+  LEFT JOIN texts t ON t.input_name = x.input_name AND t.ano = y.ano AND t.v IS NOT DISTINCT FROM x.v GROUP BY ALL),
+gaps AS (
+  SELECT o.ano, o.input_name, max(abs(o.share - l.share)) AS distance FROM reached o
+  JOIN reached l ON l.input_name = o.input_name AND l.v = o.v AND l.ano = {training_year} GROUP BY ALL
+  UNION ALL
+  SELECT o.ano, o.input_name, sum(abs(o.share - l.share)) / 2 FROM held o
+  JOIN held l ON l.input_name = o.input_name AND l.v IS NOT DISTINCT FROM o.v AND l.ano = {training_year} GROUP BY ALL)
+SELECT y.ano, i.input_name, y.n_rows, g.distance
+FROM (SELECT ano, count(*) AS n_rows FROM b WHERE ano <> {training_year} GROUP BY ano) y
+CROSS JOIN (SELECT unnest(['ideb', 'nivel_socioeconomico', 'taxa_evasao_historica', 'sigla_uf', 'rede']) AS input_name) i
+LEFT JOIN gaps g ON g.ano = y.ano AND g.input_name = i.input_name
+"""
+
+
+INPUT_DRIFT_SQL = _drift_sql()
+
+
+def _review_sql() -> str:
+    """Both sides row by row; a key is the same if neither side has rows left over after the other's are taken away."""
+    parts = []
+    for kind, keys, rows in [("ideb", ["id_escola", "ano", "ensino", "anos_escolares"], f"sigla_uf, {_net('rede')} AS rede, {_nan('ideb')} AS v"),
+                             ("inse", ["id_escola", "ano"], f"{_nan('valor_inse')} AS v")]:
+        names = ", ".join(keys)
+        full = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        shown = ", ".join(keys if kind == "ideb" else [*keys, "NULL AS ensino", "NULL AS anos_escolares"])
+        sides = (f"{kind}_r AS (SELECT {names}, {rows} FROM release WHERE tipo = '{kind}' AND {full}),\n"
+                 f"{kind}_s AS (SELECT {names}, {rows} FROM {kind}_escola)")
+        parts.append((sides, f"""SELECT '{kind}' AS tipo, {shown},
+  CASE WHEN coalesce(s.n, 0) = 0 THEN 'new' WHEN d.other IS NULL THEN 'same' ELSE 'changed' END AS status,
+  coalesce(s.n, 0), r.n, s.mean, r.mean
+FROM (SELECT {names}, count(*) AS n, avg(v) AS mean FROM {kind}_r GROUP BY ALL) r
+LEFT JOIN (SELECT {names}, count(*) AS n, avg(v) AS mean FROM {kind}_s GROUP BY ALL) s USING ({names})
+LEFT JOIN (SELECT DISTINCT {names}, true AS other FROM (
+  (FROM {kind}_r EXCEPT ALL FROM {kind}_s) UNION ALL (FROM {kind}_s EXCEPT ALL FROM {kind}_r))) d USING ({names})"""))
+    return (f"WITH release AS MATERIALIZED ({READ_CSV_EXPORTS_SQL}),\n" + ",\n".join(p[0] for p in parts)
+            + "\n" + "\nUNION ALL\n".join(p[1] for p in parts))
+
+
+REVIEW_EXPORT_RELEASE_SQL = _review_sql()

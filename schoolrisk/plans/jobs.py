@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolrisk.operators import analytics, audits, features, metrics, profiling, scenarios
+from schoolrisk.operators import analytics, audits, drift, features, metrics, profiling, registry, scenarios
 from schoolrisk.operators import prepare as prep
 from schoolrisk.plans import scoring
 from schoolrisk.plans.model import trained_model
@@ -435,6 +435,14 @@ def preparation_record(spark: SparkSession, base_dir: str) -> dict:
     return prepared_stats(spark, base_dir)
 
 
+def school_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreed state, municipality and network of every school code, from all editions."""
+    return registry.school_registry(read_table(spark, base_dir, "ideb_escola"), read_table(spark, base_dir, "inse_escola"))
+
+
+def input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of each year's model inputs from those of the year the model learned from."""
+    return drift.input_drift(_by_year(spark, base_dir), prep.QUALITY_YEAR)
 
 
 # --- refreshing and testing -----------------------------------------------------------
@@ -451,6 +459,12 @@ def apply_export_release(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(spark, base_dir)
 
 
+def review_export_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the received export files would change, key by key, before they are applied."""
+    from schoolrisk.plans.release_review import review_export_release as run
+    return run(spark, base_dir)
+
+
 def backtest_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on past years, test on the newest, against a lookup by state and network."""
     from schoolrisk.plans.backtest import backtest_risk_model as run
