@@ -363,6 +363,13 @@ def score_scenario_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.score_scenario_grid(model, prepared)
 
 
+def explain_school_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each model input raises or lowers every school's predicted risk."""
+    from schoolrisk.plans.explain import explain_school_risk as run
+    model, _, prepared = trained_model(spark, base_dir)
+    return run(model, prepared, left_rows_bound=prepared.count())
+
+
 def refresh_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from schoolrisk.plans.refresh import refresh_risk_model as run
     return run(spark, base_dir)
@@ -469,3 +476,9 @@ def backtest_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on past years, test on the newest, against a lookup by state and network."""
     from schoolrisk.plans.backtest import backtest_risk_model as run
     return run(spark, base_dir)
+
+
+def forecast_school_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which schools will be at high dropout risk in the next edition."""
+    from schoolrisk.plans.forecast import forecast_school_risk as run
+    return run(spark, base_dir)
