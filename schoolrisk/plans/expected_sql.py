@@ -748,3 +748,20 @@ LEFT JOIN (SELECT DISTINCT {names}, true AS other FROM (
 
 
 REVIEW_EXPORT_RELEASE_SQL = _review_sql()
+
+#: Compares every school at risk with every other school of its network.
+PEER_SCHOOLS_SQL = f"""
+WITH labelled AS MATERIALIZED ({PREPARE_SCHOOLS_SQL}),
+s AS MATERIALIZED (
+  SELECT id_escola, rede, max(alta_evasao) AS risk, any_value(i.v) AS ideb, any_value(n.v) AS level FROM labelled
+  JOIN (SELECT id_escola, avg(ideb) AS v FROM ({QUALITY_INDEX_YEAR_SQL}) GROUP BY 1) i USING (id_escola)
+  JOIN (SELECT id_escola, avg(nivel_socioeconomico) AS v FROM ({SOCIOECONOMIC_YEAR_SQL}) GROUP BY 1) n USING (id_escola)
+  WHERE rede IS NOT NULL AND i.v IS NOT NULL AND n.v IS NOT NULL GROUP BY id_escola, rede),
+pairs AS (
+  SELECT a.id_escola, a.rede, p.id_escola AS peer_id, a.ideb, a.level, p.ideb AS peer_ideb, p.level AS peer_level,
+         round(sqrt(((a.ideb - p.ideb) / 10) ** 2 + ((a.level - p.level) / 50) ** 2), 9) AS distance
+  FROM s a JOIN s p ON a.rede = p.rede AND a.risk = 1 AND p.risk = 0)
+SELECT id_escola, rede, (row_number() OVER nearest)::INTEGER AS posicao, peer_id, distance, ideb, level, peer_ideb, peer_level
+FROM pairs WINDOW nearest AS (PARTITION BY id_escola, rede ORDER BY distance, peer_id)
+QUALIFY row_number() OVER nearest <= 5
+"""

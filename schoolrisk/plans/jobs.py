@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolrisk.operators import analytics, audits, drift, features, metrics, profiling, registry, scenarios
+from schoolrisk.operators import analytics, audits, drift, features, metrics, peers, profiling, registry, scenarios
 from schoolrisk.operators import prepare as prep
 from schoolrisk.plans import scoring
 from schoolrisk.plans.model import trained_model
-from schoolrisk.plans.preparation import by_year_entry, by_year_table, prepared_stats, prepared_table
+from schoolrisk.plans.preparation import by_year_entry, by_year_table, prepared_stats, prepared_table, stage
 from schoolrisk.plans.publish import outputs_dir, publish_table
 from schoolrisk.plans.store import point, publish
 from schoolrisk.session import workspace
@@ -447,6 +447,12 @@ def school_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.school_registry(read_table(spark, base_dir, "ideb_escola"), read_table(spark, base_dir, "inse_escola"))
 
 
+def peer_schools(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most similar schools that are not at risk, for every school at risk."""
+    schools = peers.measured_schools(_prepared(spark, base_dir), quality_index_year(spark, base_dir), socioeconomic_year(spark, base_dir))
+    return peers.nearest_peers(stage(schools, f"{workspace(spark)}/staging/schools"))
+
+
 def input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each year's model inputs from those of the year the model learned from."""
     return drift.input_drift(_by_year(spark, base_dir), prep.QUALITY_YEAR)
