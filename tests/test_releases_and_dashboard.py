@@ -31,7 +31,14 @@ def test_release_rows_replace_stored_rows_of_their_key(spark, broadcast):
     assert_same_rows(releases.replace_by_key(after, release, ["id", "ano"], max_broadcast_rows=broadcast).collect(), expected)
 
 
-def test_a_release_applied_twice_equals_once_and_resumes(spark, sf0001, monkeypatch):
+def test_many_released_keys_are_not_broadcast(spark, capsys):
+    stored = spark.createDataFrame([(1, 2021), (2, 2021)], "id bigint, ano int")
+    releases.without_keys(stored, stored.where("id = 1"), ["id", "ano"], max_broadcast_rows=0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_release_applied_twice_equals_once_and_resumes(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(releases, "workspace", lambda _: str(tmp_path))  # no earlier run has committed this release here
     stored = {name: table_path(sf0001, name) for name in ("ideb_escola", "inse_escola", "transicao_uf")}
     lines = table_path(sf0001, "exportacao_linhas")
     commit = releases.commit
