@@ -33,8 +33,15 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows (null equal to null, NaN equal to NaN) and the excess."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+    """Rows, distinct rows (null equal to null, NaN equal to NaN) and the excess.
+
+    Rows are told apart by 128 bits of hashes over all columns, so a task holds
+    and moves a few bytes a row however long its texts are. The hashes skip
+    nulls; the list of null columns, hashed too, keeps (null, 1) and (1, null) apart.
+    """
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in df.columns])
+    digests = [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"digest_{seed}") for seed in (1, 2)]
+    per_row = df.select(*digests).groupBy("digest_1", "digest_2").agg(F.count(F.lit(1)).alias("c"))
     return per_row.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_rows"),
                        F.count(F.lit(1)).alias("n_distinct")) \
                   .select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct",
