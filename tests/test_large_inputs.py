@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from schoolrisk.operators.audits import duplicate_rows
+from schoolrisk.plans.release_review import compare_by_key
 
 
 def test_repeated_rows_are_counted_without_moving_their_texts(spark, capsys):
@@ -12,3 +13,12 @@ def test_repeated_rows_are_counted_without_moving_their_texts(spark, capsys):
     assert [tuple(r) for r in counted.collect()] == [("t", 7, 5, 2)]
     counted.explain()
     assert "hashpartitioning(x" not in capsys.readouterr().out
+
+
+def test_stored_rows_of_other_keys_are_left_out_before_counting(spark, capsys):
+    stored = spark.createDataFrame([(1, 2015, 50.0), (1, 2015, 50.0), (2, 2015, 40.0)], "id_escola bigint, ano int, valor_inse double")
+    compared = compare_by_key(stored, stored.where("id_escola = 1"), "inse", max_broadcast_rows=0)
+    assert [(r.id_escola, r.status, r.stored_rows) for r in compared.collect()] == [(1, "same", 2)]
+    compared.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "Broadcast" not in plan
