@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from schoolrisk.operators.joins import broadcast_if_small
 from schoolrisk.schemas import RAW_TABLES
+from schoolrisk.session import ensure_checkpoint_dir
 from schoolrisk.sources.csv_exports import NULL_TOKENS, split_fields
 from schoolrisk.sources.tables import table_path
 
@@ -29,8 +30,10 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("line"), F.col("value").alias("text")))
-    odd = F.length(F.regexp_replace("text", '[^"]', "")) % 2 == 1
-    blocks = lines.groupBy("file", "block").agg(F.count_if(odd).alias("odd"), F.min("line").alias("first"))
+    odd = (F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2 == 1
+    ensure_checkpoint_dir(spark)
+    # one short row per block, kept so that the files are not read again for each use
+    blocks = lines.groupBy("file", "block").agg(F.count_if(odd).alias("odd"), F.min("line").alias("first")).checkpoint()
     if blocks.where("odd > 0").isEmpty():
         records = lines.select("file", "block", "line", "text")
     else:
@@ -50,7 +53,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         records = whole.unionByName(joined)
     first = F.col("block").eqNullSafe(F.lit(0)) & (F.col("line") == F.col("first"))
     starts = broadcast_if_small(blocks.where("block = 0").select("file", "first"))
-    return (records.join(starts, "file", "left").select("file", F.regexp_replace("text", r"\r\z", "").alias("text"), F.coalesce(first, F.lit(False)).alias("is_header"))
+    text = F.when(F.endswith("text", F.lit("\r")), F.substr("text", F.lit(1), F.length("text") - 1)).otherwise(F.col("text"))
+    return (records.join(starts, "file", "left").select("file", text.alias("text"), F.coalesce(first, F.lit(False)).alias("is_header"))
             .where("text <> ''"))
 
 
@@ -61,24 +65,29 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     quotes or with a number that does not parse stops the job.
     """
     records = csv_records(spark, path)
+    schema = RAW_TABLES[name]
     header = F.transform(split_fields(F.regexp_replace("text", "^\ufeff", ""))[0], lambda name: F.trim(name))
-    headers = records.where("is_header").select("file", header.alias("header"))
+    # each file's header tells once where its records hold the declared columns; 0 is nowhere
+    places = F.transform(F.lit(schema.names), lambda column: F.array_position("header", column).cast("int"))
+    headers = (records.where("is_header").select("file", header.alias("header"))
+               .select("file", F.size("header").alias("width"), places.alias("places")).checkpoint())
     fields, closed = split_fields(F.col("text"))
     rows = (records.where("not is_header").select("file", fields.alias("fields"), closed.alias("closed"))
             .join(broadcast_if_small(headers), "file"))
-    sound = F.col("closed") & (F.size("fields") == F.size("header"))
+    sound = F.col("closed") & (F.size("fields") == F.col("width"))
     checked = F.when(sound, F.col("fields")).otherwise(F.raise_error(F.concat(
         F.lit("malformed record in "), "file", F.lit(": "), F.to_json("fields"))))
+    cells = F.transform("places", lambda place: F.when(place > 0, F.get("checked", place - 1)))
 
-    def typed(field: T.StructField) -> Column:
-        place = F.array_position("header", F.lit(field.name)).cast("int")
-        text = F.when(place > 0, F.get("checked", place - 1))
+    def typed(place: int, field: T.StructField) -> Column:
+        text = F.col("cells")[place]
         text = F.when(~text.isin(NULL_TOKENS), text)
         if isinstance(field.dataType, T.IntegralType):
             text = text.cast("decimal(20,0)")  # reads 2021.0 too
         return text.cast(field.dataType).alias(field.name)
 
-    return rows.select("header", checked.alias("checked")).select(*[typed(f) for f in RAW_TABLES[name].fields])
+    return (rows.select("places", checked.alias("checked")).select(cells.alias("cells"))
+            .select(*[typed(place, field) for place, field in enumerate(schema.fields)]))
 
 
 def import_csv_tables(spark: SparkSession, files: dict[str, str], base_dir: str) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from schoolrisk.operators.audits import duplicate_rows
 from schoolrisk.plans.release_review import compare_by_key
+from schoolrisk.schemas import RAW_TABLES
+from schoolrisk.sources.csv_tables import read_csv_table
 
 
 def test_repeated_rows_are_counted_without_moving_their_texts(spark, capsys):
@@ -22,3 +24,12 @@ def test_stored_rows_of_other_keys_are_left_out_before_counting(spark, capsys):
     compared.explain()
     plan = capsys.readouterr().out
     assert "LeftSemi" in plan and "Broadcast" not in plan
+
+
+def test_csv_files_are_scanned_once_for_their_rows(spark, tmp_path, capsys):
+    (tmp_path / "t.csv").write_text('ano,extra,rede\r\n2015.0,1,"a, ""b"""\r\n2013,2,NA\r\n')
+    table = read_csv_table(spark, str(tmp_path / "t.csv"), "inse_escola")
+    assert table.schema.names == RAW_TABLES["inse_escola"].names
+    assert sorted((r.ano, r.rede) for r in table.select("ano", "rede").collect()) == [(2013, None), (2015, 'a, "b"')]
+    table.explain()
+    assert capsys.readouterr().out.count("FileScan text") == 1
