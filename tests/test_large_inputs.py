@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from schoolrisk.operators.audits import duplicate_rows
+from schoolrisk.plans.model import distinct_inputs, fit, rounded_levels, score
 from schoolrisk.plans.release_review import compare_by_key
-from schoolrisk.schemas import RAW_TABLES
+from schoolrisk.schemas import LABEL, RAW_TABLES
 from schoolrisk.sources.csv_tables import read_csv_table
 
 
@@ -33,3 +36,18 @@ def test_csv_files_are_scanned_once_for_their_rows(spark, tmp_path, capsys):
     assert sorted((r.ano, r.rede) for r in table.select("ano", "rede").collect()) == [(2013, None), (2015, 'a, "b"')]
     table.explain()
     assert capsys.readouterr().out.count("FileScan text") == 1
+
+
+def large_table(spark):
+    """One row for each of 20,000 levels; those above 60 are at risk."""
+    level = 20 + F.col("id") * 70 / 20_000
+    return spark.range(20_000).select(F.lit(5.0).alias("ideb"), level.alias("nivel_socioeconomico"), F.lit(7.0).alias("taxa_evasao_historica"),
+                                      F.lit("SP").alias("sigla_uf"), F.lit("privada").alias("rede"), (level > 60).cast("int").alias(LABEL))
+
+
+def test_a_large_training_table_folds_into_a_bounded_number_of_inputs(spark):
+    table = large_table(spark)
+    folded = distinct_inputs(rounded_levels(table, steps=100), LABEL)
+    assert folded.count() <= 102 and folded.agg(F.sum("weight")).first()[0] == 20_000
+    scored = score(fit(table, exact_rows=0, maxIter=3), table)
+    assert scored.where(F.col("prediction") != F.col(LABEL)).count() <= 20_000 / 128
