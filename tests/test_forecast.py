@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from schoolrisk.plans.forecast import complete_years, forecast, learn, with_outcomes
+from schoolrisk.plans import forecast as plan
+from schoolrisk.plans.forecast import complete_years, forecast, learn, saved_models, with_outcomes
 from tests.conftest import assert_same_rows
 
 SCHEMA = ("ano int, id_escola bigint, ideb double, sigla_uf string, rede string, nivel_socioeconomico double, "
@@ -43,3 +47,21 @@ def test_later_years_do_not_change_a_forecast(spark):
     assert_same_rows(*results)
     with pytest.raises(ValueError, match="both label classes"):
         learn(known.where("outcome = 1 or ano > 2017"), 2019)
+
+
+def test_models_of_all_base_years_are_fitted_at_the_same_time(spark, tmp_path, monkeypatch):
+    rows = [row(year, i, int(i % 10 < 5), "SP", float(i % 10)) for year in (2015, 2017, 2019, 2021) for i in range(40)]
+    known = with_outcomes(spark.createDataFrame(rows, SCHEMA))
+    both = Barrier(2, timeout=60)  # passed only when both models are being fitted
+
+    def learn_together(*args):
+        both.wait()
+        return learn(*args, maxIter=2)
+
+    monkeypatch.setattr(plan, "learn", learn_together)
+    folders = {year: str(tmp_path / str(year)) for year in (2019, 2021)}
+    paths = saved_models(known, folders, {2015, 2017, 2019, 2021})
+    assert paths == saved_models(known, folders, {2015, 2017, 2019, 2021})
+    for year, path in paths.items():
+        found = forecast(known, year, PipelineModel.load(path))
+        assert found.count() == 40 and found.where(F.col("prediction") != F.col("alta_evasao")).isEmpty()
